@@ -35,7 +35,19 @@ def stream_dump(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(_as_stream_path(path))
+
+
+def _as_stream_path(path: str) -> str:
+    """The file source takes a plain path as a folder; a single file is given
+    as a one-name glob, which matches exactly that file."""
+    import os
+
+    clean = path.rstrip("/")
+    if os.path.isfile(clean):
+        parent, name = clean.rsplit("/", 1)
+        return f"{parent}/{{{name}}}"
+    return path
 
 
 def stream_kafka(

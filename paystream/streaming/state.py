@@ -1,0 +1,86 @@
+"""Custom per-user state for the streaming velocity rule.
+
+Rows reach the stream out of event-time order (some days late), so each
+user's recent rows are held in state. Every call recounts the trailing span
+of the held rows with a sorted search and publishes the rows whose count
+reached the threshold or grew since it was last published. Counts only grow
+as late rows arrive, so the highest published count per id is final. Rows are
+evicted once the watermark is a full span past them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+BURST_OUTPUT = T.StructType(
+    [
+        T.StructField("transactionId", T.StringType()),
+        T.StructField("userId", T.StringType()),
+        T.StructField("transactionTimestamp", T.TimestampType()),
+        T.StructField("windowCount", T.LongType()),
+    ]
+)
+BURST_STATE = T.StructType(
+    [
+        T.StructField("ids", T.ArrayType(T.StringType())),
+        T.StructField("micros", T.ArrayType(T.LongType())),
+        T.StructField("published", T.ArrayType(T.LongType())),
+    ]
+)
+
+
+def burst_counter(n: int, span_seconds: int):
+    span = span_seconds * 1_000_000
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user = key[0]
+        if state.exists:
+            ids, micros, published = state.get
+            held = pd.DataFrame({"id": list(ids), "m": list(micros), "p": list(published)})
+        else:
+            held = pd.DataFrame({"id": pd.Series(dtype=object), "m": pd.Series(dtype="int64"),
+                                 "p": pd.Series(dtype="int64")})
+        if not state.hasTimedOut:
+            for pdf in batches:
+                if len(pdf):
+                    held = pd.concat([held, pd.DataFrame({"id": pdf["transactionId"], "m": pdf["_micros"], "p": 0})])
+        held = held.sort_values(["m", "id"], kind="stable").reset_index(drop=True)
+        m = held["m"].to_numpy(dtype="int64")
+        counts = np.searchsorted(m, m, side="right") - np.searchsorted(m, m - span, side="left")
+        emit = (counts >= n) & (counts != held["p"].to_numpy())
+        out = held[emit]
+        held["p"] = np.where(emit, counts, held["p"].to_numpy())
+        watermark = state.getCurrentWatermarkMs() * 1000
+        keep = held[held["m"] >= watermark - span]
+        if len(keep):
+            state.update((keep["id"].tolist(), keep["m"].astype("int64").tolist(), keep["p"].astype("int64").tolist()))
+            state.setTimeoutTimestamp(int(keep["m"].max() + span) // 1000 + 1)
+        else:
+            state.remove()
+        yield pd.DataFrame(
+            {
+                "transactionId": out["id"].astype(object),
+                "userId": user,
+                "transactionTimestamp": pd.to_datetime(out["m"].to_numpy(), unit="us", utc=True),
+                "windowCount": counts[emit].astype("int64"),
+            }
+        )
+
+    return step
+
+
+def velocity_stream(rows: DataFrame, n: int = 3, span_seconds: int = 3600, lateness: str = "3 days") -> DataFrame:
+    """Rows whose user has at least ``n`` rows in the trailing span, published as counts grow."""
+    usable = rows.filter(F.col("userId").isNotNull() & F.col("transactionTimestamp").isNotNull()).select(
+        "transactionId", "userId", "transactionTimestamp", F.unix_micros("transactionTimestamp").alias("_micros")
+    )
+    return usable.withWatermark("transactionTimestamp", lateness).groupBy("userId").applyInPandasWithState(
+        burst_counter(n, span_seconds), BURST_OUTPUT, BURST_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
