@@ -311,3 +311,89 @@ def risk_tier_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Inputs(spark, data_dir)
     rows = src.deduped()
     return patterns.risk_tier_alert_rates(rows, src.merchants(), _alerts(src, rows))
+
+
+# --- models ----------------------------------------------------------------------
+
+# Transactions before this moment (UTC) train the fraud model; later ones are scored out of sample.
+FRAUD_TRAINING_CUTOFF = "2026-03-20T00:00:00Z"
+
+
+def _fraud_inputs(src: Inputs):
+    from paystream.operators import models
+
+    rows = src.deduped()
+    features = models.fraud_features(rows, src.ledger(), src.merchants(), src.accounts())
+    data = models.labelled(features, src.table("disputes"))
+    cutoff = F.to_timestamp(F.lit(FRAUD_TRAINING_CUTOFF))
+    training = data.filter(F.col("transactionTimestamp") < cutoff)
+    return models, data, training
+
+
+def fraud_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud likelihood for every deduplicated transaction, from a model trained
+    on transactions before the cutoff and their dispute labels."""
+    models, data, training = _fraud_inputs(Inputs(spark, data_dir))
+    model = models.train_fraud_model(training)
+    return models.fraud_scores(model, data)
+
+
+def fraud_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the fraud model and report its fit: row counts, the area under the
+    ROC curve before and after the cutoff, and feature importances."""
+    models, data, training = _fraud_inputs(Inputs(spark, data_dir))
+    model = models.train_fraud_model(training)
+    scored = models.fraud_scores(model, data).join(data.select("transactionId", "label", "transactionTimestamp"), "transactionId")
+    cutoff = F.to_timestamp(F.lit(FRAUD_TRAINING_CUTOFF))
+    before, after = scored.filter(F.col("transactionTimestamp") < cutoff), scored.filter(F.col("transactionTimestamp") >= cutoff)
+    counts = training.agg(F.count(F.lit(1)), F.sum("label")).first()
+    rows = [("training_rows", float(counts[0])), ("training_positives", float(counts[1] or 0.0)),
+            ("training_auc", models.area_under_roc(before)), ("holdout_auc", models.area_under_roc(after))]
+    rows += [(f"importance:{name}", float(w)) for name, w in models.feature_importances(model)]
+    return spark.createDataFrame(rows, "metric STRING, value DOUBLE")
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paystream.operators import models
+
+    return models.user_segments(Inputs(spark, data_dir).loaded_ledger())
+
+
+# --- ledger loads and stores ---------------------------------------------------------
+
+def ledger_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all messages into a ledger whose stored part is ``txn_ledger``; the
+    increments, quarantine and staging folders go to a fresh run folder."""
+    from paystream.sinks import ledger as ledger_sink
+    from paystream.sources.ledger import LedgerStore
+    from paystream.streaming.runner import new_run_dir
+
+    src = Inputs(spark, data_dir)
+    run = new_run_dir(spark, "ledger_batch_load")
+    store = LedgerStore(increments=f"{run}/ledger", snapshot=src.path("txn_ledger"))
+    return ledger_sink.load_batch(src.messages(), src.contract, store, f"{run}/quarantine", f"{run}/_staging")
+
+
+def ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the ledger with a typed table rebuilt from the messages alone."""
+    from paystream.sinks import ledger as ledger_sink
+    from paystream.streaming.runner import new_run_dir
+
+    src = Inputs(spark, data_dir)
+    accepted = quality.with_constraint_reasons(src.event_rows()).filter("accepted").drop("accepted", "reasons")
+    rows = quality.as_ledger_rows(quality.dedupe_transactions(accepted))
+    run = new_run_dir(spark, "ledger_rebuild")
+    return ledger_sink.rebuild_ledger(spark, rows, "rebuilt_ledger", f"{run}/ledger")
+
+
+def daily_kpis_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily merchant figures written partitioned by day, then read back."""
+    from paystream.sinks import ledger as ledger_sink
+    from paystream.streaming.runner import new_run_dir
+
+    path = f"{new_run_dir(spark, 'daily_kpis_store')}/daily"
+    ledger_sink.write_daily(metrics.daily_kpis(Inputs(spark, data_dir).loaded_ledger()), path)
+    return spark.read.parquet(path).select(
+        "merchantId", "day", "totalAmount", "transactionCount", "runningTotal", "changeFromPrevious",
+        "refunds", "distinctUsers",
+    )

@@ -27,12 +27,17 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
-def stream_dump(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_dump(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, recursive: bool = False
+) -> DataFrame:
     """Envelopes as a stream over Parquet files landing at ``path`` (a file or folder).
 
-    Files are taken oldest first; ``max_files_per_trigger`` bounds each micro-batch.
+    Files are taken oldest first; ``max_files_per_trigger`` bounds each
+    micro-batch; ``recursive`` also picks up files in subfolders.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("latestFirst", "false")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(_as_stream_path(path))

@@ -41,16 +41,21 @@ def burst_counter(n: int, span_seconds: int):
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user = key[0]
+        parts = []
         if state.exists:
             ids, micros, published = state.get
-            held = pd.DataFrame({"id": list(ids), "m": list(micros), "p": list(published)})
-        else:
-            held = pd.DataFrame({"id": pd.Series(dtype=object), "m": pd.Series(dtype="int64"),
-                                 "p": pd.Series(dtype="int64")})
+            parts.append(pd.DataFrame({"id": list(ids), "m": list(micros), "p": list(published)}))
         if not state.hasTimedOut:
             for pdf in batches:
                 if len(pdf):
-                    held = pd.concat([held, pd.DataFrame({"id": pdf["transactionId"], "m": pdf["_micros"], "p": 0})])
+                    parts.append(pd.DataFrame({"id": pdf["transactionId"], "m": pdf["_micros"], "p": 0}))
+        if parts:
+            held = pd.concat(parts, ignore_index=True)
+        else:
+            held = pd.DataFrame({"id": pd.Series(dtype=object), "m": pd.Series(dtype="int64"),
+                                 "p": pd.Series(dtype="int64")})
+        held["m"] = held["m"].astype("int64")
+        held["p"] = held["p"].astype("int64")
         held = held.sort_values(["m", "id"], kind="stable").reset_index(drop=True)
         m = held["m"].to_numpy(dtype="int64")
         counts = np.searchsorted(m, m, side="right") - np.searchsorted(m, m - span, side="left")
