@@ -34,10 +34,18 @@ def decode_transactions(
     parse to the fields a caller needs; ``keep`` carries envelope columns along.
     """
     schema = contract.schema(fields)
-    record = F.from_json(_text(), schema, {"mode": "PERMISSIVE"})
-    return messages.select(*keep, record.alias(RECORD)).select(
-        *keep, *[F.col(f"{RECORD}.{f.name}").alias(f.name) for f in schema.fields]
-    )
+    return _parsed_once(messages, F.from_json(_text(), schema, {"mode": "PERMISSIVE"}), schema, keep)
+
+
+def _parsed_once(messages: DataFrame, record: Column, schema: T.StructType, keep) -> DataFrame:
+    """Expand a parsed record into columns through a one-row generator.
+
+    Filters on the decoded columns then stay above the generator instead of
+    being pushed down with the parse copied into every predicate, so each
+    payload is parsed exactly once. A null record gives a row of nulls.
+    """
+    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return messages.select(*keep, F.inline(F.array(F.coalesce(record, empty))))
 
 
 def with_event_time(decoded: DataFrame, time_col: str = "transactionTime") -> DataFrame:
@@ -57,15 +65,15 @@ def validate_records(
     """
     schema = contract.schema()
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    text = _text()
-    record = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    parsed = messages.select(*keep, text.alias("payload"), record.alias(RECORD))
+    record = F.from_json(_text(), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    staged = messages.select(*keep, "value", _text().alias("payload"))
+    parsed = _parsed_once(staged, record, with_corrupt, (*keep, "payload"))
     missing = F.lit(False)
     for name in required or []:
-        missing = missing | F.col(f"{RECORD}.{name}").isNull()
+        missing = missing | F.col(name).isNull()
     reason = (
         F.when(F.col("payload").isNull() | (F.length("payload") == 0), F.lit("empty"))
-        .when(F.col(f"{RECORD}.{CORRUPT}").isNotNull(), F.lit("corrupt"))
+        .when(F.col(CORRUPT).isNotNull(), F.lit("corrupt"))
         .when(missing, F.lit("missing"))
     )
     staged = parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
@@ -74,7 +82,7 @@ def validate_records(
         "payload",
         "valid",
         "reason",
-        *[F.when(F.col("valid"), F.col(f"{RECORD}.{f.name}")).alias(f.name) for f in schema.fields],
+        *[F.when(F.col("valid"), F.col(f.name)).alias(f.name) for f in schema.fields],
     )
 
 
