@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -54,8 +55,11 @@ def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
     pending = list(queries)
     while pending:
         for q in list(pending):
-            q.awaitTermination(poll_seconds)
-            err = q.exception()
+            try:
+                q.awaitTermination(poll_seconds)
+                err = q.exception()
+            except StreamingQueryException as failure:
+                err = failure
             if err is not None:
                 for other in queries:
                     if other.isActive:
