@@ -35,8 +35,16 @@ def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify every message, writing valid rows to a validated folder and
+    rejected ones to a quarantine; return both, read back."""
+    from paystream.streaming.runner import new_run_dir
+
     src = Inputs(spark, data_dir)
-    return decode.validate_records(src.messages(), src.contract)
+    run = new_run_dir(spark, "validate_records")
+    checked = decode.validate_records(src.messages(), src.contract)
+    checked.filter("valid").write.parquet(f"{run}/validated")
+    checked.filter(~F.col("valid")).write.parquet(f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/validated").unionByName(spark.read.parquet(f"{run}/quarantine"))
 
 
 def decode_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +173,14 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encode.encode_transactions(Inputs(spark, data_dir).ledger())
+    """Ledger rows as envelopes keyed by user, written gzip-compressed to one
+    folder per topic partition, then read back."""
+    from paystream.sinks.topic import publish_to_folder
+    from paystream.streaming.runner import new_run_dir
+
+    path = f"{new_run_dir(spark, 'republish_transactions')}/topic"
+    publish_to_folder(encode.encode_transactions(Inputs(spark, data_dir).ledger()), path)
+    return spark.read.parquet(path).select("key", "value", F.col("partition").cast("int"))
 
 
 # --- message-level metrics ---------------------------------------------------
@@ -297,8 +312,13 @@ def _alerts(src: Inputs, rows: DataFrame) -> DataFrame:
 
 
 def alerts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert envelopes of the three rules, written to an alerts folder and read back."""
+    from paystream.streaming.runner import new_run_dir
+
     src = Inputs(spark, data_dir)
-    return patterns.encode_alerts(_alerts(src, src.deduped()))
+    path = f"{new_run_dir(spark, 'alerts_publish')}/alerts"
+    patterns.encode_alerts(_alerts(src, src.deduped())).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def merchant_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:

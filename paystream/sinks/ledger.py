@@ -64,3 +64,22 @@ def write_daily(daily: DataFrame, path: str, since_day: str | None = None) -> No
         .partitionBy("day")
         .parquet(path)
     )
+
+
+def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str], batch_size: int = 10_000,
+                partitions: int | None = None) -> None:
+    """Append ledger rows to a relational table (a plain append; run the
+    constraint check, dedupe and new-row filter first)."""
+    out = rows.select(*LEDGER_COLUMNS)
+    if partitions:
+        out = out.coalesce(partitions)
+    out.write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=properties)
+
+
+def rebuild_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Replace a relational ledger with typed columns (``createTableColumnTypes``)."""
+    (
+        rows.select(*LEDGER_COLUMNS).write.mode("overwrite")
+        .option("createTableColumnTypes", LEDGER_DDL_TYPES)
+        .jdbc(url, table, properties=properties)
+    )

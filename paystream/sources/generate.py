@@ -1,0 +1,81 @@
+"""Seeded synthetic transactions, as a table of any size or as a rate stream.
+
+Every field is drawn from a hash of (seed, row, field), so a row does not
+depend on partitioning or on when it is computed. Domains follow the
+producer the ledger was first filled by.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Value domains of generated transactions.
+USERS = 100
+MERCHANTS = 3
+LOCATIONS = 50
+TRANSACTION_TYPES = ["purchase", "refund"]
+PAYMENT_METHODS = ["credit_card", "paypal", "bank_transfer"]
+INTERNATIONAL = ["True", "False"]
+CURRENCIES = ["USD", "EUR", "GBP"]
+MIN_CENTS, MAX_CENTS = 5_000_000, 15_000_000
+
+
+def draw(seed: int, row: Column, field: str) -> Column:
+    """A non-negative 32-bit draw: the first 8 hex digits of md5('seed:row:field')."""
+    text = F.concat_ws(":", F.lit(str(seed)), row.cast("string"), F.lit(field))
+    return F.conv(F.substr(F.md5(text), F.lit(1), F.lit(8)), 16, 10).cast("bigint")
+
+
+def _choice(seed: int, row: Column, field: str, values: list[str]) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (draw(seed, row, field) % len(values) + 1).cast("int"))
+
+
+def _label(seed: int, row: Column, field: str, prefix: str, n: int) -> Column:
+    return F.concat(F.lit(prefix), (draw(seed, row, field) % n + 1).cast("string"))
+
+
+def _utc_text(epoch_seconds: Column) -> Column:
+    """yyyy-MM-dd HH:mm:ss of epoch seconds in UTC, whatever the session time zone."""
+    day = F.date_from_unix_date(F.floor(epoch_seconds / 86400).cast("int"))
+    sod = F.pmod(epoch_seconds, F.lit(86400))
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(day.cast("string"), F.lit(" "), two(F.floor(sod / 3600)), F.lit(":"),
+                    two(F.floor(F.pmod(sod, F.lit(3600)) / 60)), F.lit(":"), two(F.pmod(sod, F.lit(60))))
+
+
+def transactions_for(rows: DataFrame, seed: int, start_epoch_seconds: int, row_col: str = "id",
+                     seconds_per_row: float = 1.0) -> DataFrame:
+    """The generated transaction for each row number in ``row_col``."""
+    r = F.col(row_col)
+    h = F.md5(F.concat_ws(":", F.lit(str(seed)), r.cast("string"), F.lit("id")))
+    span = MAX_CENTS - MIN_CENTS + 1
+    return rows.select(
+        F.concat_ws("-", h.substr(1, 8), h.substr(9, 4), h.substr(13, 4), h.substr(17, 4), h.substr(21, 12)).alias("transactionId"),
+        _label(seed, r, "user", "user_", USERS).alias("userId"),
+        _label(seed, r, "merchant", "merchant_", MERCHANTS).alias("merchantId"),
+        ((F.lit(MIN_CENTS) + draw(seed, r, "amount") % span) / 100).cast("double").alias("amount"),
+        _utc_text(F.floor(F.lit(start_epoch_seconds) + r * F.lit(seconds_per_row)).cast("bigint")).alias("transactionTime"),
+        _choice(seed, r, "type", TRANSACTION_TYPES).alias("transactionType"),
+        _label(seed, r, "location", "location_", LOCATIONS).alias("location"),
+        _choice(seed, r, "method", PAYMENT_METHODS).alias("paymentMethod"),
+        _choice(seed, r, "international", INTERNATIONAL).alias("isInternational"),
+        _choice(seed, r, "currency", CURRENCIES).alias("currency"),
+    )
+
+
+def generate_table(spark: SparkSession, rows: int, seed: int, start_epoch_seconds: int,
+                   partitions: int | None = None) -> DataFrame:
+    """``rows`` generated transactions, one second apart from the start time."""
+    ids = spark.range(0, rows, numPartitions=partitions) if partitions else spark.range(rows)
+    return transactions_for(ids, seed, start_epoch_seconds)
+
+
+def generate_stream(spark: SparkSession, rows_per_second: int, seed: int, start_epoch_seconds: int) -> DataFrame:
+    """An unbounded stream of generated transactions from the rate source."""
+    rate = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
+    return transactions_for(rate.select(F.col("value").alias("id")), seed, start_epoch_seconds,
+                            seconds_per_row=1.0 / rows_per_second)
