@@ -33,8 +33,11 @@ class Inputs:
         """Latest transactions contract, read once before any job is planned."""
         return latest_contract(self.table("schema_versions"))
 
-    def messages(self) -> DataFrame:
-        return topic.read_dump(self.spark, self.path("txn_messages"))
+    def messages(self, spread: bool = True) -> DataFrame:
+        """The topic dump; spread over the cluster's cores when it has few splits.
+        ``spread=False`` keeps the file order of rows."""
+        dump = topic.read_dump(self.spark, self.path("txn_messages"))
+        return topic.spread_scan(dump, self.spark.sparkContext.defaultParallelism) if spread else dump
 
     def decoded(self, fields: list[str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
         return decode.decode_transactions(self.messages(), self.contract, fields=fields, keep=keep)

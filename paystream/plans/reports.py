@@ -23,7 +23,7 @@ AUDIT_SAMPLE_SEED = 7
 # --- decoding and contracts -------------------------------------------------
 
 def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.payload_text(Inputs(spark, data_dir).messages())
+    return decode.payload_text(Inputs(spark, data_dir).messages(spread=False))
 
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +198,7 @@ def version_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.key_skew_report(Inputs(spark, data_dir).messages())
+    return metrics.key_skew_report(Inputs(spark, data_dir).messages(spread=False))
 
 
 def distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +206,7 @@ def distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.frequent_keys(Inputs(spark, data_dir).messages(), 0.01)
+    return approx.frequent_keys(Inputs(spark, data_dir).messages(spread=False), 0.01)
 
 
 def ingest_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

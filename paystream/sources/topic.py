@@ -27,6 +27,16 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
+def spread_scan(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Spread a scan that yields fewer splits than ``min_partitions`` over that many tasks.
+
+    JSON parsing is the costly step after the scan; a dump stored as a few
+    large row groups would otherwise be parsed by a few cores. Large inputs
+    already have enough splits and are returned unchanged, without a shuffle.
+    """
+    return df.repartition(min_partitions) if df.rdd.getNumPartitions() < min_partitions else df
+
+
 def stream_dump(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None, recursive: bool = False
 ) -> DataFrame:
