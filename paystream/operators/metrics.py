@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystream.functions.money import cents, money_sum, money_sum_or_zero
-from paystream.functions.timecols import from_epoch_millis, seconds_between, utc_date, utc_hour
+from paystream.functions.timecols import MICROS_PER_SECOND, from_epoch_millis, seconds_between, utc_date, utc_hour
 
 TOTALS_COLUMNS = ["merchantId", "totalAmount", "transactionCount"]
 
@@ -204,22 +204,45 @@ def cross_border_flows(enriched_ledger: DataFrame) -> DataFrame:
     return agg.withColumn("crossBorder", F.when(both, F.col("accountCountry") != F.col("merchantCountry")))
 
 
-def user_sessions(ledger: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Activity sessions per user: rows less than ``gap`` apart share a session.
+def user_sessions(ledger: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 86400) -> DataFrame:
+    """Activity sessions per user: consecutive rows less than ``gap_seconds`` apart share one.
 
-    Uses Spark's session windows, which merge sessions within each task
-    before the shuffle, so a hot user ships sessions rather than rows.
+    Sessions are cut in two phases so that no task handles all of a user's rows:
+    first within (user, day) partitions, giving session fragments; then only each
+    day's first and last fragment are stitched in the user's time order (a list
+    whose length is bounded by the user's active days). A fragment starting less
+    than the gap after the previous one's last row continues its session.
     """
-    rows = with_ledger_time(ledger).filter(F.col("userId").isNotNull() & F.col("ts").isNotNull())
-    agg = rows.groupBy("userId", F.session_window("ts", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("transactionCount"), money_sum("amount").alias("totalAmount")
+    gap = gap_seconds * MICROS_PER_SECOND
+    rows = with_ledger_time(ledger).filter(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select(
+        "userId", F.unix_micros("ts").alias("_m"), cents("amount").alias("_c")
     )
-    return agg.select(
+    rows = rows.withColumn("_b", F.floor(F.col("_m") / F.lit(bucket_seconds * MICROS_PER_SECOND)))
+    in_day = Window.partitionBy("userId", "_b").orderBy("_m")
+    prev = F.lag("_m").over(in_day)
+    starts = rows.withColumn("_new", (prev.isNull() | (F.col("_m") - prev >= gap)).cast("int"))
+    numbered = starts.withColumn("_f", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    fragments = numbered.groupBy("userId", "_b", "_f").agg(
+        F.min("_m").alias("_start"), F.max("_m").alias("_last"), F.count(F.lit(1)).alias("_n"), F.sum("_c").alias("_amt")
+    )
+    fragments = fragments.withColumn("_fmax", F.max("_f").over(Window.partitionBy("userId", "_b")))
+    edge = (F.col("_f") == 1) | (F.col("_f") == F.col("_fmax"))
+    by_time = Window.partitionBy("userId").orderBy("_start")
+    prev_last = F.lag("_last").over(by_time)
+    head = F.when(prev_last.isNull() | (F.col("_start") - prev_last >= gap), F.col("_start"))
+    stitched = fragments.filter(edge).withColumn(
+        "_head", F.last(head, ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    inner = fragments.filter(~edge).withColumn("_head", F.col("_start"))
+    sessions = stitched.unionByName(inner).groupBy("userId", "_head").agg(
+        F.sum("_n").alias("transactionCount"), F.sum("_amt").alias("_amt"), F.max("_last").alias("_last")
+    )
+    return sessions.select(
         "userId",
-        F.col("s.start").alias("session_start"),
-        F.col("s.end").alias("session_end"),
-        "transactionCount",
-        "totalAmount",
+        F.timestamp_micros("_head").alias("session_start"),
+        F.timestamp_micros(F.col("_last") + F.lit(gap)).alias("session_end"),
+        F.col("transactionCount").cast("bigint"),
+        F.col("_amt").cast("double").alias("totalAmount"),
     )
 
 

@@ -22,17 +22,21 @@ def _stream(src: Inputs, max_files: int | None = None) -> DataFrame:
     return topic.stream_dump(src.spark, src.path("txn_messages"), max_files)
 
 
+def _decoded(src: Inputs) -> DataFrame:
+    return jobs.decoded_stream(_stream(src), src.contract, src.spark.sparkContext.defaultParallelism)
+
+
 def merchant_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Inputs(spark, data_dir)
     run = new_run_dir(spark, "merchant_totals_stream")
-    drain(jobs.start_totals_publish(jobs.decoded_stream(_stream(src), src.contract), f"{run}/totals", f"{run}/_chk"))
+    drain(jobs.start_totals_publish(_decoded(src), f"{run}/totals", f"{run}/_chk"))
     return jobs.latest_totals(spark.read.parquet(f"{run}/totals"))
 
 
 def totals_store(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Inputs(spark, data_dir)
     run = new_run_dir(spark, "totals_store")
-    drain(jobs.start_totals_store(jobs.decoded_stream(_stream(src), src.contract), f"{run}/store", f"{run}/_chk"))
+    drain(jobs.start_totals_store(_decoded(src), f"{run}/store", f"{run}/_chk"))
     return jobs.read_totals_store(spark, f"{run}/store")
 
 
@@ -40,7 +44,7 @@ def run_fan_out(spark: SparkSession, messages: DataFrame, contract, ledger: Ledg
                 trigger: dict | None = None) -> None:
     """Ledger ingest and merchant totals as two queries over one decoded stream;
     each has its own checkpoint under ``run`` and the first failure is raised."""
-    decoded = jobs.decoded_stream(messages, contract)
+    decoded = jobs.decoded_stream(messages, contract, spark.sparkContext.defaultParallelism)
     ingest = jobs.start_ledger_ingest(decoded, ledger, f"{run}/quarantine", f"{run}/_staging", f"{run}/_chk_ledger", trigger)
     totals = jobs.start_totals_publish(decoded, f"{run}/totals", f"{run}/_chk_totals", trigger)
     await_all([ingest, totals])
@@ -54,7 +58,7 @@ def ledger_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Inputs(spark, data_dir)
     run = new_run_dir(spark, "ledger_ingest_stream")
     ledger = _ledger_for(src, run)
-    decoded = jobs.decoded_stream(_stream(src), src.contract)
+    decoded = _decoded(src)
     drain(jobs.start_ledger_ingest(decoded, ledger, f"{run}/quarantine", f"{run}/_staging", f"{run}/_chk"))
     return ledger.read(spark).select(*LEDGER_COLUMNS)
 
@@ -76,7 +80,7 @@ def validated_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _windowed(spark: SparkSession, data_dir: str, name: str, slide: str | None) -> DataFrame:
     src = Inputs(spark, data_dir)
     run = new_run_dir(spark, name)
-    decoded = jobs.decoded_stream(_stream(src), src.contract)
+    decoded = _decoded(src)
     drain(jobs.start_windowed_totals(decoded, f"{run}/windows", f"{run}/_chk", "1 hour", slide))
     return spark.read.parquet(f"{run}/windows")
 
@@ -91,7 +95,7 @@ def streaming_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _deduped_table(src: Inputs, run: str) -> str:
     """Drain the dedupe stream into ``run``; return the folder of first deliveries."""
-    decoded = jobs.decoded_stream(_stream(src), src.contract)
+    decoded = _decoded(src)
     drain(jobs.start_dedupe(decoded, f"{run}/deduped", f"{run}/_staging_dedupe", f"{run}/_chk_dedupe"))
     return f"{run}/deduped"
 
@@ -110,7 +114,7 @@ def streaming_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Inputs(spark, data_dir)
     run = new_run_dir(spark, "streaming_enrichment")
-    rows = jobs.decoded_stream(_stream(src), src.contract).select(*jobs.EVENT_COLUMNS)
+    rows = _decoded(src).select(*jobs.EVENT_COLUMNS)
     drain(jobs.start_enrichment(rows, src.merchants(), src.accounts(), f"{run}/enriched", f"{run}/_chk"))
     return spark.read.parquet(f"{run}/enriched")
 

@@ -21,8 +21,14 @@ EVENT_COLUMNS = [
 ]
 
 
-def decoded_stream(messages: DataFrame, contract: Contract) -> DataFrame:
-    """Typed, timed transactions with their envelope position, decoded once."""
+def decoded_stream(messages: DataFrame, contract: Contract, spread_partitions: int | None = None) -> DataFrame:
+    """Typed, timed transactions with their envelope position, decoded once.
+
+    ``spread_partitions`` spreads each micro-batch over that many tasks before
+    parsing, for sources with fewer partitions than cores.
+    """
+    if spread_partitions:
+        messages = messages.repartition(spread_partitions)
     return decode.with_event_time(decode.decode_transactions(messages, contract, keep=ENVELOPE_KEEP))
 
 

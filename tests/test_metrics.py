@@ -147,3 +147,16 @@ def test_enrichment_keeps_rows(spark, data_root):
     assert out.count() == rows.count()
     padded = out.filter(F.col("merchantId") != F.trim("merchantId"))
     assert padded.filter(F.col("merchant_name").isNotNull()).count() == 0
+
+
+def test_user_sessions_cross_days(spark):
+    day = 24 * H
+    m = 60_000
+    # Made-up activity: a session running across two midnights, a gap of exactly 30 minutes, ties.
+    times = [day - 10 * m, day - 1 * m, day + 20 * m, 2 * day - 5 * m, 2 * day + 5 * m, 2 * day + 35 * m,
+             2 * day + 35 * m, 5 * day]
+    ledger = _ledger(spark, [(str(i), "u", "m", 1.0, t, None, None, None, None, None) for i, t in enumerate(times)])
+    got = sorted((int(r.session_start.timestamp() * 1000), int(r.session_end.timestamp() * 1000), r.transactionCount)
+                 for r in metrics.user_sessions(ledger).collect())
+    assert got == [(day - 10 * m, day + 50 * m, 3), (2 * day - 5 * m, 2 * day + 35 * m, 2),
+                   (2 * day + 35 * m, 2 * day + 65 * m, 2), (5 * day, 5 * day + 30 * m, 1)]
