@@ -91,12 +91,17 @@ def start_totals_store(decoded: DataFrame, store_dir: str, checkpoint: str, trig
 
 # --- ledger ingest -------------------------------------------------------------
 
-def ingest_batch(ledger: LedgerStore, quarantine_dir: str, staging_dir: str):
+def ingest_batch(ledger: LedgerStore, quarantine_dir: str, staging_dir: str, lookback_millis: int | None = None):
     """A foreachBatch function loading one micro-batch into the ledger.
 
     Refused rows go to the quarantine with their reasons; accepted rows keep
     the first message per id by (timestamp, partition, offset) and are
     appended only when the ledger lacks the id, so a repeated batch adds nothing.
+
+    By default every stored id is checked. ``lookback_millis`` checks only
+    stored rows from that long before the batch's earliest event time on,
+    for a ledger too large to scan per micro-batch; it assumes copies of an id
+    carry event times within the lookback of each other.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -106,7 +111,11 @@ def ingest_batch(ledger: LedgerStore, quarantine_dir: str, staging_dir: str):
             accepted = checked.filter("accepted")
             first = quality.first_arrivals(accepted, [c for c in EVENT_COLUMNS])
             rows = quality.as_ledger_rows(first)
-            fresh = rows.join(ledger.ids(batch.sparkSession), "transactionId", "left_anti")
+            since = None
+            if lookback_millis is not None:
+                low = rows.agg(F.min("transactionTime")).first()[0]
+                since = None if low is None else low - lookback_millis
+            fresh = rows.join(ledger.ids(batch.sparkSession, since), "transactionId", "left_anti")
             write_batch(fresh, staging_dir, batch_id)
             staged = batch.sparkSession.read.parquet(f"{staging_dir}/batch_id={batch_id}")
             ledger.append(staged.select(*LEDGER_COLUMNS))
@@ -118,9 +127,9 @@ def ingest_batch(ledger: LedgerStore, quarantine_dir: str, staging_dir: str):
 
 def start_ledger_ingest(
     decoded: DataFrame, ledger: LedgerStore, quarantine_dir: str, staging_dir: str, checkpoint: str,
-    trigger: dict | None = None,
+    trigger: dict | None = None, lookback_millis: int | None = None,
 ) -> StreamingQuery:
-    writer = decoded.writeStream.foreachBatch(ingest_batch(ledger, quarantine_dir, staging_dir))
+    writer = decoded.writeStream.foreachBatch(ingest_batch(ledger, quarantine_dir, staging_dir, lookback_millis))
     return start(writer, checkpoint, trigger, "ledger_ingest")
 
 
