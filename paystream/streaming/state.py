@@ -1,11 +1,14 @@
-"""Custom per-user state for the streaming velocity rule.
+"""Custom state for the streaming velocity rule.
 
-Rows reach the stream out of event-time order (some days late), so each
-user's recent rows are held in state. Every call recounts the trailing span
-of the held rows with a sorted search and publishes the rows whose count
-reached the threshold or grew since it was last published. Counts only grow
-as late rows arrive, so the highest published count per id is final. Rows are
-evicted once the watermark is a full span past them.
+Rows reach the stream out of event-time order (some days late). State is kept
+per (user, time bucket) of the rule's span: each row is sent to its own bucket
+(as a home row) and to the next (as a spill row), so a bucket's group holds
+every row that can fall in the trailing span of its home rows, and no group
+grows with a user's total activity. Each call recounts the held rows with a
+sorted search and publishes home rows whose count reached the threshold or
+grew since last published. Counts only grow as late rows arrive, so the
+highest published count per id is final. A group is dropped once the
+watermark passes the end of its bucket, when no row for it can still arrive.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+BUCKET, HOME, MICROS = "_bucket", "_home", "_micros"
+
 BURST_OUTPUT = T.StructType(
     [
         T.StructField("transactionId", T.StringType()),
@@ -31,44 +36,44 @@ BURST_STATE = T.StructType(
     [
         T.StructField("ids", T.ArrayType(T.StringType())),
         T.StructField("micros", T.ArrayType(T.LongType())),
+        T.StructField("home", T.ArrayType(T.BooleanType())),
         T.StructField("published", T.ArrayType(T.LongType())),
     ]
 )
 
 
-def burst_counter(n: int, span_seconds: int):
+def burst_counter(n: int, span_seconds: int, bucket_seconds: int):
     span = span_seconds * 1_000_000
+    width = bucket_seconds * 1_000_000
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
+        user, bucket = key[0], int(key[1])
         parts = []
         if state.exists:
-            ids, micros, published = state.get
-            parts.append(pd.DataFrame({"id": list(ids), "m": list(micros), "p": list(published)}))
+            ids, micros, home, published = state.get
+            parts.append(pd.DataFrame({"id": list(ids), "m": list(micros), "h": list(home), "p": list(published)}))
         if not state.hasTimedOut:
             for pdf in batches:
                 if len(pdf):
-                    parts.append(pd.DataFrame({"id": pdf["transactionId"], "m": pdf["_micros"], "p": 0}))
+                    parts.append(pd.DataFrame({"id": pdf["transactionId"], "m": pdf[MICROS], "h": pdf[HOME], "p": 0}))
         if parts:
             held = pd.concat(parts, ignore_index=True)
         else:
             held = pd.DataFrame({"id": pd.Series(dtype=object), "m": pd.Series(dtype="int64"),
-                                 "p": pd.Series(dtype="int64")})
-        held["m"] = held["m"].astype("int64")
-        held["p"] = held["p"].astype("int64")
-        held = held.sort_values(["m", "id"], kind="stable").reset_index(drop=True)
-        m = held["m"].to_numpy(dtype="int64")
+                                 "h": pd.Series(dtype=bool), "p": pd.Series(dtype="int64")})
+        held = held.astype({"m": "int64", "h": bool, "p": "int64"}).sort_values(["m", "id"], kind="stable")
+        held = held.reset_index(drop=True)
+        m = held["m"].to_numpy()
         counts = np.searchsorted(m, m, side="right") - np.searchsorted(m, m - span, side="left")
-        emit = (counts >= n) & (counts != held["p"].to_numpy())
+        emit = held["h"].to_numpy() & (counts >= n) & (counts != held["p"].to_numpy())
         out = held[emit]
         held["p"] = np.where(emit, counts, held["p"].to_numpy())
-        watermark = state.getCurrentWatermarkMs() * 1000
-        keep = held[held["m"] >= watermark - span]
-        if len(keep):
-            state.update((keep["id"].tolist(), keep["m"].astype("int64").tolist(), keep["p"].astype("int64").tolist()))
-            state.setTimeoutTimestamp(int(keep["m"].max() + span) // 1000 + 1)
-        else:
+        bucket_end_ms = (bucket + 1) * width // 1000
+        if state.hasTimedOut or bucket_end_ms <= state.getCurrentWatermarkMs():
             state.remove()
+        else:
+            state.update((held["id"].tolist(), held["m"].tolist(), held["h"].tolist(), held["p"].tolist()))
+            state.setTimeoutTimestamp(bucket_end_ms)
         yield pd.DataFrame(
             {
                 "transactionId": out["id"].astype(object),
@@ -81,11 +86,28 @@ def burst_counter(n: int, span_seconds: int):
     return step
 
 
-def velocity_stream(rows: DataFrame, n: int = 3, span_seconds: int = 3600, lateness: str = "3 days") -> DataFrame:
+def velocity_stream(rows: DataFrame, n: int = 3, span_seconds: int = 3600, lateness: str = "3 days",
+                    bucket_seconds: int = 86400) -> DataFrame:
     """Rows whose user has at least ``n`` rows in the trailing span, published as counts grow."""
+    if bucket_seconds < span_seconds:
+        raise ValueError("state buckets must be at least one span wide")
     usable = rows.filter(F.col("userId").isNotNull() & F.col("transactionTimestamp").isNotNull()).select(
-        "transactionId", "userId", "transactionTimestamp", F.unix_micros("transactionTimestamp").alias("_micros")
+        "transactionId", "userId", "transactionTimestamp"
+    )
+    micros = F.unix_micros("transactionTimestamp")
+    width = bucket_seconds * 1_000_000
+    home = F.floor(micros / F.lit(width))
+    near_end = micros >= (home + 1) * F.lit(width) - F.lit(span_seconds * 1_000_000)
+    targets = F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    spread = (
+        usable.withWatermark("transactionTimestamp", lateness)
+        .withColumn(MICROS, micros)
+        .select("*", F.explode(targets).alias("_shift"))
+        .withColumn(BUCKET, home + F.col("_shift"))
+        .withColumn(HOME, F.col("_shift") == 0)
+        .drop("_shift")
     )
-    return usable.withWatermark("transactionTimestamp", lateness).groupBy("userId").applyInPandasWithState(
-        burst_counter(n, span_seconds), BURST_OUTPUT, BURST_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    return spread.groupBy("userId", BUCKET).applyInPandasWithState(
+        burst_counter(n, span_seconds, bucket_seconds), BURST_OUTPUT, BURST_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout,
     )
