@@ -155,7 +155,58 @@ EVENTS_CUSTOMER_ENRICHMENT = (
     "LEFT JOIN nation n ON n.n_nationkey = c.c_nationkey LEFT JOIN region r ON r.r_regionkey = n.n_regionkey"
 )
 
+_LEDGER_TEXT = "transactionId, userId, merchantId, amount, transactionTime, transactionType, location, paymentMethod, isInternational, currency"
+
+DECODE_TRANSACTIONS = f"WITH {DECODED_CTE} SELECT {_LEDGER_TEXT}, channel FROM decoded"
+
+EVENT_TIME = f"WITH {DECODED_CTE} SELECT {_LEDGER_TEXT}, channel, {EVENT_TS} AS transactionTimestamp FROM decoded"
+
+# Widths of the ledger's text columns, in ledger order.
+_WIDTHS = [("transactionId", 36), ("userId", 50), ("merchantId", 50), ("transactionType", 50), ("location", 50),
+           ("paymentMethod", 50), ("isInternational", 25), ("currency", 50)]
+
+CHECK_CONSTRAINTS = (
+    f"WITH {DECODED_CTE}, timed AS (SELECT *, {EVENT_TS} AS ts FROM decoded), "
+    "r AS (SELECT *, list_filter([CASE WHEN transactionId IS NULL THEN 'null_id' END, "
+    + ", ".join(f"CASE WHEN length({c}) > {w} THEN 'too_long_{c}' END" for c, w in _WIDTHS)
+    + ", CASE WHEN transactionTime IS NOT NULL AND ts IS NULL THEN 'bad_time' END], lambda x: x IS NOT NULL) AS reasons FROM timed) "
+    f"SELECT {_LEDGER_TEXT}, len(reasons) = 0 AS accepted, reasons FROM r"
+)
+
+LATE_ARRIVALS = (
+    f"WITH {DECODED_CTE}, timed AS (SELECT *, {EVENT_TS} AS ts FROM decoded), "
+    "l AS (SELECT ts, (epoch_us(\"timestamp\") - epoch_us(ts)) / 1e6 AS lateness FROM timed WHERE ts IS NOT NULL) "
+    "SELECT time_bucket(INTERVAL 1 HOUR, ts) AS hour, CAST(count(*) AS BIGINT) AS rows, "
+    "CAST(count(*) FILTER (WHERE lateness > 600) AS BIGINT) AS lateRows, "
+    "CAST(count(*) FILTER (WHERE lateness > 3600) AS BIGINT) AS veryLateRows, max(lateness) AS maxLatenessSeconds "
+    "FROM l GROUP BY ALL"
+)
+
+DUPLICATE_DELIVERIES = (
+    f"WITH {DECODED_CTE} SELECT transactionId, CAST(count(*) AS BIGINT) AS rows, "
+    "CAST(count(DISTINCT (\"partition\", \"offset\")) AS BIGINT) AS distinctOffsets, "
+    "CAST(count(*) - count(DISTINCT (\"partition\", \"offset\")) AS BIGINT) AS verbatimCopies, "
+    "count(DISTINCT (userId, merchantId, amount, transactionType)) > 1 AS conflicting, "
+    "min(\"timestamp\") AS firstArrival, max(\"timestamp\") AS lastArrival "
+    "FROM decoded WHERE transactionId IS NOT NULL GROUP BY transactionId HAVING count(*) > 1"
+)
+
+DELIVERY_AUDIT = (
+    f"WITH {DECODED_CTE}, c AS (SELECT transactionId, count(DISTINCT (\"partition\", \"offset\")) AS copies "
+    "FROM decoded WHERE transactionId IS NOT NULL GROUP BY transactionId), "
+    "s AS (SELECT transactionId, arg_min(key, attempt) AS key, CAST(count(*) AS INT) AS attempts, "
+    "bool_or(error IS NULL) AS acked FROM send_log GROUP BY transactionId) "
+    "SELECT s.transactionId, s.key, s.attempts, s.acked, CAST(coalesce(c.copies, 0) AS BIGINT) AS copies, "
+    "coalesce(c.copies, 0) > 0 AS delivered FROM s LEFT JOIN c USING (transactionId)"
+)
+
 ORACLES = {
+    "decode_transactions": DECODE_TRANSACTIONS,
+    "event_time": EVENT_TIME,
+    "check_constraints": CHECK_CONSTRAINTS,
+    "late_arrivals": LATE_ARRIVALS,
+    "duplicate_deliveries": DUPLICATE_DELIVERIES,
+    "delivery_audit": DELIVERY_AUDIT,
     "merchant_totals": MERCHANT_TOTALS,
     "totals_overcount": TOTALS_OVERCOUNT,
     "tumbling_totals": TUMBLING_TOTALS,

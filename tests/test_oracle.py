@@ -8,7 +8,7 @@ import pytest
 
 from paystream.plans import oracle, reports
 
-TABLES = ["txn_messages", "txn_ledger", "merchants", "accounts", "events", "customer", "nation", "region"]
+TABLES = ["txn_messages", "txn_ledger", "merchants", "accounts", "events", "customer", "nation", "region", "send_log"]
 
 
 def _norm(v):
@@ -22,6 +22,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     if hasattr(v, "isoformat"):
