@@ -200,7 +200,156 @@ DELIVERY_AUDIT = (
     "coalesce(c.copies, 0) > 0 AS delivered FROM s LEFT JOIN c USING (transactionId)"
 )
 
+_ORDER_REST = ", ".join(
+    f"{c} ASC NULLS FIRST" for c in ["userId", "merchantId", "amount", "transactionTime", "transactionType", "location",
+                                     "paymentMethod", "isInternational", "currency", "channel"]
+)
+
+# One row per id: earliest event time (nulls last), then least by the other columns.
+DEDUPED_CTE = (
+    f"{DECODED_CTE}, timed AS (SELECT *, {EVENT_TS} AS transactionTimestamp FROM decoded), "
+    "deduped AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY transactionId "
+    f"ORDER BY transactionTimestamp IS NULL, transactionTimestamp, {_ORDER_REST}) AS rn "
+    "FROM timed WHERE transactionId IS NOT NULL) WHERE rn = 1)"
+)
+
+DEDUPE_TRANSACTIONS = f"WITH {DEDUPED_CTE} SELECT {_LEDGER_TEXT}, channel, transactionTimestamp FROM deduped"
+
+LEDGER_NEW_ROWS = (
+    f"WITH {DECODED_CTE}, timed AS (SELECT *, {EVENT_TS} AS transactionTimestamp FROM decoded), "
+    "accepted AS (SELECT * FROM timed WHERE transactionId IS NOT NULL "
+    + "".join(f"AND coalesce(length({c}), 0) <= {w} " for c, w in _WIDTHS)
+    + "AND NOT (transactionTime IS NOT NULL AND transactionTimestamp IS NULL)), "
+    "best AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY transactionId "
+    f"ORDER BY transactionTimestamp IS NULL, transactionTimestamp, {_ORDER_REST}) AS rn FROM accepted) WHERE rn = 1) "
+    "SELECT transactionId, userId, merchantId, amount, epoch_ms(transactionTimestamp) AS transactionTime, transactionType, "
+    "location, paymentMethod, isInternational, currency FROM best "
+    "WHERE transactionId NOT IN (SELECT transactionId FROM txn_ledger)"
+)
+
+VELOCITY_BURSTS = (
+    f"WITH {DEDUPED_CTE}, c AS (SELECT transactionId, userId, transactionTimestamp, count(*) OVER (PARTITION BY userId "
+    "ORDER BY transactionTimestamp RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) AS windowCount "
+    "FROM deduped WHERE userId IS NOT NULL AND transactionTimestamp IS NOT NULL) "
+    "SELECT transactionId, userId, transactionTimestamp, CAST(windowCount AS BIGINT) AS windowCount FROM c WHERE windowCount >= 3"
+)
+
+QUICK_REFUNDS = (
+    f"WITH {DEDUPED_CTE} SELECT p.transactionId AS purchaseId, r.transactionId AS refundId, p.userId, p.merchantId, "
+    "p.transactionTimestamp AS purchaseTime, r.transactionTimestamp AS refundTime, p.amount AS purchaseAmount, "
+    "r.amount AS refundAmount FROM deduped p JOIN deduped r ON p.userId = r.userId AND p.merchantId = r.merchantId "
+    "AND r.transactionTimestamp > p.transactionTimestamp AND r.transactionTimestamp <= p.transactionTimestamp + INTERVAL 1 HOUR "
+    "WHERE p.transactionType = 'purchase' AND r.transactionType = 'refund'"
+)
+
+AMOUNT_ANOMALIES = (
+    f"WITH {DEDUPED_CTE}, s AS (SELECT merchantId, currency, avg(amount) AS histMean, stddev_samp(amount) AS histStddev, "
+    "count(*) AS n FROM txn_ledger WHERE merchantId IS NOT NULL AND currency IS NOT NULL AND amount IS NOT NULL "
+    "AND NOT isnan(amount) GROUP BY ALL) "
+    "SELECT t.transactionId, t.userId, t.merchantId, t.currency, t.amount, t.transactionTimestamp, s.histMean, s.histStddev, "
+    "(t.amount - s.histMean) / s.histStddev AS zScore FROM deduped t JOIN s USING (merchantId, currency) "
+    "WHERE t.amount IS NOT NULL AND NOT isnan(t.amount) AND s.n >= 2 AND s.histStddev > 0 "
+    "AND abs((t.amount - s.histMean) / s.histStddev) > 3"
+)
+
+# The ledger after a batch load: stored rows plus the new ones.
+LOADED_CTE = (
+    f"new_rows AS ({LEDGER_NEW_ROWS}), loaded AS (SELECT {_LEDGER_TEXT} FROM txn_ledger UNION ALL SELECT * FROM new_rows), "
+    "lt AS (SELECT *, make_timestamp(transactionTime * 1000) AS ts FROM loaded)"
+)
+
+_NET = (
+    f"coalesce(sum(CASE WHEN transactionType = 'purchase' THEN {CENTS} WHEN transactionType = 'refund' THEN -{CENTS} END), 0)"
+)
+
+BUSINESS_KPIS = (
+    f"WITH {LOADED_CTE} SELECT merchantId, currency, CAST(count(*) AS BIGINT) AS transactionCount, "
+    "CAST(count(*) FILTER (WHERE transactionType = 'purchase') AS BIGINT) AS purchases, "
+    "CAST(count(*) FILTER (WHERE transactionType = 'refund') AS BIGINT) AS refunds, "
+    f"CAST(coalesce(sum({CENTS}) FILTER (WHERE transactionType = 'purchase'), 0) AS DOUBLE) AS purchaseAmount, "
+    f"CAST(coalesce(sum({CENTS}) FILTER (WHERE transactionType = 'refund'), 0) AS DOUBLE) AS refundAmount, "
+    f"CAST({_NET} AS DOUBLE) AS netAmount, CAST(avg({CENTS}) AS DOUBLE) AS meanAmount, "
+    "count(*) FILTER (WHERE transactionType = 'refund') / nullif(count(*) FILTER (WHERE transactionType IN ('purchase', 'refund')), 0) AS refundRate, "
+    "count(*) FILTER (WHERE isInternational = 'True') / nullif(count(isInternational), 0) AS internationalShare, "
+    "CAST(count(DISTINCT userId) AS BIGINT) AS distinctUsers FROM lt GROUP BY merchantId, currency"
+)
+
+TIMESERIES_METRICS = (
+    f"WITH {LOADED_CTE}, d AS (SELECT merchantId, CAST(ts AS DATE) AS day, CAST(sum({CENTS}) AS DOUBLE) AS totalAmount, "
+    "CAST(count(*) AS BIGINT) AS transactionCount FROM lt WHERE ts IS NOT NULL GROUP BY ALL) "
+    "SELECT merchantId, day, totalAmount, transactionCount, "
+    "sum(totalAmount) OVER (PARTITION BY merchantId ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS runningTotal, "
+    "totalAmount - lag(totalAmount) OVER (PARTITION BY merchantId ORDER BY day) AS changeFromPrevious FROM d"
+)
+
+TOP_MERCHANTS_DAILY = (
+    f"WITH {LOADED_CTE}, d AS (SELECT CAST(ts AS DATE) AS day, merchantId, CAST({_NET} AS DOUBLE) AS netAmount, "
+    "CAST(count(*) AS BIGINT) AS transactionCount FROM lt WHERE ts IS NOT NULL AND merchantId IS NOT NULL GROUP BY ALL), "
+    "r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY netAmount DESC, merchantId) AS INT) AS rank FROM d) "
+    "SELECT day, rank, merchantId, netAmount, transactionCount FROM r WHERE rank <= 10"
+)
+
+USER_SPEND_PROFILE = (
+    f"WITH {LOADED_CTE} SELECT userId, CAST(count(*) AS BIGINT) AS transactionCount, "
+    f"CAST(coalesce(sum({CENTS}) FILTER (WHERE transactionType = 'purchase'), 0) AS DOUBLE) AS purchaseAmount, "
+    f"CAST(coalesce(sum({CENTS}) FILTER (WHERE transactionType = 'refund'), 0) AS DOUBLE) AS refundAmount, "
+    "CAST(count(DISTINCT merchantId) AS BIGINT) AS distinctMerchants, min(ts) AS firstSeen, max(ts) AS lastSeen "
+    "FROM lt WHERE userId IS NOT NULL GROUP BY userId"
+)
+
+HOURLY_PAYMENT_MIX = (
+    f"WITH {LOADED_CTE} SELECT time_bucket(INTERVAL 1 HOUR, ts) AS hour, "
+    "CAST(count(*) FILTER (WHERE paymentMethod = 'credit_card') AS BIGINT) AS creditCard, "
+    "CAST(count(*) FILTER (WHERE paymentMethod = 'paypal') AS BIGINT) AS paypal, "
+    "CAST(count(*) FILTER (WHERE paymentMethod = 'bank_transfer') AS BIGINT) AS bankTransfer, "
+    "CAST(count(*) FILTER (WHERE paymentMethod IS NULL OR paymentMethod NOT IN ('credit_card', 'paypal', 'bank_transfer')) AS BIGINT) AS otherMethod, "
+    "CAST(count(*) AS BIGINT) AS total FROM lt WHERE ts IS NOT NULL GROUP BY ALL"
+)
+
+CATEGORY_DAILY_TOTALS = (
+    f"WITH {LOADED_CTE} SELECT m.category, CAST(lt.ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS transactionCount, "
+    f"CAST(sum({CENTS}) AS DOUBLE) AS totalAmount, CAST({_NET} AS DOUBLE) AS netAmount, "
+    "CAST(count(DISTINCT lt.merchantId) AS BIGINT) AS distinctMerchants "
+    "FROM lt LEFT JOIN merchants m ON m.merchantId = lt.merchantId WHERE lt.ts IS NOT NULL GROUP BY ALL"
+)
+
+SEGMENT_CURRENCY_KPIS = (
+    f"WITH {LOADED_CTE} SELECT a.segment, lt.currency, CAST(count(*) AS BIGINT) AS transactionCount, "
+    f"CAST(sum({CENTS}) AS DOUBLE) AS totalAmount, CAST(count(DISTINCT lt.userId) AS BIGINT) AS distinctUsers, "
+    "count(*) FILTER (WHERE isInternational = 'True') / nullif(count(isInternational), 0) AS internationalShare "
+    "FROM lt LEFT JOIN accounts a ON a.userId = lt.userId GROUP BY ALL"
+)
+
+CROSS_BORDER_FLOWS = (
+    f"WITH {LOADED_CTE} SELECT a.country AS accountCountry, m.country AS merchantCountry, CAST(count(*) AS BIGINT) AS transactionCount, "
+    f"CAST(sum({CENTS}) AS DOUBLE) AS totalAmount, a.country <> m.country AS crossBorder "
+    "FROM lt LEFT JOIN accounts a ON a.userId = lt.userId LEFT JOIN merchants m ON m.merchantId = lt.merchantId GROUP BY ALL"
+)
+
+USER_SESSIONS = (
+    f"WITH {LOADED_CTE}, o AS (SELECT userId, ts, amount, CASE WHEN lag(ts) OVER w IS NULL "
+    "OR ts - lag(ts) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new FROM lt "
+    "WHERE userId IS NOT NULL AND ts IS NOT NULL WINDOW w AS (PARTITION BY userId ORDER BY ts)), "
+    "n AS (SELECT *, sum(new) OVER (PARTITION BY userId ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s FROM o) "
+    "SELECT userId, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end, CAST(count(*) AS BIGINT) AS transactionCount, "
+    f"CAST(sum({CENTS}) AS DOUBLE) AS totalAmount FROM n GROUP BY userId, s"
+)
+
 ORACLES = {
+    "business_kpis": BUSINESS_KPIS,
+    "timeseries_metrics": TIMESERIES_METRICS,
+    "top_merchants_daily": TOP_MERCHANTS_DAILY,
+    "user_spend_profile": USER_SPEND_PROFILE,
+    "hourly_payment_mix": HOURLY_PAYMENT_MIX,
+    "category_daily_totals": CATEGORY_DAILY_TOTALS,
+    "segment_currency_kpis": SEGMENT_CURRENCY_KPIS,
+    "cross_border_flows": CROSS_BORDER_FLOWS,
+    "user_sessions": USER_SESSIONS,
+    "dedupe_transactions": DEDUPE_TRANSACTIONS,
+    "ledger_new_rows": LEDGER_NEW_ROWS,
+    "velocity_bursts": VELOCITY_BURSTS,
+    "quick_refunds": QUICK_REFUNDS,
+    "amount_anomalies": AMOUNT_ANOMALIES,
     "decode_transactions": DECODE_TRANSACTIONS,
     "event_time": EVENT_TIME,
     "check_constraints": CHECK_CONSTRAINTS,

@@ -15,7 +15,7 @@ def _norm(v):
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None if v is None else "nan"
     if isinstance(v, float):
-        return round(v, 6)
+        return round(v, 4)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, datetime):
