@@ -11,6 +11,7 @@ from paystream.functions.contract import Contract, latest_contract
 from paystream.operators import decode, quality
 from paystream.sources import topic
 from paystream.sources.tables import read_table, table_path
+from paystream.streaming.runner import new_run_dir
 
 ENVELOPE_KEEP = ("partition", "offset", "timestamp")
 
@@ -45,8 +46,16 @@ class Inputs:
     def event_rows(self, keep: tuple[str, ...] = ()) -> DataFrame:
         return decode.with_event_time(self.decoded(keep=keep))
 
-    def deduped(self) -> DataFrame:
-        return quality.dedupe_transactions(self.event_rows())
+    def deduped(self, materialize: bool = False) -> DataFrame:
+        """One row per transaction id. ``materialize`` writes it once as a table in
+        the session's checkpoint folder (cutting the lineage), for jobs that read
+        it in several branches."""
+        rows = quality.dedupe_transactions(self.event_rows())
+        if materialize:
+            path = f"{new_run_dir(self.spark, 'deduped')}/rows"
+            rows.write.parquet(path)
+            rows = self.spark.read.parquet(path)
+        return rows
 
     def ledger(self) -> DataFrame:
         return self.table("txn_ledger")

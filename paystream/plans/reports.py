@@ -317,19 +317,19 @@ def alerts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     src = Inputs(spark, data_dir)
     path = f"{new_run_dir(spark, 'alerts_publish')}/alerts"
-    patterns.encode_alerts(_alerts(src, src.deduped())).write.parquet(path)
+    patterns.encode_alerts(_alerts(src, src.deduped(materialize=True))).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def merchant_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Inputs(spark, data_dir)
-    rows = src.deduped()
+    rows = src.deduped(materialize=True)
     return patterns.merchant_alert_summary(_alerts(src, rows), rows)
 
 
 def risk_tier_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Inputs(spark, data_dir)
-    rows = src.deduped()
+    rows = src.deduped(materialize=True)
     return patterns.risk_tier_alert_rates(rows, src.merchants(), _alerts(src, rows))
 
 
@@ -342,7 +342,7 @@ FRAUD_TRAINING_CUTOFF = "2026-03-20T00:00:00Z"
 def _fraud_inputs(src: Inputs):
     from paystream.operators import models
 
-    rows = src.deduped()
+    rows = src.deduped(materialize=True)
     features = models.fraud_features(rows, src.ledger(), src.merchants(), src.accounts())
     data = models.labelled(features, src.table("disputes"))
     cutoff = F.to_timestamp(F.lit(FRAUD_TRAINING_CUTOFF))

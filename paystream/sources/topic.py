@@ -27,6 +27,15 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
+def spread_by_position(df: DataFrame, partitions: int) -> DataFrame:
+    """Hash-spread envelopes on their (partition, offset) position.
+
+    Deterministic, unlike round-robin, so a retried task gets the same rows and
+    Spark can reuse the shuffle when a plan reads the same input twice.
+    """
+    return df.repartition(partitions, "partition", "offset")
+
+
 def spread_scan(df: DataFrame, min_partitions: int) -> DataFrame:
     """Spread a scan that yields fewer splits than ``min_partitions`` over that many tasks.
 
@@ -34,7 +43,7 @@ def spread_scan(df: DataFrame, min_partitions: int) -> DataFrame:
     large row groups would otherwise be parsed by a few cores. Large inputs
     already have enough splits and are returned unchanged, without a shuffle.
     """
-    return df.repartition(min_partitions) if df.rdd.getNumPartitions() < min_partitions else df
+    return spread_by_position(df, min_partitions) if df.rdd.getNumPartitions() < min_partitions else df
 
 
 def stream_dump(

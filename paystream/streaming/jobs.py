@@ -11,6 +11,7 @@ from paystream.functions.contract import Contract
 from paystream.operators import decode, enrich, metrics, patterns, quality
 from paystream.sinks.batches import append_absent, write_batch
 from paystream.sources.ledger import LEDGER_COLUMNS, LedgerStore
+from paystream.sources.topic import spread_by_position
 from paystream.streaming import state
 from paystream.streaming.runner import start
 
@@ -28,7 +29,7 @@ def decoded_stream(messages: DataFrame, contract: Contract, spread_partitions: i
     parsing, for sources with fewer partitions than cores.
     """
     if spread_partitions:
-        messages = messages.repartition(spread_partitions)
+        messages = spread_by_position(messages, spread_partitions)
     return decode.with_event_time(decode.decode_transactions(messages, contract, keep=ENVELOPE_KEEP))
 
 

@@ -24,10 +24,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir``; only a local-mode session without it is
     given a new folder (and the setting), as in tests.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and job output")
