@@ -253,3 +253,35 @@ def risk_tier_alert_rates(rows: DataFrame, merchants: DataFrame, alerts: DataFra
         F.count_if(F.col("_alerts") > 0).alias("flaggedTransactions"),
     )
     return agg.withColumn("alertRate", F.col("flaggedTransactions") / F.col("transactions"))
+
+
+def merchant_hourly_spikes(rows: DataFrame, z: float = 3.0, min_hours: int = 3) -> DataFrame:
+    """Hours in which a merchant's transaction count is more than ``z`` sample
+    deviations above its mean over the hours it was active.
+
+    A merchant-side counterpart of the per-user burst rule: counts are
+    aggregated per (merchant, UTC hour) first, and the per-merchant statistics
+    come from those hourly rows, so no step handles a merchant's raw rows
+    together. Merchants active in fewer than ``min_hours`` hours, or with a
+    constant hourly count, flag nothing.
+    """
+    from paystream.functions.money import money_sum
+    from paystream.functions.timecols import utc_hour
+
+    usable = rows.filter(F.col("merchantId").isNotNull() & F.col("transactionTimestamp").isNotNull())
+    hourly = usable.groupBy("merchantId", utc_hour("transactionTimestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_distinct("userId").alias("distinctUsers"),
+        money_sum("amount").alias("totalAmount"),
+    )
+    stats = hourly.groupBy("merchantId").agg(
+        F.avg("transactions").alias("meanHourly"),
+        F.stddev_samp("transactions").alias("stddevHourly"),
+        F.count(F.lit(1)).alias("_hours"),
+    ).filter((F.col("_hours") >= min_hours) & (F.col("stddevHourly") > 0))
+    joined = hourly.join(stats, "merchantId", "inner").withColumn(
+        "zScore", (F.col("transactions") - F.col("meanHourly")) / F.col("stddevHourly")
+    )
+    return joined.filter(F.col("zScore") > z).select(
+        "merchantId", "hour", "transactions", "distinctUsers", "totalAmount", "meanHourly", "stddevHourly", "zScore"
+    )

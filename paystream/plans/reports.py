@@ -417,3 +417,8 @@ def daily_kpis_store(spark: SparkSession, data_dir: str) -> DataFrame:
         "merchantId", "day", "totalAmount", "transactionCount", "runningTotal", "changeFromPrevious",
         "refunds", "distinctUsers",
     )
+
+
+def merchant_hourly_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant hours with unusually many transactions, over deduplicated messages."""
+    return patterns.merchant_hourly_spikes(Inputs(spark, data_dir).deduped())

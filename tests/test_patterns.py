@@ -156,3 +156,37 @@ def test_orphan_refunds_and_anomalies(spark):
     )
     got = {r.transactionId: r.zScore for r in patterns.amount_anomalies(cands, patterns.amount_history(hist)).collect()}
     assert list(got) == ["a"] and got["a"] == pytest.approx((100 - 10) / (0.5 ** 0.5))
+
+
+def test_merchant_hourly_spikes(spark, odd_rows):
+    # A merchant with a quiet baseline and one busy hour; made up for the test.
+    items = [(f"b{h}", "u", "m", "purchase", 1.0, h * 3600 + 5, None) for h in range(12)]
+    items += [(f"s{i}", f"u{i % 3}", "m", "purchase", 2.0, 20 * 3600 + i, None) for i in range(10)]
+    items += [("q", "u", "q", "purchase", 1.0, 0, None)]
+    got = patterns.merchant_hourly_spikes(_rows(spark, items)).collect()
+    assert [(r.merchantId, r.hour.hour, r.transactions, r.distinctUsers, r.totalAmount) for r in got] == [
+        ("m", 20, 10, 3, 20.0)
+    ]
+
+    def brute(rows):
+        hourly = defaultdict(int)
+        for r in rows:
+            if r.merchantId is not None and r.transactionTimestamp is not None:
+                t = _utc(r.transactionTimestamp)
+                hourly[(r.merchantId, t.replace(minute=0, second=0, microsecond=0))] += 1
+        per = defaultdict(list)
+        for (m, h), c in hourly.items():
+            per[m].append((h, c))
+        out = set()
+        for m, hs in per.items():
+            counts = [c for _, c in hs]
+            if len(counts) < 3:
+                continue
+            mean = sum(counts) / len(counts)
+            sd = (sum((c - mean) ** 2 for c in counts) / (len(counts) - 1)) ** 0.5
+            if sd > 0:
+                out |= {(m, c) for h, c in hs if (c - mean) / sd > 3}
+        return out
+
+    odd = {(r.merchantId, r.transactions) for r in patterns.merchant_hourly_spikes(odd_rows).collect()}
+    assert odd == brute(odd_rows.collect())
