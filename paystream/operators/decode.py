@@ -54,14 +54,16 @@ def with_event_time(decoded: DataFrame, time_col: str = "transactionTime") -> Da
 
 
 def validate_records(
-    messages: DataFrame, contract: Contract, required: list[str] | None = None, keep: list[str] | tuple[str, ...] = ()
+    messages: DataFrame, contract: Contract, required: list[str] | None = None, keep: list[str] | tuple[str, ...] = (),
+    keep_rejected_values: bool = False,
 ) -> DataFrame:
     """Classify each message as valid or rejected with a reason.
 
     reason is ``empty`` for a null or zero-length payload, ``corrupt`` when it
     is not one JSON object or a value does not fit its type, ``missing`` when
     a required field is absent or null, else null. Rejected rows keep their
-    payload; their decoded columns are null.
+    payload; their decoded columns are null unless ``keep_rejected_values``
+    (then they are the values decoding gives, as in ``decode_transactions``).
     """
     schema = contract.schema()
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
@@ -82,7 +84,8 @@ def validate_records(
         "payload",
         "valid",
         "reason",
-        *[F.when(F.col("valid"), F.col(f.name)).alias(f.name) for f in schema.fields],
+        *[(F.col(f.name) if keep_rejected_values else F.when(F.col("valid"), F.col(f.name))).alias(f.name)
+          for f in schema.fields],
     )
 
 

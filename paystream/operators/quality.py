@@ -206,16 +206,18 @@ def delivery_audit(send_log: DataFrame, decoded_with_envelope: DataFrame) -> Dat
     )
 
 
-def reject_summary(validated: DataFrame, checked: DataFrame) -> DataFrame:
-    """Rejections per UTC day of arrival, source and reason.
+def reject_summary(classified: DataFrame) -> DataFrame:
+    """Rejections per UTC day of arrival, source and reason, in one pass.
 
-    ``validated`` is validate_records output and ``checked`` carries
-    ``reasons``; both must keep the message ``timestamp``.
+    ``classified`` carries the message ``timestamp``, the validation ``reason``
+    and the constraint ``reasons`` of each message; each row contributes its
+    validation reason (if any) and each of its constraint codes.
     """
-    v = validated.filter(F.col("reason").isNotNull()).select(
-        utc_date("timestamp").alias("day"), F.lit("validate").alias("source"), F.col("reason")
+    validate = F.when(
+        F.col("reason").isNotNull(), F.array(F.struct(F.lit("validate").alias("source"), F.col("reason").alias("reason")))
+    ).otherwise(F.array().cast("array<struct<source: string, reason: string>>"))
+    constraints = F.transform("reasons", lambda r: F.struct(F.lit("constraints").alias("source"), r.alias("reason")))
+    found = classified.select(utc_date("timestamp").alias("day"), F.explode(F.concat(validate, constraints)).alias("r"))
+    return found.groupBy("day", F.col("r.source").alias("source"), F.col("r.reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("rows")
     )
-    c = checked.select(
-        utc_date("timestamp").alias("day"), F.lit("constraints").alias("source"), F.explode("reasons").alias("reason")
-    )
-    return v.unionByName(c).groupBy("day", "source", "reason").agg(F.count(F.lit(1)).alias("rows"))

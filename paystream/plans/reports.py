@@ -166,10 +166,12 @@ def unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejections per day from contract validation and ledger constraints, with
+    each payload parsed once for both."""
     src = Inputs(spark, data_dir)
-    validated = decode.validate_records(src.messages(), src.contract, keep=("timestamp",))
-    checked = quality.with_constraint_reasons(src.event_rows(keep=("timestamp",)))
-    return quality.reject_summary(validated, checked)
+    validated = decode.validate_records(src.messages(), src.contract, keep=("timestamp",), keep_rejected_values=True)
+    classified = quality.with_constraint_reasons(decode.with_event_time(validated))
+    return quality.reject_summary(classified)
 
 
 def republish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
