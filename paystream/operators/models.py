@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystream.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR, from_epoch_millis
+from paystream.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR
 from paystream.operators.enrich import sized_broadcast
 from paystream.operators.patterns import user_rolling_features
 
@@ -146,6 +146,3 @@ def user_segments(ledger: DataFrame, k: int = 4, seed: int = 5) -> DataFrame:
     out = model.transform(profiles)
     return out.select("userId", F.col("segment").cast("int"), "transactions", "spend", "refund_share", "international_share")
 
-
-def ledger_time(ledger: DataFrame) -> DataFrame:
-    return ledger.withColumn("transactionTimestamp", from_epoch_millis("transactionTime"))

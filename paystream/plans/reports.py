@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.functions import contract as contracts
-from paystream.operators import approx, decode, encode, enrich, metrics, patterns, quality, sampling
+from paystream.operators import approx, decode, encode, enrich, metrics, models, patterns, quality, sampling
 from paystream.plans.inputs import ENVELOPE_KEEP, Inputs
+from paystream.sinks import ledger as ledger_sink
+from paystream.sinks.topic import publish_to_folder
 from paystream.sources import ledger as ledger_source
+from paystream.sources.ledger import LedgerStore
+from paystream.streaming.runner import new_run_dir
 
 # Moment of arrival at which the running totals are reported by totals_as_of.
 DEFAULT_AS_OF = "2026-03-16 00:00:00"
@@ -37,8 +41,6 @@ def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every message, writing valid rows to a validated folder and
     rejected ones to a quarantine; return both, read back."""
-    from paystream.streaming.runner import new_run_dir
-
     src = Inputs(spark, data_dir)
     run = new_run_dir(spark, "validate_records")
     checked = decode.validate_records(src.messages(), src.contract)
@@ -177,9 +179,6 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger rows as envelopes keyed by user, written gzip-compressed to one
     folder per topic partition, then read back."""
-    from paystream.sinks.topic import publish_to_folder
-    from paystream.streaming.runner import new_run_dir
-
     path = f"{new_run_dir(spark, 'republish_transactions')}/topic"
     publish_to_folder(encode.encode_transactions(Inputs(spark, data_dir).ledger()), path)
     return spark.read.parquet(path).select("key", "value", F.col("partition").cast("int"))
@@ -315,8 +314,6 @@ def _alerts(src: Inputs, rows: DataFrame) -> DataFrame:
 
 def alerts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert envelopes of the three rules, written to an alerts folder and read back."""
-    from paystream.streaming.runner import new_run_dir
-
     src = Inputs(spark, data_dir)
     path = f"{new_run_dir(spark, 'alerts_publish')}/alerts"
     patterns.encode_alerts(_alerts(src, src.deduped(materialize=True))).write.parquet(path)
@@ -342,8 +339,6 @@ FRAUD_TRAINING_CUTOFF = "2026-03-20T00:00:00Z"
 
 
 def _fraud_inputs(src: Inputs):
-    from paystream.operators import models
-
     rows = src.deduped(materialize=True)
     features = models.fraud_features(rows, src.ledger(), src.merchants(), src.accounts())
     data = models.labelled(features, src.table("disputes"))
@@ -376,8 +371,6 @@ def fraud_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paystream.operators import models
-
     return models.user_segments(Inputs(spark, data_dir).loaded_ledger())
 
 
@@ -386,10 +379,6 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all messages into a ledger whose stored part is ``txn_ledger``; the
     increments, quarantine and staging folders go to a fresh run folder."""
-    from paystream.sinks import ledger as ledger_sink
-    from paystream.sources.ledger import LedgerStore
-    from paystream.streaming.runner import new_run_dir
-
     src = Inputs(spark, data_dir)
     run = new_run_dir(spark, "ledger_batch_load")
     store = LedgerStore(increments=f"{run}/ledger", snapshot=src.path("txn_ledger"))
@@ -398,9 +387,6 @@ def ledger_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the ledger with a typed table rebuilt from the messages alone."""
-    from paystream.sinks import ledger as ledger_sink
-    from paystream.streaming.runner import new_run_dir
-
     src = Inputs(spark, data_dir)
     accepted = quality.with_constraint_reasons(src.event_rows()).filter("accepted").drop("accepted", "reasons")
     rows = quality.as_ledger_rows(quality.dedupe_transactions(accepted))
@@ -410,9 +396,6 @@ def ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_kpis_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily merchant figures written partitioned by day, then read back."""
-    from paystream.sinks import ledger as ledger_sink
-    from paystream.streaming.runner import new_run_dir
-
     path = f"{new_run_dir(spark, 'daily_kpis_store')}/daily"
     ledger_sink.write_daily(metrics.daily_kpis(Inputs(spark, data_dir).loaded_ledger()), path)
     return spark.read.parquet(path).select(

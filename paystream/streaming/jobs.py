@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paystream.functions.buckets import BUCKET, bucket_of
 from paystream.functions.contract import Contract
+from paystream.functions.money import money_sum
 from paystream.operators import decode, enrich, metrics, patterns, quality
 from paystream.sinks.batches import append_absent, write_batch
 from paystream.sources.ledger import LEDGER_COLUMNS, LedgerStore
@@ -165,7 +167,7 @@ def start_windowed_totals(
     rows = decoded.filter(F.col("transactionTimestamp").isNotNull()).withWatermark("transactionTimestamp", lateness)
     win = F.window("transactionTimestamp", size, slide) if slide else F.window("transactionTimestamp", size)
     agg = rows.groupBy(win.alias("w"), "merchantId").agg(
-        metrics.money_sum("amount").alias("totalAmount"), F.count(F.lit(1)).alias("transactionCount")
+        money_sum("amount").alias("totalAmount"), F.count(F.lit(1)).alias("transactionCount")
     )
     out = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *metrics.TOTALS_COLUMNS)
     return start(out.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint, trigger)
@@ -179,7 +181,7 @@ def start_session_windows(
     usable = rows.filter(F.col("userId").isNotNull() & F.col("transactionTimestamp").isNotNull())
     agg = usable.withWatermark("transactionTimestamp", lateness).groupBy(
         "userId", F.session_window("transactionTimestamp", gap).alias("s")
-    ).agg(F.count(F.lit(1)).alias("transactionCount"), metrics.money_sum("amount").alias("totalAmount"))
+    ).agg(F.count(F.lit(1)).alias("transactionCount"), money_sum("amount").alias("totalAmount"))
     out = agg.select(
         "userId", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
         "transactionCount", "totalAmount",
@@ -246,7 +248,6 @@ def quick_refund_stream(rows_a: DataFrame, rows_b: DataFrame, span_seconds: int
     Both sides are watermarked so join state is dropped once no pair can form;
     the time bucket in the key spreads one user's state over many tasks.
     """
-    from paystream.functions.buckets import BUCKET, bucket_of
 
     def usable(df):
         return df.filter(
