@@ -11,7 +11,7 @@ from paystream.functions.contract import Contract, latest_contract
 from paystream.operators import decode, quality
 from paystream.sources import topic
 from paystream.sources.tables import read_table, table_path
-from paystream.streaming.runner import new_run_dir
+from paystream.streaming.runner import new_run_dir, parallelism
 
 ENVELOPE_KEEP = ("partition", "offset", "timestamp")
 
@@ -38,7 +38,7 @@ class Inputs:
         """The topic dump; spread over the cluster's cores when it has few splits.
         ``spread=False`` keeps the file order of rows."""
         dump = topic.read_dump(self.spark, self.path("txn_messages"))
-        return topic.spread_scan(dump, self.spark.sparkContext.defaultParallelism) if spread else dump
+        return topic.spread_scan(dump, parallelism(self.spark)) if spread else dump
 
     def decoded(self, fields: list[str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
         return decode.decode_transactions(self.messages(), self.contract, fields=fields, keep=keep)

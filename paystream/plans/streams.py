@@ -15,7 +15,7 @@ from paystream.plans.inputs import Inputs
 from paystream.sources import topic
 from paystream.sources.ledger import LEDGER_COLUMNS, LedgerStore
 from paystream.streaming import jobs, state
-from paystream.streaming.runner import await_all, drain, new_run_dir
+from paystream.streaming.runner import await_all, drain, new_run_dir, parallelism
 
 
 def _stream(src: Inputs, max_files: int | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def _stream(src: Inputs, max_files: int | None = None) -> DataFrame:
 
 
 def _decoded(src: Inputs) -> DataFrame:
-    return jobs.decoded_stream(_stream(src), src.contract, src.spark.sparkContext.defaultParallelism)
+    return jobs.decoded_stream(_stream(src), src.contract, parallelism(src.spark))
 
 
 def merchant_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def run_fan_out(spark: SparkSession, messages: DataFrame, contract, ledger: Ledg
                 trigger: dict | None = None) -> None:
     """Ledger ingest and merchant totals as two queries over one decoded stream;
     each has its own checkpoint under ``run`` and the first failure is raised."""
-    decoded = jobs.decoded_stream(messages, contract, spark.sparkContext.defaultParallelism)
+    decoded = jobs.decoded_stream(messages, contract, parallelism(spark))
     ingest = jobs.start_ledger_ingest(decoded, ledger, f"{run}/quarantine", f"{run}/_staging", f"{run}/_chk_ledger", trigger)
     totals = jobs.start_totals_publish(decoded, f"{run}/totals", f"{run}/_chk_totals", trigger)
     await_all([ingest, totals])

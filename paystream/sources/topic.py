@@ -43,7 +43,11 @@ def spread_scan(df: DataFrame, min_partitions: int) -> DataFrame:
     large row groups would otherwise be parsed by a few cores. Large inputs
     already have enough splits and are returned unchanged, without a shuffle.
     """
-    return spread_by_position(df, min_partitions) if df.rdd.getNumPartitions() < min_partitions else df
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access: leave the scan as it is
+        return df
+    return spread_by_position(df, min_partitions) if splits < min_partitions else df
 
 
 def stream_dump(

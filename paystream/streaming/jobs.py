@@ -64,6 +64,13 @@ def upsert_totals(store_dir: str):
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = metrics.decode_totals(batch) if "value" in batch.columns else batch.select(*metrics.TOTALS_COLUMNS)
+        rows = rows.persist()
+        try:
+            _write_version(spark, rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _write_version(spark, rows: DataFrame, batch_id: int) -> None:
         try:
             versions = spark.read.parquet(store_dir).filter(F.col("version") < batch_id)
             last = versions.agg(F.max("version")).first()[0]
@@ -204,12 +211,16 @@ def start_dedupe(
     columns = EVENT_COLUMNS + ["timestamp"]
 
     def dedupe(batch: DataFrame, batch_id: int) -> None:
-        first = quality.first_arrivals(batch, columns)
-        low = batch.agg(F.min("timestamp")).first()[0]
-        recent = None
-        if low is not None:
-            recent = F.col("timestamp") >= F.lit(low) - F.expr(f"INTERVAL {retention}")
-        append_absent(first, out_dir, ["transactionId"], staging_dir, batch_id, recent)
+        batch = batch.persist()
+        try:
+            first = quality.first_arrivals(batch, columns)
+            low = batch.agg(F.min("timestamp")).first()[0]
+            recent = None
+            if low is not None:
+                recent = F.col("timestamp") >= F.lit(low) - F.expr(f"INTERVAL {retention}")
+            append_absent(first, out_dir, ["transactionId"], staging_dir, batch_id, recent)
+        finally:
+            batch.unpersist()
 
     return start(decoded.writeStream.foreachBatch(dedupe), checkpoint, trigger, "dedupe")
 

@@ -18,23 +18,33 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def parallelism(spark: SparkSession, default: int = 8) -> int:
+    """The session's default parallelism, or ``default`` where the session does not expose it."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a SparkContext handle
+        return int(spark.conf.get("spark.default.parallelism", str(default)))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir``; only a local-mode session without it is
     given a new folder (and the setting), as in tests.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a SparkContext handle
+            root = None
     if root:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not spark.conf.get("spark.master", "local").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and job output")
     root = tempfile.mkdtemp(prefix="paystream-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
