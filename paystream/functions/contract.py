@@ -47,6 +47,7 @@ class ContractField:
     spark_type: str
     has_default: bool = False
     default: object = None
+    declared_nullable: bool = True
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,11 @@ class Contract:
         chosen = [f for f in self.fields if fields is None or f.name in fields]
         return T.StructType([T.StructField(f.name, _SPARK_TYPES[f.spark_type], True) for f in chosen])
 
+    def required(self) -> list[str]:
+        """Fields declared without a null branch; decoding keeps them nullable,
+        validation rejects rows that lack them."""
+        return [f.name for f in self.fields if not f.declared_nullable]
+
     def defaults(self) -> dict[str, object]:
         return {f.name: f.default for f in self.fields if f.has_default and f.default is not None}
 
@@ -88,9 +94,9 @@ def parse_contract(schema_text: str, subject: str = "", version: int = 0) -> Con
     fields = []
     for field in record.get("fields", []):
         name = field["name"]
-        fields.append(
-            ContractField(name, _field_type(name, field.get("type")), "default" in field, field.get("default"))
-        )
+        declared = field.get("type")
+        nullable = isinstance(declared, list) and "null" in declared
+        fields.append(ContractField(name, _field_type(name, declared), "default" in field, field.get("default"), nullable))
     return Contract(subject, int(version), tuple(fields))
 
 

@@ -61,7 +61,8 @@ def validate_records(
 
     reason is ``empty`` for a null or zero-length payload, ``corrupt`` when it
     is not one JSON object or a value does not fit its type, ``missing`` when
-    a required field is absent or null, else null. Rejected rows keep their
+    a required field (by default, one the contract declares without a null
+    branch) is absent or null, else null. Rejected rows keep their
     payload; their decoded columns are null unless ``keep_rejected_values``
     (then they are the values decoding gives, as in ``decode_transactions``).
     """
@@ -71,7 +72,7 @@ def validate_records(
     staged = messages.select(*keep, "value", _text().alias("payload"))
     parsed = _parsed_once(staged, record, with_corrupt, (*keep, "payload"))
     missing = F.lit(False)
-    for name in required or []:
+    for name in contract.required() if required is None else required:
         missing = missing | F.col(name).isNull()
     reason = (
         F.when(F.col("payload").isNull() | (F.length("payload") == 0), F.lit("empty"))

@@ -73,3 +73,14 @@ def test_decode_field_pruning_keeps_values(spark, contract):
     pruned = decode.decode_transactions(msgs, contract, fields=["merchantId", "amount"]).collect()
     full = decode.decode_transactions(msgs, contract).select("merchantId", "amount").collect()
     assert pruned == full
+
+
+def test_validate_uses_declared_non_nullable_fields(spark):
+    from paystream.functions.contract import parse_contract
+
+    c = parse_contract('{"type":"record","fields":[{"name":"transactionId","type":"string"},'
+                       '{"name":"amount","type":["null","double"]}]}')
+    assert c.required() == ["transactionId"] and all(f.nullable for f in c.schema().fields)
+    msgs = envelopes(spark, [txn(transactionId="a"), txn(amount=1.0), txn(transactionId=None, amount=2.0)])
+    assert [r.reason for r in decode.validate_records(msgs, c).collect()] == [None, "missing", "missing"]
+    assert decode.decode_transactions(msgs, c).filter("transactionId IS NULL").count() == 2
