@@ -1,4 +1,4 @@
-"""Joins with reference data.
+"""Joins with merchant, account and customer dimension tables.
 
 Dimensions are broadcast only after their row count is checked against a
 bound; larger ones go through Spark's shuffle joins (AQE splits skewed keys).

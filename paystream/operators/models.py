@@ -37,7 +37,7 @@ def user_amount_history(ledger: DataFrame) -> DataFrame:
 
 def fraud_features(rows: DataFrame, ledger: DataFrame, merchants: DataFrame, accounts: DataFrame) -> DataFrame:
     """One feature row per transaction, from the transaction, the user's stored
-    history, the user's recent activity and the reference tables."""
+    history, the user's recent activity and the merchant and account tables."""
     activity = user_rolling_features(rows).select("transactionId", "count24h", "amount24h", "secondsSincePrevious")
     mer = sized_broadcast(merchants.select("merchantId", "risk_tier", "category", F.lit(1.0).alias("known_merchant")))
     acc = sized_broadcast(

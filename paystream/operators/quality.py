@@ -162,7 +162,7 @@ def totals_overcount(decoded: DataFrame) -> DataFrame:
 
 
 def unknown_references(decoded: DataFrame, merchants: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Merchant and user ids in messages that the reference tables do not hold.
+    """Merchant and user ids in messages that the merchant and account tables do not hold.
 
     Values are counted first, so the anti-joins see one row per distinct id.
     """

@@ -227,7 +227,7 @@ def start_dedupe(
 
 def start_enrichment(rows: DataFrame, merchants: DataFrame, accounts: DataFrame, out_dir: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Stream-static joins with the reference tables."""
+    """Stream-static joins with the merchant and account tables."""
     out = enrich.enrich_transactions(rows, merchants, accounts)
     return start(out.writeStream.format("parquet").option("path", out_dir), checkpoint, trigger)
 

@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 
 from paystream.operators import decode
-from tests import reference
+from tests import plain
 from tests.conftest import envelopes, txn
 
 
@@ -27,7 +27,7 @@ def test_payload_edge_cases(spark, contract):
     assert len(got) == len(cases)
     for row, (_, merchant, amount, _) in zip(got, cases):
         assert row.merchantId == merchant
-        assert reference.same(row.amount, amount) or (row.amount is None and amount is None)
+        assert plain.same(row.amount, amount) or (row.amount is None and amount is None)
     validated = decode.validate_records(msgs, contract).collect()
     assert [r.reason for r in validated] == [c[3] for c in cases]
     assert all(r.valid == (r.reason is None) for r in validated)
@@ -51,16 +51,16 @@ def test_decode_versions_defaults(spark, contract):
     ]
 
 
-def test_decode_matches_reference_on_odd_table(spark, contract, data_root):
+def test_decode_matches_plain_python_on_odd_table(spark, contract, data_root):
     path = f"{data_root}/odd/txn_messages.parquet"
     values = pq.read_table(path, columns=["value"]).column("value").to_pylist()
     msgs = spark.read.parquet(path)
     got = decode.decode_transactions(msgs, contract).collect()
     assert len(got) == len(values)
     for row, value in zip(got, values):
-        expected = reference.decode(value)
-        for f in reference.FIELDS:
-            assert reference.same(row[f], expected[f]) or (row[f] is None and expected[f] is None), (f, value)
+        expected = plain.decode(value)
+        for f in plain.FIELDS:
+            assert plain.same(row[f], expected[f]) or (row[f] is None and expected[f] is None), (f, value)
 
 
 def test_payload_text_keeps_every_row(spark):

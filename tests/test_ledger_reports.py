@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from paystream.operators import enrich, metrics
-from tests import reference
+from tests import plain
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,7 @@ def _close(a, b):
 def _net(rows):
     total = 0
     for r in rows:
-        c = reference.cents(r["amount"])
+        c = plain.cents(r["amount"])
         if c is None:
             continue
         if r["transactionType"] == "purchase":
@@ -54,11 +54,11 @@ def test_business_kpis(odd):
         g = got[k]
         p = [r for r in rs if r["transactionType"] == "purchase"]
         f = [r for r in rs if r["transactionType"] == "refund"]
-        usable = [reference.cents(r["amount"]) for r in rs if reference.cents(r["amount"]) is not None]
+        usable = [plain.cents(r["amount"]) for r in rs if plain.cents(r["amount"]) is not None]
         intl = [r for r in rs if r["isInternational"] is not None]
         assert (g.transactionCount, g.purchases, g.refunds) == (len(rs), len(p), len(f))
-        assert _close(g.purchaseAmount, reference.money_sum([r["amount"] for r in p]) or 0.0)
-        assert _close(g.refundAmount, reference.money_sum([r["amount"] for r in f]) or 0.0)
+        assert _close(g.purchaseAmount, plain.money_sum([r["amount"] for r in p]) or 0.0)
+        assert _close(g.refundAmount, plain.money_sum([r["amount"] for r in f]) or 0.0)
         assert _close(g.netAmount, _net(rs))
         assert _close(g.meanAmount, float(sum(usable) / len(usable)) if usable else None)
         assert _close(g.refundRate, len(f) / (len(p) + len(f)) if p or f else None)
@@ -79,7 +79,7 @@ def test_category_segment_and_flows(odd):
     assert got.keys() == want.keys()
     for k, rs in want.items():
         assert got[k].transactionCount == len(rs)
-        assert _close(got[k].totalAmount, reference.money_sum([r["amount"] for r in rs]))
+        assert _close(got[k].totalAmount, plain.money_sum([r["amount"] for r in rs]))
         assert _close(got[k].netAmount, _net(rs))
         assert got[k].distinctMerchants == len({r["merchantId"] for r in rs if r["merchantId"] is not None})
 
@@ -107,7 +107,7 @@ def test_category_segment_and_flows(odd):
     assert got.keys() == want.keys()
     for (ac, mc), rs in want.items():
         g = got[(ac, mc)]
-        assert g.transactionCount == len(rs) and _close(g.totalAmount, reference.money_sum([r["amount"] for r in rs]))
+        assert g.transactionCount == len(rs) and _close(g.totalAmount, plain.money_sum([r["amount"] for r in rs]))
         assert g.crossBorder == (None if ac is None or mc is None else ac != mc)
 
 
@@ -122,7 +122,7 @@ def test_spend_profile_and_daily(odd):
         g = got[u]
         times = [r["transactionTime"] for r in rs if r["transactionTime"] is not None]
         assert g.transactionCount == len(rs)
-        assert _close(g.purchaseAmount, reference.money_sum([r["amount"] for r in rs if r["transactionType"] == "purchase"]) or 0.0)
+        assert _close(g.purchaseAmount, plain.money_sum([r["amount"] for r in rs if r["transactionType"] == "purchase"]) or 0.0)
         assert g.distinctMerchants == len({r["merchantId"] for r in rs if r["merchantId"] is not None})
         assert (g.firstSeen is None) == (not times)
         if times:
@@ -138,7 +138,7 @@ def test_spend_profile_and_daily(odd):
         running, prev = None, "none"
         for d in sorted(days):
             rs = days[d]
-            total = reference.money_sum([r["amount"] for r in rs])
+            total = plain.money_sum([r["amount"] for r in rs])
             running = total if running is None else (running if total is None else running + total)
             change = None if prev == "none" or prev is None or total is None else total - prev
             g = got[(m, d)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from paystream.operators import enrich, metrics
 from paystream.plans import reports
 from paystream.plans.inputs import Inputs
-from tests import reference
+from tests import plain
 
 # Merchant totals of the transactions derived from the events table.
 EVENTS_TOTALS = {
@@ -35,7 +35,7 @@ def test_merchant_totals_brute_force(spark, data_root):
     assert got.keys() == expected.keys()
     for k, amounts in expected.items():
         assert got[k].transactionCount == len(amounts)
-        want = reference.money_sum(amounts)
+        want = plain.money_sum(amounts)
         assert (got[k].totalAmount is None and want is None) or got[k].totalAmount == pytest.approx(want, abs=1e-6)
     assert sum(r.transactionCount for r in got.values()) == len(rows)
 
@@ -92,7 +92,7 @@ def test_user_sessions_brute_force(spark, data_root):
             g = match[0]
             assert g.transactionCount == len(s)
             assert g.session_end - g.session_start == timedelta(milliseconds=s[-1].transactionTime - start_ms + 30 * 60 * 1000)
-            want = reference.money_sum([r.amount for r in s])
+            want = plain.money_sum([r.amount for r in s])
             assert (g.totalAmount is None and want is None) or g.totalAmount == pytest.approx(want, abs=1e-6)
     assert count == len(got)
 

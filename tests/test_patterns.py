@@ -5,7 +5,7 @@ import pytest
 
 from paystream.operators import patterns
 from paystream.plans.inputs import Inputs
-from tests import reference
+from tests import plain
 
 HOUR = timedelta(hours=1)
 T0 = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -117,7 +117,7 @@ def test_rolling_features(spark, odd_rows):
             for r in rs:
                 t = r.transactionTimestamp
                 window = [o for o in rs if t - timedelta(days=1) <= o.transactionTimestamp <= t]
-                amount = reference.money_sum([o.amount for o in window]) or 0.0
+                amount = plain.money_sum([o.amount for o in window]) or 0.0
                 earlier = [o.transactionTimestamp for o in rs if o is not r and o.transactionTimestamp <= t]
                 since = (t - max(earlier)).total_seconds() if earlier else None
                 out[r.transactionId] = (len(window), amount, since)
