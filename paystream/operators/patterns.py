@@ -282,3 +282,38 @@ def merchant_hourly_spikes(rows: DataFrame, z: float = 3.0, min_hours: int = 3)
     return joined.filter(F.col("zScore") > z).select(
         "merchantId", "hour", "transactions", "distinctUsers", "totalAmount", "meanHourly", "stddevHourly", "zScore"
     )
+
+
+def refund_ratio_alerts(rows: DataFrame, share: float = 0.5, min_refunds: int = 2, span_seconds: int = 7 * 86400) -> DataFrame:
+    """Refunds after which the user's refunds in the trailing span exceed ``share``
+    of their purchases in it.
+
+    For each refund at time t, usable amounts (whole cents) of the same user's
+    refunds and purchases with time in [t - span, t] are summed; the refund is
+    flagged when there are at least ``min_refunds`` refunds in the span and the
+    refunded amount exceeds ``share`` times the purchased amount (any refunded
+    amount counts when nothing was purchased). Runs in (user, span bucket)
+    partitions, like the other trailing rules.
+    """
+    usable = rows.filter(
+        F.col("userId").isNotNull() & F.col("transactionTimestamp").isNotNull()
+        & F.col("transactionType").isin("purchase", "refund")
+    ).select(
+        "transactionId", "userId", "transactionType", "transactionTimestamp",
+        F.coalesce(cents("amount"), F.lit(0).cast("decimal(18,2)")).alias("_cents"),
+    )
+    spread = with_spill_buckets(usable, "transactionTimestamp", span_seconds)
+    w = Window.partitionBy("userId", BUCKET).orderBy(MICROS).rangeBetween(-span_seconds * MICROS_PER_SECOND, 0)
+    is_refund = F.col("transactionType") == "refund"
+    summed = (
+        spread.withColumn("refunds7d", F.count(F.when(is_refund, 1)).over(w))
+        .withColumn("refundAmount7d", F.sum(F.when(is_refund, F.col("_cents")).otherwise(0)).over(w).cast("double"))
+        .withColumn("purchaseAmount7d", F.sum(F.when(~is_refund, F.col("_cents")).otherwise(0)).over(w).cast("double"))
+        .filter(F.col(HOME) & is_refund)
+    )
+    flagged = summed.filter(
+        (F.col("refunds7d") >= min_refunds) & (F.col("refundAmount7d") > F.lit(share) * F.col("purchaseAmount7d"))
+    )
+    return flagged.select(
+        "transactionId", "userId", "transactionTimestamp", "refunds7d", "refundAmount7d", "purchaseAmount7d"
+    )

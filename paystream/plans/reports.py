@@ -407,3 +407,8 @@ def daily_kpis_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_hourly_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant hours with unusually many transactions, over deduplicated messages."""
     return patterns.merchant_hourly_spikes(Inputs(spark, data_dir).deduped())
+
+
+def refund_ratio_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds after which a user's refunds over the past week exceed half of their purchases."""
+    return patterns.refund_ratio_alerts(Inputs(spark, data_dir).deduped())

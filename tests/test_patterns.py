@@ -190,3 +190,36 @@ def test_merchant_hourly_spikes(spark, odd_rows):
 
     odd = {(r.merchantId, r.transactions) for r in patterns.merchant_hourly_spikes(odd_rows).collect()}
     assert odd == brute(odd_rows.collect())
+
+
+def test_refund_ratio_alerts(spark, odd_rows):
+    week = 7 * 86400
+    # Made-up history: a refund-heavy week, then a refund exactly one week after a purchase.
+    items = [("p1", "u", "m", "purchase", 100.0, 0, None), ("r1", "u", "m", "refund", 30.0, 10, None),
+             ("r2", "u", "m", "refund", 30.0, 20, None), ("r3", "u", "m", "refund", 1.0, week, None),
+             ("r4", "u", "m", "refund", 1.0, week + 5, None), ("x", "u", "m", "transfer", 999.0, 15, None)]
+    got = {r.transactionId: (r.refunds7d, r.refundAmount7d, r.purchaseAmount7d)
+           for r in patterns.refund_ratio_alerts(_rows(spark, items)).collect()}
+    assert got == {"r2": (2, 60.0, 100.0), "r3": (3, 61.0, 100.0), "r4": (4, 62.0, 0.0)}
+
+    def brute(rows):
+        by_user = defaultdict(list)
+        for r in rows:
+            if r.userId is not None and r.transactionTimestamp is not None and r.transactionType in ("purchase", "refund"):
+                by_user[r.userId].append(r)
+        out = set()
+        for rs in by_user.values():
+            for r in rs:
+                if r.transactionType != "refund":
+                    continue
+                t = r.transactionTimestamp
+                win = [o for o in rs if t - timedelta(seconds=week) <= o.transactionTimestamp <= t]
+                refunds = [o for o in win if o.transactionType == "refund"]
+                ref = sum(float(plain.cents(o.amount) or 0) for o in refunds)
+                pur = sum(float(plain.cents(o.amount) or 0) for o in win if o.transactionType == "purchase")
+                if len(refunds) >= 2 and ref > 0.5 * pur:
+                    out.add(r.transactionId)
+        return out
+
+    odd = {r.transactionId for r in patterns.refund_ratio_alerts(odd_rows).collect()}
+    assert odd == brute(odd_rows.collect())
