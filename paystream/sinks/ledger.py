@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +18,20 @@ def load_batch(
 ) -> DataFrame:
     """Load a dump of messages into the ledger in one batch; return the ledger.
 
-    Refused rows are written to ``quarantine_dir`` with their reasons. The new
-    rows (accepted, one per id, id not yet stored) are materialised in
-    ``staging_dir`` before being appended, so the append does not read the
-    table it writes; a second load of the same dump appends nothing.
+    Refused rows are written with their reasons to a new ``load=<id>``
+    folder under ``quarantine_dir``. The new rows (accepted, one per id, id not
+    yet stored) are materialised in a new folder under ``staging_dir`` before
+    being appended, so the append does not read the table it writes; a second
+    load of the same dump appends nothing.
     """
     spark = messages.sparkSession
+    load = f"load={uuid.uuid4().hex}"
     rows = decode.with_event_time(decode.decode_transactions(messages, contract, keep=("partition", "offset", "timestamp")))
     checked = quality.with_constraint_reasons(rows)
-    checked.filter(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(quarantine_dir)
+    checked.filter(~F.col("accepted")).drop("accepted").write.mode("errorifexists").parquet(f"{quarantine_dir}/{load}")
     fresh = quality.ledger_new_rows(rows.drop("partition", "offset", "timestamp"), ledger.ids(spark))
-    fresh.write.mode("overwrite").parquet(staging_dir)
-    ledger.append(spark.read.parquet(staging_dir))
+    fresh.write.mode("errorifexists").parquet(f"{staging_dir}/{load}")
+    ledger.append(spark.read.parquet(f"{staging_dir}/{load}"))
     return ledger.read(spark)
 
 
