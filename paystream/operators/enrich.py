@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension, in rows, that is broadcast to every task. Dimensions are
+# projected to a few short columns first, so this is on the order of 100 MB.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
