@@ -30,6 +30,18 @@ def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.payload_text(Inputs(spark, data_dir).messages(spread=False))
 
 
+def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payload parsed by the contract into one struct column, before flattening."""
+    src = Inputs(spark, data_dir)
+    text = F.col("value").cast("string")
+    return src.messages().select(F.from_json(text, src.contract.schema(), {"mode": "PERMISSIVE"}).alias("record"))
+
+
+def encode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored transactions as keyed envelopes (user key, JSON value, topic partition), not written."""
+    return encode.encode_transactions(Inputs(spark, data_dir).ledger())
+
+
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).decoded()
 

@@ -15,7 +15,7 @@ from paystream.plans.inputs import Inputs
 from paystream.sources import topic
 from paystream.sources.ledger import LEDGER_COLUMNS, LedgerStore
 from paystream.streaming import jobs, state
-from paystream.streaming.runner import await_all, drain, new_run_dir, parallelism
+from paystream.streaming.runner import await_all, drain, new_run_dir, parallelism, start
 
 
 def _stream(src: Inputs, max_files: int | None = None) -> DataFrame:
@@ -178,3 +178,22 @@ def streaming_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _deduped_stream(src, _deduped_table(src, run))
     drain(jobs.start_session_windows(rows, f"{run}/sessions", f"{run}/_chk"))
     return spark.read.parquet(f"{run}/sessions")
+
+
+def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic read as a stream from its earliest message, landed unchanged in a
+    folder and read back: one row per message, envelope columns included."""
+    src = Inputs(spark, data_dir)
+    run = new_run_dir(spark, "topic_scan")
+    writer = _stream(src).writeStream.format("parquet").option("path", f"{run}/messages")
+    drain(start(writer, f"{run}/_chk"))
+    return spark.read.schema(topic.ENVELOPE_SCHEMA).parquet(f"{run}/messages")
+
+
+def totals_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole running-totals changelog: every keyed message each micro-batch
+    published, with its batch id."""
+    src = Inputs(spark, data_dir)
+    run = new_run_dir(spark, "totals_publish")
+    drain(jobs.start_totals_publish(_decoded(src), f"{run}/totals", f"{run}/_chk"))
+    return spark.read.parquet(f"{run}/totals").select("batch_id", "key", "value")

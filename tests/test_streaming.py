@@ -140,3 +140,18 @@ def test_stream_dedupe_keeps_first_arrival(spark, contract, tmp_path):
     drain(jobs.start_dedupe(stream, str(tmp_path / "out"), str(tmp_path / "stage"), str(tmp_path / "chk")))
     got = {r.transactionId: r.amount for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert got == {"a": 1.0, "b": 4.0}
+
+
+def test_topic_scan_and_changelog_over_odd_table(spark, data_root):
+    from paystream.plans import reports, streams
+
+    d = f"{data_root}/odd"
+    scanned = streams.topic_scan(spark, d)
+    table = topic.read_dump(spark, f"{d}/txn_messages.parquet")
+    assert scanned.count() == table.count()
+    assert scanned.exceptAll(table).count() == 0
+    changelog = streams.totals_publish(spark, d)
+    latest = {r.merchantId: (r.totalAmount, r.transactionCount) for r in jobs.latest_totals(changelog).collect()}
+    batch = {r.merchantId: (r.totalAmount, r.transactionCount) for r in reports.merchant_totals(spark, d).collect()}
+    assert latest.keys() == batch.keys()
+    assert all(latest[k][1] == batch[k][1] and latest[k][0] == pytest.approx(batch[k][0]) for k in batch if batch[k][0] is not None)
