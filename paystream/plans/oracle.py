@@ -335,7 +335,73 @@ USER_SESSIONS = (
     f"CAST(sum({CENTS}) AS DOUBLE) AS totalAmount FROM n GROUP BY userId, s"
 )
 
+TOTALS_AS_OF = (
+    f"WITH {DECODED_CTE} SELECT merchantId, CAST(sum({CENTS}) AS DOUBLE) AS totalAmount, "
+    "CAST(count(*) AS BIGINT) AS transactionCount FROM decoded "
+    "WHERE epoch_us(\"timestamp\") < epoch_us(TIMESTAMP '2026-03-16 00:00:00') GROUP BY merchantId"
+)
+
+SLIDING_TOTALS = (
+    f"WITH {DECODED_CTE}, timed AS (SELECT *, {EVENT_TS} AS ts FROM decoded), "
+    "w AS (SELECT *, time_bucket(INTERVAL 15 MINUTE, ts) - k * INTERVAL 15 MINUTE AS window_start "
+    "FROM timed, range(4) AS r(k) WHERE ts IS NOT NULL) "
+    "SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, merchantId, "
+    f"CAST(sum({CENTS}) AS DOUBLE) AS totalAmount, CAST(count(*) AS BIGINT) AS transactionCount FROM w GROUP BY ALL"
+)
+
+LOCATION_HOPS = (
+    f"WITH {DEDUPED_CTE}, o AS (SELECT transactionId, userId, location, transactionTimestamp AS ts, "
+    "lag(transactionId) OVER w AS previousId, lag(location) OVER w AS previousLocation, lag(transactionTimestamp) OVER w AS prev_ts "
+    "FROM deduped WHERE userId IS NOT NULL AND transactionTimestamp IS NOT NULL "
+    "WINDOW w AS (PARTITION BY userId ORDER BY transactionTimestamp, transactionId)) "
+    "SELECT transactionId, previousId, userId, location, previousLocation, (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 AS gapSeconds "
+    "FROM o WHERE previousId IS NOT NULL AND location IS NOT NULL AND previousLocation IS NOT NULL "
+    "AND location <> previousLocation AND (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 <= 600"
+)
+
+ORPHAN_REFUNDS = (
+    f"WITH {DEDUPED_CTE}, purchases AS (SELECT userId, merchantId, transactionTimestamp AS t FROM deduped "
+    "WHERE transactionType = 'purchase' UNION ALL SELECT userId, merchantId, make_timestamp(transactionTime * 1000) "
+    "FROM txn_ledger WHERE transactionType = 'purchase') "
+    "SELECT r.transactionId, r.userId, r.merchantId, r.amount, r.transactionTimestamp FROM deduped r "
+    "WHERE r.transactionType = 'refund' AND r.userId IS NOT NULL AND r.merchantId IS NOT NULL AND r.transactionTimestamp IS NOT NULL "
+    "AND NOT EXISTS (SELECT 1 FROM purchases p WHERE p.userId = r.userId AND p.merchantId = r.merchantId "
+    "AND p.t IS NOT NULL AND p.t <= r.transactionTimestamp)"
+)
+
+INACTIVE_ACCOUNT_USE = (
+    f"WITH {DEDUPED_CTE} SELECT d.transactionId, d.userId, d.transactionTimestamp, a.status, a.closed_at "
+    "FROM deduped d JOIN accounts a ON a.userId = d.userId WHERE d.transactionTimestamp IS NOT NULL "
+    "AND (a.status = 'suspended' OR (a.status = 'closed' AND epoch_us(a.closed_at) <= epoch_us(d.transactionTimestamp)))"
+)
+
+ENRICH_TRANSACTIONS = (
+    f"WITH {DECODED_CTE}, timed AS (SELECT *, {EVENT_TS} AS transactionTimestamp FROM decoded) "
+    f"SELECT t.transactionId, t.userId, t.merchantId, t.amount, t.transactionTime, t.transactionType, t.location, "
+    "t.paymentMethod, t.isInternational, t.currency, t.channel, t.transactionTimestamp, m.merchant_name, m.category, "
+    "m.risk_tier, a.home_location, a.country AS account_country, a.segment, a.status FROM timed t "
+    "LEFT JOIN merchants m ON m.merchantId = t.merchantId LEFT JOIN accounts a ON a.userId = t.userId"
+)
+
+USER_ROLLING_FEATURES = (
+    f"WITH {DEDUPED_CTE}, u AS (SELECT * FROM deduped WHERE userId IS NOT NULL AND transactionTimestamp IS NOT NULL) "
+    "SELECT transactionId, userId, transactionTimestamp, "
+    "CAST(count(*) OVER (PARTITION BY userId ORDER BY transactionTimestamp RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW) AS BIGINT) AS count24h, "
+    f"CAST(coalesce(sum({CENTS}) OVER (PARTITION BY userId ORDER BY transactionTimestamp "
+    "RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW), 0) AS DOUBLE) AS amount24h, "
+    "CASE WHEN count(*) OVER (PARTITION BY userId ORDER BY transactionTimestamp RANGE BETWEEN CURRENT ROW AND CURRENT ROW) > 1 THEN 0.0 "
+    "ELSE (epoch_us(transactionTimestamp) - epoch_us(max(transactionTimestamp) OVER (PARTITION BY userId ORDER BY transactionTimestamp "
+    "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING))) / 1e6 END AS secondsSincePrevious FROM u"
+)
+
 ORACLES = {
+    "totals_as_of": TOTALS_AS_OF,
+    "sliding_totals": SLIDING_TOTALS,
+    "location_hops": LOCATION_HOPS,
+    "orphan_refunds": ORPHAN_REFUNDS,
+    "inactive_account_use": INACTIVE_ACCOUNT_USE,
+    "enrich_transactions": ENRICH_TRANSACTIONS,
+    "user_rolling_features": USER_ROLLING_FEATURES,
     "business_kpis": BUSINESS_KPIS,
     "timeseries_metrics": TIMESERIES_METRICS,
     "top_merchants_daily": TOP_MERCHANTS_DAILY,
