@@ -394,7 +394,69 @@ USER_ROLLING_FEATURES = (
     "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING))) / 1e6 END AS secondsSincePrevious FROM u"
 )
 
+# One row per id: the first message by (timestamp, partition, offset).
+FIRST_ARRIVAL_CTE = (
+    f"{DECODED_CTE}, timed AS (SELECT *, {EVENT_TS} AS transactionTimestamp FROM decoded), "
+    "firsts AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY transactionId "
+    "ORDER BY \"timestamp\", \"partition\", \"offset\") AS rn FROM timed WHERE transactionId IS NOT NULL) WHERE rn = 1)"
+)
+
+LOADED_LEDGER = f"WITH {LOADED_CTE} SELECT {_LEDGER_TEXT} FROM loaded"
+
+LEDGER_INGEST_STREAM = (
+    f"WITH {DECODED_CTE}, timed AS (SELECT *, {EVENT_TS} AS transactionTimestamp FROM decoded), "
+    "accepted AS (SELECT * FROM timed WHERE transactionId IS NOT NULL "
+    + "".join(f"AND coalesce(length({c}), 0) <= {w} " for c, w in _WIDTHS)
+    + "AND NOT (transactionTime IS NOT NULL AND transactionTimestamp IS NULL)), "
+    "firsts AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY transactionId "
+    "ORDER BY \"timestamp\", \"partition\", \"offset\") AS rn FROM accepted) WHERE rn = 1) "
+    f"SELECT {_LEDGER_TEXT} FROM txn_ledger UNION ALL "
+    "SELECT transactionId, userId, merchantId, amount, epoch_ms(transactionTimestamp), transactionType, location, "
+    "paymentMethod, isInternational, currency FROM firsts WHERE transactionId NOT IN (SELECT transactionId FROM txn_ledger)"
+)
+
+LEDGER_REBUILD = (
+    f"WITH {DECODED_CTE}, timed AS (SELECT *, {EVENT_TS} AS transactionTimestamp FROM decoded), "
+    "accepted AS (SELECT * FROM timed WHERE transactionId IS NOT NULL "
+    + "".join(f"AND coalesce(length({c}), 0) <= {w} " for c, w in _WIDTHS)
+    + "AND NOT (transactionTime IS NOT NULL AND transactionTimestamp IS NULL)), "
+    "best AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY transactionId "
+    f"ORDER BY transactionTimestamp IS NULL, transactionTimestamp, {_ORDER_REST}) AS rn FROM accepted) WHERE rn = 1) "
+    "SELECT transactionId, userId, merchantId, amount, epoch_ms(transactionTimestamp) AS transactionTime, transactionType, "
+    "location, paymentMethod, isInternational, currency FROM best"
+)
+
+DAILY_KPIS_STORE = (
+    f"WITH {LOADED_CTE}, d AS (SELECT merchantId, CAST(ts AS DATE) AS day, CAST(sum({CENTS}) AS DOUBLE) AS totalAmount, "
+    "CAST(count(*) AS BIGINT) AS transactionCount, CAST(count(*) FILTER (WHERE transactionType = 'refund') AS BIGINT) AS refunds, "
+    "CAST(count(DISTINCT userId) AS BIGINT) AS distinctUsers FROM lt WHERE ts IS NOT NULL GROUP BY ALL) "
+    "SELECT merchantId, day, totalAmount, transactionCount, "
+    "sum(totalAmount) OVER (PARTITION BY merchantId ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS runningTotal, "
+    "totalAmount - lag(totalAmount) OVER (PARTITION BY merchantId ORDER BY day) AS changeFromPrevious, refunds, distinctUsers FROM d"
+)
+
+STREAMING_DEDUPE = f"WITH {FIRST_ARRIVAL_CTE} SELECT {_LEDGER_TEXT}, channel, transactionTimestamp FROM firsts"
+
+STREAMING_VELOCITY_BURSTS = VELOCITY_BURSTS.replace(f"WITH {DEDUPED_CTE}", f"WITH {FIRST_ARRIVAL_CTE}").replace(
+    "FROM deduped", "FROM firsts")
+STREAMING_QUICK_REFUNDS = QUICK_REFUNDS.replace(f"WITH {DEDUPED_CTE}", f"WITH {FIRST_ARRIVAL_CTE}").replace(
+    "FROM deduped", "FROM firsts").replace("JOIN deduped", "JOIN firsts")
+STREAMING_AMOUNT_ANOMALIES = AMOUNT_ANOMALIES.replace(f"WITH {DEDUPED_CTE}", f"WITH {FIRST_ARRIVAL_CTE}").replace(
+    "FROM deduped", "FROM firsts")
+
 ORACLES = {
+    "ledger_batch_load": LOADED_LEDGER,
+    "ledger_ingest_stream": LEDGER_INGEST_STREAM,
+    "ledger_rebuild": LEDGER_REBUILD,
+    "daily_kpis_store": DAILY_KPIS_STORE,
+    "streaming_dedupe": STREAMING_DEDUPE,
+    "streaming_velocity_bursts": STREAMING_VELOCITY_BURSTS,
+    "streaming_quick_refunds": STREAMING_QUICK_REFUNDS,
+    "streaming_amount_anomalies": STREAMING_AMOUNT_ANOMALIES,
+    "merchant_totals_stream": MERCHANT_TOTALS,
+    "stream_fan_out": MERCHANT_TOTALS,
+    "totals_store": MERCHANT_TOTALS,
+    "streaming_enrichment": ENRICH_TRANSACTIONS,
     "totals_as_of": TOTALS_AS_OF,
     "sliding_totals": SLIDING_TOTALS,
     "location_hops": LOCATION_HOPS,

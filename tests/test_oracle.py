@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from paystream.plans import oracle, reports
+from paystream.plans import oracle, reports, streams
 
 TABLES = ["txn_messages", "txn_ledger", "merchants", "accounts", "events", "customer", "nation", "region", "send_log"]
 
@@ -45,5 +45,6 @@ def test_query_matches_oracle(spark, data_root, folder, name):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
     expected = con.execute(oracle.ORACLES[name]).fetchall()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    got = [tuple(r) for r in getattr(reports, name)(spark, d).collect()]
+    job = getattr(reports, name, None) or getattr(streams, name)
+    got = [tuple(r) for r in job(spark, d).collect()]
     assert _rows(got) == _rows(expected)
