@@ -444,7 +444,15 @@ STREAMING_QUICK_REFUNDS = QUICK_REFUNDS.replace(f"WITH {DEDUPED_CTE}", f"WITH {F
 STREAMING_AMOUNT_ANOMALIES = AMOUNT_ANOMALIES.replace(f"WITH {DEDUPED_CTE}", f"WITH {FIRST_ARRIVAL_CTE}").replace(
     "FROM deduped", "FROM firsts")
 
+DECODE_VERSIONS = (
+    "WITH " + DECODED_CTE[: -len(" FROM obj)")] + ", j AS _j FROM obj) "
+    f"SELECT {_LEDGER_TEXT}, CASE WHEN _j IS NOT NULL AND NOT list_contains(json_keys(_j), 'channel') THEN 'unknown' "
+    "ELSE channel END AS channel, CAST(CASE WHEN _j IS NULL THEN NULL WHEN list_contains(json_keys(_j), 'channel') THEN 2 "
+    "ELSE 1 END AS INT) AS version FROM decoded"
+)
+
 ORACLES = {
+    "decode_versions": DECODE_VERSIONS,
     "ledger_batch_load": LOADED_LEDGER,
     "ledger_ingest_stream": LEDGER_INGEST_STREAM,
     "ledger_rebuild": LEDGER_REBUILD,
