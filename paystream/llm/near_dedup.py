@@ -8,11 +8,13 @@ that share a signature are candidates, and comparing their sets decides.
 Passages that very many documents share would make candidates of documents that have nothing
 else in common. So the parts leave out frequent shingles: a limit on all differences is also
 one on those among the rest. Documents that have too little besides frequent shingles get
-signatures over the whole domain too, and meet there. No similar pair is lost either way.
+signatures over the whole domain too, and meet there. Parts that are empty in both sets agree
+without telling anything, so there are spare parts, and sets with more empty ones than that
+are cut anew by another hash. No similar pair is lost either way.
 
 In each signature the smallest document is compared with the others first: it settles most
-groups of copies. Pairs that share a signature and are still in different components follow,
-until none is left.
+groups of copies. Documents that share a signature and are still in different components
+follow, until none is left.
 """
 
 from __future__ import annotations
@@ -32,9 +34,14 @@ from paystream.llm.components import connected_components
 from paystream.llm.shingles import mixed, shingle_sets, text_slices
 
 # A shingle is frequent if more than one in so many documents of some batch hold it.
-FREQUENT_ONE_IN = 300
+FREQUENT_ONE_IN = 1500
+# Times that the whole domain is cut anew for sets that leave too many of its parts empty.
+CUTS = 4
 # Pairs left to compare that are compared at once, as a multiple of the rows they come from.
 PAIRS_AT_ONCE = 5
+# Rounds in which cells of about so many documents are compared with one of them.
+ROUNDS = 1
+CELL = 8
 
 
 @dataclass(frozen=True)
@@ -54,7 +61,7 @@ def band(number: int, percent: int) -> Band:
     largest = max(smallest, smallest * 100 // percent)
     # |A| + |B| - 2 |A and B| for the least overlap allowed, with both sets as large as the band has them.
     needed, spare = 2 * largest * (100 - percent) // (100 + percent) + 1, 0
-    # Parts in which both sets are empty agree without telling anything; spare parts make up for them.
+    # As many spare parts as the smallest sets are likely to leave empty.
     for _ in range(20 if needed > 1 else 0):
         empty = (needed + spare) * exp(-smallest * percent / 100 / (needed + spare))
         spare = ceil(empty + 2 * sqrt(empty))
@@ -94,6 +101,14 @@ def _part_signatures(text: np.ndarray, shingles: np.ndarray, bands: list[Band |
     return owner, mixed(np.add.reduceat(mixed(shingles), first) ^ salt), sparse
 
 
+def _cut_anew(text: np.ndarray, shingles: np.ndarray, bands: list[Band | None], kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of the texts that have a band, hashed again and sorted."""
+    used = np.array([b is not None for b in bands])[text]
+    text, shingles = text[used], mixed(shingles[used] + np.uint64(kind))
+    order = np.lexsort((shingles, text))
+    return text[order], shingles[order]
+
+
 def signatures(text: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, percent: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of the sets of several texts, and the texts they belong to, in order.
 
@@ -106,15 +121,18 @@ def signatures(text: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, percen
     owners, out = [], []
     for level in range(max(map(len, every), default=0)):
         bands = [b[level] if len(b) > level else None for b in every]
-        for kind, chosen in ((0, rare), (1, slice(None))):
-            owner, found, sparse = _part_signatures(text[chosen], shingles[chosen], bands, kind)
+        for kind in range(CUTS + 1):
+            chosen = (text[rare], shingles[rare]) if kind == 0 else _cut_anew(text, shingles, bands, kind)
+            owner, found, sparse = _part_signatures(*chosen, bands, kind)
             owners.append(owner)
             out.append(found)
+            if not len(sparse):
+                break
             left = set(sparse.tolist())
             bands = [b if k in left else None for k, b in enumerate(bands)]
-        # Sets with so few parts filled that even the whole domain may not tell meet under one signature of their band.
+        # The very few sets that no cut can tell meet under one signature of their band.
         owners.append(sparse)
-        out.append(mixed(np.array([bands[k].number + (2 << 60) for k in sparse], np.uint64)))
+        out.append(mixed(np.array([bands[k].number + (CUTS + 1 << 60) for k in sparse], np.uint64)))
     if not out:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     owner, found = np.concatenate(owners), np.concatenate(out)
@@ -177,32 +195,38 @@ def _compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
 
 def _remaining_links(buckets: DataFrame, links: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Adds the links between documents that share a signature and that ``links`` leaves in different components.
+    """Adds links until documents that share a signature are in one component, or compared.
 
-    ``buckets`` has the signatures' documents that are not yet compared with all others there. While
-    there are too many pairs, one document of each signature's smallest component is compared
-    with all of the other components and leaves; the rest is compared at once.
+    ``buckets`` has the signatures' documents. Large groups of copies that are just about similar
+    enough need more than one centre: each signature's documents are dealt at random into
+    small cells, and one of each cell is compared with the others. A document has many
+    signatures, and so meets many others in a round. What is still in different components
+    after ``ROUNDS`` rounds, or is little enough before, is compared pair by pair.
     """
-    while True:
+    for turn in range(ROUNDS + 1):
         groups = connected_components(links)
         placed = buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        held = placed.groupBy("signature", "component").agg(F.count("*").alias("n"), F.min("id").alias("centre"))
+        held = placed.groupBy("signature", "component").agg(F.count("*").alias("n"))
         unsettled = stored(
-            held.groupBy("signature").agg(F.sum("n").alias("rows"), F.sum(F.col("n") * F.col("n")).alias("inside"),
-                                          F.min(F.struct("n", "centre", "component")).alias("next"))
+            held.groupBy("signature").agg(F.sum("n").alias("rows"), F.sum(F.col("n") * F.col("n")).alias("inside"))
             .where(F.col("rows") * F.col("rows") > F.col("inside")), "near-unsettled")
         rows, pairs = unsettled.agg(F.sum("rows"), F.sum((F.col("rows") * F.col("rows") - F.col("inside")) / 2)).first()
         if not rows:
             return links
-        left = stored(placed.join(unsettled.select("signature", "next"), "signature"), "near-buckets")
+        buckets = stored(placed.join(unsettled.select("signature", "rows"), "signature"), "near-buckets")
+        cells = F.when(F.lit(pairs > PAIRS_AT_ONCE * rows and turn < ROUNDS), F.ceil(F.col("rows") / CELL)).otherwise(1)
+        left = buckets.withColumn("cell", F.pmod(F.xxhash64("id", "signature", F.lit(turn)), cells))
+        buckets = buckets.select("signature", "id")
+        if pairs <= PAIRS_AT_ONCE * rows or turn == ROUNDS:
+            others = left.select("signature", "cell", F.col("id").alias("a"), F.col("component").alias("of_a"))
+        else:
+            others = left.groupBy("signature", "cell").agg(F.min(F.struct("id", "component")).alias("m")).select(
+                "signature", "cell", F.col("m.id").alias("a"), F.col("m.component").alias("of_a"))
+        chosen = left.join(others, ["signature", "cell"]).where((F.col("a") < F.col("id")) & (F.col("of_a") != F.col("component")))
+        links = links.unionByName(_compare(chosen.select("a", F.col("id").alias("b")).distinct(), texts, width, percent))
         if pairs <= PAIRS_AT_ONCE * rows:
-            a, b = (left.select("signature", F.col("id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
-            last = a.join(b, "signature").where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b"))).select("a", "b").distinct()
-            return links.unionByName(_compare(last, texts, width, percent))
-        centre = F.col("next")["centre"]
-        chosen = left.where(F.col("component") != F.col("next")["component"]).select(centre.alias("a"), F.col("id").alias("b")).distinct()
-        links = links.unionByName(_compare(chosen, texts, width, percent))
-        buckets = left.where(F.col("id") != centre).select("signature", "id")
+            break
+    return links
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -222,13 +246,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         known.mapInArrow(_signed(width, percent, frequent), "id long, signatures array<long>")
         .select("id", F.explode("signatures").alias("signature"))
     )
-    shared = occurrences.groupBy("signature").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where(F.col("centre") < F.col("last"))
+    shared = occurrences.groupBy("signature").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where(F.col("n") > 1)
     buckets = stored(occurrences.join(shared.select("signature", "centre"), "signature"), "near-buckets")
     texts = stored(known.join(buckets.select("id").distinct(), "id", "left_semi").distinct(), "near-texts")
 
     others = buckets.where(F.col("id") != F.col("centre"))
     links = _compare(others.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), texts, width, percent)
-    links = _remaining_links(others.select("signature", "id").distinct(), links, texts, width, percent)
+    links = _remaining_links(buckets.select("signature", "id"), links, texts, width, percent)
     groups = connected_components(links)
     return _sized(rows, width).join(groups, "id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
