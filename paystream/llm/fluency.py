@@ -44,18 +44,15 @@ def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words by place, and candidates for frequent pairs."""
-    totals = np.zeros(2**WORD_BITS, np.int64)
+    """Counts of words by place, and candidates for frequent pairs, which are marked by a count of 0."""
     for batch in batches:
         for _, part in text_slices(batch.column("text").to_pylist(), 4_000_000):
-            _, place, text, key = _pairs(part)
-            totals += np.bincount(place.astype(np.int64), minlength=len(totals))
+            _, place, _, key = _pairs(part)
             values, n = np.unique(key, return_counts=True)
             often = values[n > max(3, len(part) / FREQUENT_ONE_IN)]
-            yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(np.zeros(len(often), np.int64))], names=["key", "n"])
-    used = np.flatnonzero(totals)
-    # Places of words are told from keys of pairs by their sizes: a count of 0 marks a pair.
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], names=["key", "n"])
+            places, times = np.unique(place, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([places, often]).view(np.int64)), pa.array(np.concatenate([times, 0 * often.view(np.int64)]))],
+                                             names=["key", "n"])
 
 
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
