@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from paystream.llm import ngrams
 
 # Labelled rows of each language that the classifiers are fitted on, at most.
-ROWS_PER_LANGUAGE = 1000
+ROWS_PER_LANGUAGE = 500
 # Up to this many languages, the code has every way to split them; beyond, random splits.
 EXHAUSTIVE = 5
 AMBIGUOUS_BELOW = 0.6
