@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly yyyy-MM-dd HH:mm:ss, year 0001 or later.
-FORMATTED_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DIGITS = r"^[0-9]+$"
+FORMATTED_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DIGITS = r"^[0-9]+\z"
 # 9999-12-31 23:59:59.999 UTC in epoch milliseconds.
 MAX_EPOCH_MILLIS = 253402300799999
 

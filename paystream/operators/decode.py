@@ -10,6 +10,8 @@ from paystream.functions.contract import Contract
 from paystream.functions.timecols import event_timestamp
 
 CORRUPT = "_corrupt_record"
+# JSON knows double quotes only.
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 RECORD = "_record"
 
 
@@ -22,6 +24,22 @@ def _text(messages_value: str = "value") -> Column:
     return F.col(messages_value).cast("string")
 
 
+def one_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object, with nothing but white space around it."""
+    inner = F.trim(F.regexp_replace(text, r"[\r\n\t]", " "))
+    return F.coalesce(
+        inner.startswith("{") & inner.endswith("}") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1), F.lit(False))
+
+
+def _infinite(value: Column) -> Column:
+    return F.coalesce(F.abs(value) == F.lit(float("inf")), F.lit(False))
+
+
+def _usable(field: T.StructField, value: Column) -> Column:
+    """The value, without infinite numbers, which no amount can be."""
+    return F.when(~_infinite(value), value) if isinstance(field.dataType, T.DoubleType) else value
+
+
 def decode_transactions(
     messages: DataFrame,
     contract: Contract,
@@ -34,7 +52,8 @@ def decode_transactions(
     parse to the fields a caller needs; ``keep`` carries envelope columns along.
     """
     schema = contract.schema(fields)
-    return _parsed_once(messages, F.from_json(_text(), schema, {"mode": "PERMISSIVE"}), schema, keep)
+    parsed = _parsed_once(messages, F.from_json(_text(), schema, PARSE_OPTIONS), schema, keep)
+    return parsed.select(*keep, *[_usable(f, F.col(f.name)).alias(f.name) for f in schema.fields])
 
 
 def _parsed_once(messages: DataFrame, record: Column, schema: T.StructType, keep) -> DataFrame:
@@ -68,15 +87,18 @@ def validate_records(
     """
     schema = contract.schema()
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    record = F.from_json(_text(), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    record = F.from_json(_text(), with_corrupt, PARSE_OPTIONS | {"columnNameOfCorruptRecord": CORRUPT})
     staged = messages.select(*keep, "value", _text().alias("payload"))
     parsed = _parsed_once(staged, record, with_corrupt, (*keep, "payload"))
-    missing = F.lit(False)
+    missing, infinite = F.lit(False), F.lit(False)
+    for field in schema.fields:
+        if isinstance(field.dataType, T.DoubleType):
+            infinite = infinite | _infinite(F.col(field.name))
     for name in contract.required() if required is None else required:
         missing = missing | F.col(name).isNull()
     reason = (
         F.when(F.col("payload").isNull() | (F.length("payload") == 0), F.lit("empty"))
-        .when(F.col(CORRUPT).isNotNull(), F.lit("corrupt"))
+        .when(F.col(CORRUPT).isNotNull() | ~one_object(F.col("payload")) | infinite, F.lit("corrupt"))
         .when(missing, F.lit("missing"))
     )
     staged = parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
@@ -85,14 +107,14 @@ def validate_records(
         "payload",
         "valid",
         "reason",
-        *[(F.col(f.name) if keep_rejected_values else F.when(F.col("valid"), F.col(f.name))).alias(f.name)
+        *[(_usable(f, F.col(f.name)) if keep_rejected_values else F.when(F.col("valid"), F.col(f.name))).alias(f.name)
           for f in schema.fields],
     )
 
 
 def payload_version(text: Column, marker_field: str = "channel") -> Column:
     """2 when the payload object has ``marker_field``, 1 for other objects, else null."""
-    keys = F.json_object_keys(text)
+    keys = F.when(one_object(text), F.json_object_keys(text))
     return F.when(keys.isNull(), F.lit(None).cast("int")).when(
         F.array_contains(keys, marker_field), F.lit(2)
     ).otherwise(F.lit(1))
@@ -113,12 +135,12 @@ def decode_versions(
     defaults = contract.defaults()
     staged = messages.select(
         *keep,
-        F.from_json(text, schema, {"mode": "PERMISSIVE"}).alias(RECORD),
-        F.json_object_keys(text).alias("_keys"),
+        F.from_json(text, schema, PARSE_OPTIONS).alias(RECORD),
+        F.when(one_object(text), F.json_object_keys(text)).alias("_keys"),
     )
     cols = []
     for f in schema.fields:
-        value = F.col(f"{RECORD}.{f.name}")
+        value = _usable(f, F.col(f"{RECORD}.{f.name}"))
         if f.name in defaults:
             absent = F.col("_keys").isNotNull() & ~F.array_contains(F.col("_keys"), f.name)
             value = F.when(absent, F.lit(defaults[f.name]).cast(f.dataType)).otherwise(value)

@@ -1,7 +1,7 @@
 """Joins with merchant, account and customer dimension tables.
 
-Dimensions are broadcast only after their row count is checked against a
-bound; larger ones go through Spark's shuffle joins (AQE splits skewed keys).
+Spark broadcasts a dimension while its size is under the session's limit and
+shuffles otherwise (AQE splits skewed keys).
 """
 
 from __future__ import annotations
@@ -9,21 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task. Dimensions are
-# projected to a few short columns first, so this is on the order of 100 MB.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when it holds at most ``max_rows`` rows."""
-    if dim.isStreaming:
-        return dim
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def join_dimension(facts: DataFrame, dim: DataFrame, on: str, how: str = "left") -> DataFrame:
-    return facts.join(sized_broadcast(dim), on, how)
+    return facts.join(dim, on, how)
 
 
 MERCHANT_COLUMNS = ["merchant_name", "category", "risk_tier"]
@@ -81,8 +69,8 @@ def customer_enrichment(transactions: DataFrame, customer: DataFrame, nation: Da
     nat = nation.select(F.col("n_nationkey").alias("c_nationkey"), "n_name", "n_regionkey")
     reg = region.select(F.col("r_regionkey").alias("n_regionkey"), "r_name")
     rows = transactions.withColumn("_ck", custkey)
-    joined = rows.join(sized_broadcast(cust), "_ck", "left")
-    joined = joined.join(sized_broadcast(nat), "c_nationkey", "left").join(sized_broadcast(reg), "n_regionkey", "left")
+    joined = rows.join(cust, "_ck", "left")
+    joined = joined.join(nat, "c_nationkey", "left").join(reg, "n_regionkey", "left")
     return joined.select(
         "transactionId", "userId", "merchantId", "amount", "transactionTime", "c_name", "c_mktsegment", "n_name", "r_name"
     )

@@ -102,7 +102,7 @@ def business_kpis(ledger: DataFrame) -> DataFrame:
         F.count_if(refund).alias("refunds"),
         money_sum_or_zero("amount", purchase).alias("purchaseAmount"),
         money_sum_or_zero("amount", refund).alias("refundAmount"),
-        F.avg(cents("amount")).cast("double").alias("meanAmount"),
+        (F.sum(cents("amount")).cast("double") / F.count(cents("amount"))).alias("meanAmount"),
         F.count_if(_is("isInternational", "True")).alias("_intl"),
         F.count("isInternational").alias("_intl_known"),
         F.count_distinct("userId").alias("distinctUsers"),

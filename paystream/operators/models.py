@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystream.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR
-from paystream.operators.enrich import sized_broadcast
 from paystream.operators.patterns import user_rolling_features
 
 CATEGORICAL = [
@@ -39,10 +38,8 @@ def fraud_features(rows: DataFrame, ledger: DataFrame, merchants: DataFrame, acc
     """One feature row per transaction, from the transaction, the user's stored
     history, the user's recent activity and the merchant and account tables."""
     activity = user_rolling_features(rows).select("transactionId", "count24h", "amount24h", "secondsSincePrevious")
-    mer = sized_broadcast(merchants.select("merchantId", "risk_tier", "category", F.lit(1.0).alias("known_merchant")))
-    acc = sized_broadcast(
-        accounts.select("userId", "segment", "status", "home_location", "opened_at", F.lit(1.0).alias("known_account"))
-    )
+    mer = merchants.select("merchantId", "risk_tier", "category", F.lit(1.0).alias("known_merchant"))
+    acc = accounts.select("userId", "segment", "status", "home_location", "opened_at", F.lit(1.0).alias("known_account"))
     hist = user_amount_history(ledger)
     joined = (
         rows.join(mer, "merchantId", "left").join(acc, "userId", "left").join(hist, "userId", "left")

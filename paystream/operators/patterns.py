@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from paystream.functions.buckets import BUCKET, HOME, MICROS, bucket_of, with_spill_buckets
 from paystream.functions.money import cents, money_sum
 from paystream.functions.timecols import MICROS_PER_SECOND, from_epoch_millis, seconds_between, utc_date, utc_hour
-from paystream.operators.enrich import sized_broadcast
 
 ANOMALY_COLUMNS = [
     "transactionId", "userId", "merchantId", "currency", "amount", "transactionTimestamp",
@@ -34,16 +33,17 @@ def amount_history(history: DataFrame) -> DataFrame:
 def amount_anomalies(candidates: DataFrame, stats: DataFrame, z: float = 3.0) -> DataFrame:
     """Candidates more than ``z`` sample deviations from their group's history mean.
 
-    ``stats`` has one row per (merchant, currency) and is broadcast when small.
+    ``stats`` has one row per (merchant, currency) and is broadcast when small. An infinite amount in
+    the history leaves its group without a usable deviation, so nothing is flagged there.
     """
     usable = candidates.filter(
         F.col("amount").isNotNull() & ~F.isnan("amount") & F.col("merchantId").isNotNull()
         & F.col("currency").isNotNull()
     )
     good = stats.filter((F.col("_n") >= 2) & (F.col("histStddev") > 0)).drop("_n")
-    joined = usable.join(sized_broadcast(good), ["merchantId", "currency"], "inner")
+    joined = usable.join(good, ["merchantId", "currency"], "inner")
     scored = joined.withColumn("zScore", (F.col("amount") - F.col("histMean")) / F.col("histStddev"))
-    return scored.filter(F.abs("zScore") > z).select(*ANOMALY_COLUMNS)
+    return scored.filter((F.abs("zScore") > z) & ~F.isnan("zScore")).select(*ANOMALY_COLUMNS)
 
 
 def velocity_bursts(rows: DataFrame, n: int = 3, span_seconds: int = 3600) -> DataFrame:
@@ -150,7 +150,7 @@ def location_hops(rows: DataFrame, max_gap_seconds: int = 600) -> DataFrame:
 def inactive_account_use(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transactions on suspended accounts, or on closed ones at or after closing."""
     acc = accounts.select("userId", "status", "closed_at")
-    joined = rows.filter(F.col("transactionTimestamp").isNotNull()).join(sized_broadcast(acc), "userId", "inner")
+    joined = rows.filter(F.col("transactionTimestamp").isNotNull()).join(acc, "userId", "inner")
     flagged = (F.col("status") == "suspended") | (
         (F.col("status") == "closed") & (F.col("closed_at") <= F.col("transactionTimestamp"))
     )
@@ -243,7 +243,7 @@ def merchant_alert_summary(alerts: DataFrame, rows: DataFrame) -> DataFrame:
 def risk_tier_alert_rates(rows: DataFrame, merchants: DataFrame, alerts: DataFrame) -> DataFrame:
     """Alert rates per merchant risk tier; alerts are counted per id before the join."""
     tiers = rows.select("transactionId", "merchantId").join(
-        sized_broadcast(merchants.select("merchantId", "risk_tier")), "merchantId", "left"
+        merchants.select("merchantId", "risk_tier"), "merchantId", "left"
     )
     per_id = alerts.groupBy("transactionId").agg(F.count(F.lit(1)).alias("_alerts"))
     joined = tiers.join(per_id, "transactionId", "left")

@@ -197,3 +197,18 @@ def totals_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "totals_publish")
     drain(jobs.start_totals_publish(_decoded(src), f"{run}/totals", f"{run}/_chk"))
     return spark.read.parquet(f"{run}/totals").select("batch_id", "key", "value")
+
+
+def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fan-out stopped after half of the messages and resumed from its checkpoints: the totals it then holds."""
+    src = Inputs(spark, data_dir)
+    run = new_run_dir(spark, "stream_restart")
+    landing = f"{run}/landing"
+    rows = src.messages(spread=False).withColumn("_pos", F.monotonically_increasing_id())
+    cut = rows.agg(F.percentile_approx("_pos", 0.5)).first()[0]
+    ledger = _ledger_for(src, run)
+    halves = [rows.filter(F.col("_pos") <= cut), rows.filter(F.col("_pos") > cut)] if cut is not None else [rows]
+    for k, half in enumerate(halves):
+        half.drop("_pos").write.parquet(f"{landing}/part-{k}")
+        run_fan_out(spark, topic.stream_dump(spark, landing, max_files_per_trigger=1, recursive=True), src.contract, ledger, run)
+    return jobs.latest_totals(spark.read.parquet(f"{run}/totals"))

@@ -76,13 +76,9 @@ class LedgerStore:
         base = spark.read.parquet(self.snapshot).select(*LEDGER_COLUMNS)
         return base.unionByName(increments)
 
-    def ids(self, spark: SparkSession, since_millis: int | None = None) -> DataFrame:
-        """Stored ids; with ``since_millis``, only rows at or after that time or
-        without a time, which Parquet statistics let a time-ordered ledger skip to."""
-        rows = self.read(spark)
-        if since_millis is not None:
-            rows = rows.filter((F.col("transactionTime") >= since_millis) | F.col("transactionTime").isNull())
-        return rows.select("transactionId")
+    def ids(self, spark: SparkSession) -> DataFrame:
+        """All stored ids."""
+        return self.read(spark).select("transactionId")
 
     def append(self, rows: DataFrame) -> None:
         rows.select(*LEDGER_COLUMNS).write.mode("append").parquet(self.increments)

@@ -11,7 +11,7 @@ from paystream.functions.buckets import BUCKET, bucket_of
 from paystream.functions.contract import Contract
 from paystream.functions.money import money_sum
 from paystream.operators import decode, enrich, metrics, patterns, quality
-from paystream.sinks.batches import append_absent, write_batch
+from paystream.sinks.batches import append_absent, write_absent, write_batch
 from paystream.sources.ledger import LEDGER_COLUMNS, LedgerStore
 from paystream.sources.topic import spread_by_position
 from paystream.streaming import state
@@ -101,17 +101,12 @@ def start_totals_store(decoded: DataFrame, store_dir: str, checkpoint: str, trig
 
 # --- ledger ingest -------------------------------------------------------------
 
-def ingest_batch(ledger: LedgerStore, quarantine_dir: str, staging_dir: str, lookback_millis: int | None = None):
+def ingest_batch(ledger: LedgerStore, quarantine_dir: str, staging_dir: str):
     """A foreachBatch function loading one micro-batch into the ledger.
 
     Refused rows go to the quarantine with their reasons; accepted rows keep
     the first message per id by (timestamp, partition, offset) and are
     appended only when the ledger lacks the id, so a repeated batch adds nothing.
-
-    By default every stored id is checked. ``lookback_millis`` checks only
-    stored rows from that long before the batch's earliest event time on,
-    for a ledger too large to scan per micro-batch; it assumes copies of an id
-    carry event times within the lookback of each other.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -121,13 +116,7 @@ def ingest_batch(ledger: LedgerStore, quarantine_dir: str, staging_dir: str, loo
             accepted = checked.filter("accepted")
             first = quality.first_arrivals(accepted, [c for c in EVENT_COLUMNS])
             rows = quality.as_ledger_rows(first)
-            since = None
-            if lookback_millis is not None:
-                low = rows.agg(F.min("transactionTime")).first()[0]
-                since = None if low is None else low - lookback_millis
-            fresh = rows.join(ledger.ids(batch.sparkSession, since), "transactionId", "left_anti")
-            write_batch(fresh, staging_dir, batch_id)
-            staged = batch.sparkSession.read.parquet(f"{staging_dir}/batch_id={batch_id}")
+            staged = write_absent(rows, ledger.ids(batch.sparkSession), ["transactionId"], staging_dir, batch_id)
             ledger.append(staged.select(*LEDGER_COLUMNS))
         finally:
             checked.unpersist()
@@ -137,9 +126,9 @@ def ingest_batch(ledger: LedgerStore, quarantine_dir: str, staging_dir: str, loo
 
 def start_ledger_ingest(
     decoded: DataFrame, ledger: LedgerStore, quarantine_dir: str, staging_dir: str, checkpoint: str,
-    trigger: dict | None = None, lookback_millis: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    writer = decoded.writeStream.foreachBatch(ingest_batch(ledger, quarantine_dir, staging_dir, lookback_millis))
+    writer = decoded.writeStream.foreachBatch(ingest_batch(ledger, quarantine_dir, staging_dir))
     return start(writer, checkpoint, trigger, "ledger_ingest")
 
 
@@ -181,7 +170,7 @@ def start_windowed_totals(
 
 
 def start_session_windows(
-    rows: DataFrame, out_dir: str, checkpoint: str, gap: str = "30 minutes", lateness: str = "10 minutes",
+    rows: DataFrame, out_dir: str, checkpoint: str, gap: str = "30 minutes", lateness: str = "3 days",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Per-user activity sessions, appended when the watermark closes them."""
@@ -199,14 +188,13 @@ def start_session_windows(
 # --- deduplication and rules -----------------------------------------------------
 
 def start_dedupe(
-    decoded: DataFrame, out_dir: str, staging_dir: str, checkpoint: str, retention: str = "2 hours",
+    decoded: DataFrame, out_dir: str, staging_dir: str, checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the first delivery of each id by (timestamp, partition, offset).
 
     Within a micro-batch the first copy is chosen by aggregation; copies from
-    earlier batches are found in the output itself, scanned only back to the
-    retention before the batch's earliest arrival.
+    earlier batches are found in the output itself, however old they are.
     """
     columns = EVENT_COLUMNS + ["timestamp"]
 
@@ -214,11 +202,7 @@ def start_dedupe(
         batch = batch.persist()
         try:
             first = quality.first_arrivals(batch, columns)
-            low = batch.agg(F.min("timestamp")).first()[0]
-            recent = None
-            if low is not None:
-                recent = F.col("timestamp") >= F.lit(low) - F.expr(f"INTERVAL {retention}")
-            append_absent(first, out_dir, ["transactionId"], staging_dir, batch_id, recent)
+            append_absent(first, out_dir, ["transactionId"], staging_dir, batch_id)
         finally:
             batch.unpersist()
 

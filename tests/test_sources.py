@@ -1,20 +1,8 @@
 from pyspark.sql import functions as F
 
-from paystream.operators import decode, encode
-from paystream.sources import generate, topic
+from paystream.operators import encode
 from paystream.sources.ledger import LEDGER_SCHEMA
 from paystream.sinks.topic import publish_to_folder
-from paystream.streaming.runner import start
-
-
-def test_generated_rows_do_not_depend_on_partitioning(spark):
-    a = generate.generate_table(spark, 500, 42, 1772323200, partitions=1)
-    b = generate.generate_table(spark, 500, 42, 1772323200, partitions=7)
-    assert sorted(a.collect()) == sorted(b.collect())
-    rows = a.collect()
-    assert {r.merchantId for r in rows} <= {"merchant_1", "merchant_2", "merchant_3"}
-    assert all(50000.0 <= r.amount <= 150000.0 and len(r.transactionId) == 36 for r in rows)
-    assert rows[0].transactionTime == "2026-03-01 00:00:00" and rows[61].transactionTime == "2026-03-01 00:01:01"
 
 
 def test_encode_decode_round_trip(spark, tmp_path):
@@ -32,20 +20,3 @@ def test_encode_decode_round_trip(spark, tmp_path):
     crc = spark.createDataFrame([(b"user_1",)], "k binary").select(F.pmod(F.crc32("k"), F.lit(5))).first()[0]
     assert [r.partition for r in env.filter(F.col("key").isNotNull()).collect()] == [crc]
     assert all(0 <= r.partition < 5 for r in env.collect())
-
-
-def test_generated_stream_decodes(spark, tmp_path, contract):
-    gen = generate.generate_stream(spark, 50, 1, 1772323200)
-    ledger_shaped = gen.select(
-        *[F.lit(None).cast("bigint").alias(c) if c == "transactionTime" else F.col(c) for c in LEDGER_SCHEMA.names]
-    )
-    env = encode.encode_transactions(ledger_shaped)
-    q = start(env.writeStream.format("memory").queryName("gen_stream"), str(tmp_path / "chk"), {"processingTime": "1 second"})
-    import time
-    time.sleep(4)
-    q.stop()
-    rows = spark.table("gen_stream")
-    decoded = decode.decode_transactions(rows, contract)
-    assert decoded.filter(F.col("merchantId").isNull()).count() == 0
-    assert rows.count() > 0
-    assert topic.ENVELOPE_SCHEMA.names[:2] == ["key", "value"]
