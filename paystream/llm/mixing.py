@@ -205,7 +205,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", t
     targets = stored(source_targets(sizes, weights, share, max_passes), "mix-targets")
     layout = document_layout(sizes, targets)
     copy = Window.partitionBy("id", "spread")
-    numbered = layout.withColumn("copy", F.row_number().over(copy.orderBy("source_no", "start"))).select("source_no", "start", "copy")
+    numbered = layout.where(F.col("size") > 0).withColumn("copy", F.row_number().over(copy.orderBy("source_no", "start"))).select("source_no", "start", "copy")
     parts = (
         mix_pieces(layout, mix_slots(targets, block_words, seed=seed), block_words)
         .groupBy("id", "spread", "source_no", "start", "size", "pass")

@@ -26,7 +26,7 @@ PATTERNS = {
     "address": r"(?<!\.)(?:\d{1,3}\.){3}\d{1,3}(?![\p{L}\p{N}]|\.\d)",
     "secret": r"(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)" + _END,
     "card": r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}" + _END,
-    "phone": r"(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}" + _END,
+    "phone": r"(?:\+?\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}" + _END,
     "name": rf"{TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 # Entities start where no letter or digit precedes; testing that first leaves most places of a text at once.
