@@ -49,7 +49,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The quality ranking learned from the labelled documents outside the held-out quarter."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     labels = labels.where(fold("doc_id", 4) != 2).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return quality.fit_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit_quality_model(docs, labels)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,8 +64,12 @@ def labelled_vectors(rows: DataFrame, per_label: int, features: Callable[[str],
     chosen = keyed.select("label", "spread").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label)
     chosen = chosen.select("spread").distinct()
     # At most per_label rows a label, so the side is small enough to send to every task.
-    sample = keyed.join(F.broadcast(chosen), "spread", "left_semi").select("label", "text")
-    got = sample.mapInArrow(_vectors(features), rows.select("label").schema.simpleString()[7:-1].replace(":", " ") + ", vector binary").toArrow()
+    return collected_vectors(keyed.join(F.broadcast(chosen), "spread", "left_semi").select("label", "text"), features)
+
+
+def collected_vectors(sample: DataFrame, features: Callable[[str], np.ndarray]) -> tuple[np.ndarray, list]:
+    """Feature vectors and labels of a small sample with ``text`` and ``label``."""
+    got = sample.mapInArrow(_vectors(features), sample.select("label").schema.simpleString()[7:-1].replace(":", " ") + ", vector binary").toArrow()
     if not got.num_rows:
         return np.zeros((0, 1), np.float32), []
     # A fixed order, so that the same rows always give the same model.
