@@ -46,7 +46,7 @@ def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words by place, and candidates for frequent pairs, which are marked by a count of 0."""
     for batch in batches:
-        for _, part in text_slices(batch.column("text").to_pylist(), 4_000_000):
+        for _, part in text_slices(batch.column("text"), 4_000_000):
             _, place, _, key = _pairs(part)
             values, n = np.unique(key, return_counts=True)
             often = values[n > max(3, len(part) / FREQUENT_ONE_IN)]
@@ -68,7 +68,7 @@ def _frequent_counts(shared):
         keys = shared.value
         totals = np.zeros(len(keys), np.int64)
         for batch in batches:
-            for _, part in text_slices(batch.column("text").to_pylist()):
+            for _, part in text_slices(batch.column("text")):
                 at, there = _find(keys, _pairs(part)[3])
                 totals += np.bincount(at[there], minlength=len(keys))
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(totals)], names=["key", "n"])
@@ -95,7 +95,7 @@ def _base(shared):
         words, keys, counts = shared.value
         log_share = np.log(BACKOFF * np.maximum(words, 1) / max(words.sum(), 1))
         for batch in batches:
-            for start, part in text_slices(batch.column("text").to_pylist()):
+            for start, part in text_slices(batch.column("text")):
                 text, place, owner, key = _pairs(part)
                 owner, key, n = _per_document(part, key, owner)
                 at, there = _find(keys, key)
@@ -113,7 +113,7 @@ def _rare_pairs(shared):
         _, keys, _ = shared.value
         for batch in batches:
             spread = batch.column("spread").to_numpy()
-            for start, part in text_slices(batch.column("text").to_pylist()):
+            for start, part in text_slices(batch.column("text")):
                 _, _, owner, key = _pairs(part)
                 owner, key, n = _per_document(part, key, owner)
                 rare = ~_find(keys, key)[1]

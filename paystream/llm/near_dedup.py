@@ -148,9 +148,11 @@ def frequent_shingles(rows: DataFrame, width: int, one_in: int = FREQUENT_ONE_IN
     """
     def frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_sets(part, width) for _, part in text_slices(batch.column("text").to_pylist())]
-            values, counts = np.unique(np.concatenate([s for _, s in sets]), return_counts=True) if sets else (np.zeros(0, np.uint64), np.zeros(0))
-            values = values[counts > max(3, batch.num_rows / one_in)]
+            values = np.concatenate([np.zeros(0, np.uint64), *(shingle_sets(part, width)[1] for _, part in text_slices(batch.column("text")))])
+            values.sort()
+            # In order, a value that occurs more than so many times equals the one so many places on.
+            most = max(3, batch.num_rows // one_in)
+            values = np.unique(values[most:][values[most:] == values[:-most]])
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64))], names=["shingle"])
 
     found = rows.select("text").mapInArrow(frequent, "shingle long").distinct().toArrow().column("shingle")
@@ -161,7 +163,7 @@ def _signed(width: int, percent: int, frequent: np.ndarray):
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id")
-            for start, part in text_slices(batch.column("text").to_pylist()):
+            for start, part in text_slices(batch.column("text")):
                 text, shingles = shingle_sets(part, width)
                 owner, found = signatures(text, shingles, np.bincount(text, minlength=len(part)), percent, frequent)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(part)))]).astype(np.int32)
@@ -173,9 +175,8 @@ def _signed(width: int, percent: int, frequent: np.ndarray):
 def _similar(width: int, percent: int):
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others = batch.column("text_b").to_pylist()
-            for start, part in text_slices(batch.column("text_a").to_pylist()):
-                a, b = shingle_sets(part, width), shingle_sets(others[start:start + len(part)], width)
+            for start, part in text_slices(batch.column("text_a")):
+                a, b = shingle_sets(part, width), shingle_sets(batch.column("text_b").slice(start, len(part)).to_pylist(), width)
                 pair, value = np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]])
                 order = np.lexsort((value, pair))
                 pair, value = pair[order], value[order]
@@ -262,7 +263,7 @@ def _sized(rows: DataFrame, width: int) -> DataFrame:
     """The number of shingles of each text."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, part in text_slices(batch.column("text").to_pylist()):
+            for start, part in text_slices(batch.column("text")):
                 text, _ = shingle_sets(part, width)
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(start, len(part)), pa.array(np.bincount(text, minlength=len(part)), pa.int64())],
                                                  names=["id", "n_shingles"])

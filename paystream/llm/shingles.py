@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _rng = np.random.default_rng(64)
 _LETTER = _rng.integers(0, 2**64, 256, np.uint64)
@@ -30,16 +32,18 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def text_slices(texts: list, limit: int = 1_000_000) -> Iterator[tuple[int, list]]:
-    """Consecutive texts of about ``limit`` characters together, each slice with the place of its first text."""
-    start, n = 0, 0
-    for k, t in enumerate(texts):
-        n += len(t or "")
-        if n >= limit:
-            yield start, texts[start:k + 1]
-            start, n = k + 1, 0
-    if start < len(texts):
-        yield start, texts[start:]
+def text_slices(texts: pa.Array, limit: int = 1_000_000) -> Iterator[tuple[int, list]]:
+    """Consecutive texts of about ``limit`` bytes together, each slice with the place of its first text.
+
+    Only one slice at a time is turned into Python strings.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = min(int(np.searchsorted(ends, before + limit)) + 1, len(texts))
+        yield start, texts.slice(start, end - start).to_pylist()
+        start = end
 
 
 def word_hashes(texts: list) -> tuple[np.ndarray, np.ndarray]:
