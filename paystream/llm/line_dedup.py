@@ -117,15 +117,16 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), fingerprint(id_col, text_col).alias("spread"))
     id_type = docs.schema[id_col].dataType.simpleString()
     lines = stored(rows.mapInArrow(_lines, f"id {id_type}, spread long, place long, line long, nth long, words long"), "lines")
-    long_lines = lines.where(F.col("words") >= line_words)
-    holders = long_lines.groupBy("line").agg(F.min(F.struct("id", "spread")).alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
+    holders = lines.groupBy("line").agg(F.min(F.struct("id", "spread")).alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
+    # Most lines occur once and can match nothing, so only the others are joined with the pairs.
+    shared = stored(lines.join(holders.select("line", F.col("first.spread").alias("first")), "line"), "shared-lines")
     pairs = stored(
-        long_lines.join(holders.select("line", F.col("first.spread").alias("first")), "line")
-        .where(F.col("spread") != F.col("first")).select("spread", "first").distinct(), "line-pairs")
+        shared.where((F.col("words") >= line_words) & (F.col("spread") != F.col("first"))).select("spread", "first").distinct(), "line-pairs")
+    shared = shared.drop("first")
     # Lines of the later document that the earlier one has too.
-    other = lines.select(F.col("spread").alias("first"), F.col("place").alias("other"), "line", "nth")
+    other = shared.select(F.col("spread").alias("first"), F.col("place").alias("other"), "line", "nth")
     matches = (
-        lines.join(pairs, "spread").join(other, ["first", "line", "nth"])
+        shared.join(pairs, "spread").join(other, ["first", "line", "nth"])
         .groupBy("id", "spread", "first").agg(F.collect_set(F.struct("place", "other", "line", "words")).alias("matches"))
     )
     cuts = matches.select("id", "spread", "matches").mapInArrow(_aligned(block_words), f"id {id_type}, spread long, place long")
