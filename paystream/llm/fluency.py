@@ -5,8 +5,9 @@ the share of w among all words. A document's score is the mean logarithm over it
 
 Word counts live in a table of fixed size, sent to every task. A pair of words is one 64-bit
 key that holds both words' places in that table, so the pairs of all documents are shuffled
-once, as narrow rows partitioned by key, and meet their counts there. Pairs that are frequent
-in some slice of the corpus are few; they are counted beforehand and scored where they occur.
+once, as narrow rows partitioned by key, and meet their counts there. Pairs that make up a
+fixed share of all pairs are few, however large the corpus; they are counted beforehand and
+scored where they occur, so no key gathers more than a small share of the rows in one task.
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystream.llm.common import fingerprint
+from paystream.llm.common import fingerprint, stored
 from paystream.llm.shingles import mixed, text_slices, word_hashes
 
 BACKOFF = 0.4
 # Bits of a word's place in the table of counts.
 WORD_BITS = 21
-# A pair is frequent if more than one in so many documents of a slice have it.
-FREQUENT_ONE_IN = 200
+# A pair is frequent if it is more than one in so many pairs, so there are fewer frequent ones than this.
+FREQUENT_ONE_IN = 2**17
 
 
 def _pairs(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -44,15 +45,15 @@ def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words by place, and candidates for frequent pairs, which are marked by a count of 0."""
+    """Counts of words by place, and of those pairs that are frequent among the ones counted together."""
     for batch in batches:
         for _, part in text_slices(batch.column("text"), 4_000_000):
             _, place, _, key = _pairs(part)
             values, n = np.unique(key, return_counts=True)
-            often = values[n > max(3, len(part) / FREQUENT_ONE_IN)]
+            often = n > max(1, len(key) / FREQUENT_ONE_IN)
             places, times = np.unique(place, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([places, often]).view(np.int64)), pa.array(np.concatenate([times, 0 * often.view(np.int64)]))],
-                                             names=["key", "n"])
+            for keys, counts, pair in ((places, times, False), (values[often], n[often], True)):
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), pair)), pa.array(counts)], names=["key", "pair", "n"])
 
 
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,12 +145,13 @@ def fluency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), fingerprint(id_col, text_col).alias("spread"))
     texts = rows.select("text")
-    counted = texts.mapInArrow(_counted, "key long, n long").groupBy("key", (F.col("n") == 0).alias("pair")).agg(F.sum("n").alias("n")).toArrow()
-    key, n, pair = (counted.column(c).to_numpy() for c in ("key", "n", "pair"))
+    counted = stored(texts.mapInArrow(_counted, "key long, pair boolean, n long").groupBy("key", "pair").agg(F.sum("n").alias("n")), "word-counts")
+    places = counted.where(~F.col("pair")).toArrow()
     words = np.zeros(2**WORD_BITS, np.int64)
-    words[key[~pair]] = n[~pair]
-    frequent = np.sort(key[pair].view(np.uint64))
-    # Both tables have fixed bounds: 2^21 words, and FREQUENT_ONE_IN times the pairs of a document for each slice's candidates.
+    words[places.column("key").to_numpy()] = places.column("n").to_numpy()
+    often = counted.where(F.col("pair") & (F.col("n") > F.lit(float(words.sum() / FREQUENT_ONE_IN)))).select("key").toArrow()
+    frequent = np.sort(often.column("key").to_numpy().view(np.uint64))
+    # Both tables have fixed bounds: 2^21 words, and FREQUENT_ONE_IN pairs.
     totals = texts.mapInArrow(_frequent_counts(spark.sparkContext.broadcast(frequent)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(frequent), np.int64)
     counts[np.searchsorted(frequent, totals.column("key").to_numpy().view(np.uint64))] = totals.column("n").to_numpy()
