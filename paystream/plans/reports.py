@@ -51,14 +51,13 @@ def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every message, writing valid rows to a validated folder and
-    rejected ones to a quarantine; return both, read back."""
+    """Classify every message in one pass, writing valid rows to the folder
+    ``valid=true`` and rejected ones to ``valid=false``; return both, read back."""
     src = Inputs(spark, data_dir)
     run = new_run_dir(spark, "validate_records")
     checked = decode.validate_records(src.messages(), src.contract)
-    checked.filter("valid").write.parquet(f"{run}/validated")
-    checked.filter(~F.col("valid")).write.parquet(f"{run}/quarantine")
-    return spark.read.parquet(f"{run}/validated").unionByName(spark.read.parquet(f"{run}/quarantine"))
+    checked.write.partitionBy("valid").parquet(run)
+    return spark.read.schema(checked.schema).parquet(run).select(*checked.columns)
 
 
 def decode_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,15 +15,15 @@ from paystream.plans.inputs import Inputs
 from paystream.sources import topic
 from paystream.sources.ledger import LEDGER_COLUMNS, LedgerStore
 from paystream.streaming import jobs, state
-from paystream.streaming.runner import await_all, drain, new_run_dir, parallelism, start
+from paystream.streaming.runner import await_all, drain, new_run_dir, start
 
 
-def _stream(src: Inputs, max_files: int | None = None) -> DataFrame:
-    return topic.stream_dump(src.spark, src.path("txn_messages"), max_files)
+def _stream(src: Inputs) -> DataFrame:
+    return topic.stream_dump(src.spark, src.path("txn_messages"))
 
 
 def _decoded(src: Inputs) -> DataFrame:
-    return jobs.decoded_stream(_stream(src), src.contract, parallelism(src.spark))
+    return jobs.decoded_stream(_stream(src), src.contract)
 
 
 def merchant_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def run_fan_out(spark: SparkSession, messages: DataFrame, contract, ledger: Ledg
                 trigger: dict | None = None) -> None:
     """Ledger ingest and merchant totals as two queries over one decoded stream;
     each has its own checkpoint under ``run`` and the first failure is raised."""
-    decoded = jobs.decoded_stream(messages, contract, parallelism(spark))
+    decoded = jobs.decoded_stream(messages, contract)
     ingest = jobs.start_ledger_ingest(decoded, ledger, f"{run}/quarantine", f"{run}/_staging", f"{run}/_chk_ledger", trigger)
     totals = jobs.start_totals_publish(decoded, f"{run}/totals", f"{run}/_chk_totals", trigger)
     await_all([ingest, totals])
@@ -119,11 +119,17 @@ def streaming_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/enriched")
 
 
+def _amount_history(src: Inputs, run: str) -> DataFrame:
+    """The ledger's amount statistics, written once, so that no micro-batch reads the ledger again."""
+    patterns.amount_history(src.ledger()).write.parquet(f"{run}/history")
+    return src.spark.read.parquet(f"{run}/history")
+
+
 def streaming_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Inputs(spark, data_dir)
     run = new_run_dir(spark, "streaming_amount_anomalies")
     rows = _deduped_stream(src, _deduped_table(src, run))
-    stats = patterns.amount_history(src.ledger())
+    stats = _amount_history(src, run)
     drain(jobs.start_anomalies(rows, stats, f"{run}/anomalies", f"{run}/_chk"))
     return spark.read.parquet(f"{run}/anomalies")
 
@@ -149,7 +155,7 @@ def streaming_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Inputs(spark, data_dir)
     run = new_run_dir(spark, "streaming_alerts")
     path = _deduped_table(src, run)
-    stats = patterns.amount_history(src.ledger())
+    stats = _amount_history(src, run)
     anomalies = patterns.amount_anomalies(_deduped_stream(src, path), stats).select(
         F.lit(patterns.RULE_ANOMALY).alias("rule"), "transactionId", "userId",
         F.col("transactionTimestamp").alias("eventTime"),

@@ -18,7 +18,8 @@ def load_batch(
 ) -> DataFrame:
     """Load a dump of messages into the ledger in one batch; return the ledger.
 
-    Refused rows are written with their reasons to a new ``load=<id>``
+    The messages are parsed and checked once, into a new ``load=<id>`` folder under
+    ``staging_dir``. Refused rows are written with their reasons to such a
     folder under ``quarantine_dir``. The new rows (accepted, one per id, id not
     yet stored) are materialised in a new folder under ``staging_dir`` before
     being appended, so the append does not read the table it writes; a second
@@ -28,10 +29,12 @@ def load_batch(
     load = f"load={uuid.uuid4().hex}"
     rows = decode.with_event_time(decode.decode_transactions(messages, contract, keep=("partition", "offset", "timestamp")))
     checked = quality.with_constraint_reasons(rows)
+    checked.write.mode("errorifexists").parquet(f"{staging_dir}/checked/{load}")
+    checked = spark.read.schema(checked.schema).parquet(f"{staging_dir}/checked/{load}")
     checked.filter(~F.col("accepted")).drop("accepted").write.mode("errorifexists").parquet(f"{quarantine_dir}/{load}")
-    fresh = quality.ledger_new_rows(rows.drop("partition", "offset", "timestamp"), ledger.ids(spark))
-    fresh.write.mode("errorifexists").parquet(f"{staging_dir}/{load}")
-    ledger.append(spark.read.parquet(f"{staging_dir}/{load}"))
+    fresh = quality.ledger_new_rows(checked.filter("accepted").drop("accepted", "reasons", "partition", "offset", "timestamp"), ledger.ids(spark))
+    fresh.write.mode("errorifexists").parquet(f"{staging_dir}/new/{load}")
+    ledger.append(spark.read.schema(fresh.schema).parquet(f"{staging_dir}/new/{load}"))
     return ledger.read(spark)
 
 

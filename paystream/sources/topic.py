@@ -21,6 +21,10 @@ ENVELOPE_SCHEMA = T.StructType(
     ]
 )
 
+# A backlog is taken in micro-batches of at most so many files, or messages of a broker.
+FILES_PER_TRIGGER = 500
+OFFSETS_PER_TRIGGER = 20_000_000
+
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """A batch of envelopes stored as Parquet files."""
@@ -51,7 +55,7 @@ def spread_scan(df: DataFrame, min_partitions: int) -> DataFrame:
 
 
 def stream_dump(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, recursive: bool = False
+    spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_TRIGGER, recursive: bool = False
 ) -> DataFrame:
     """Envelopes as a stream over Parquet files landing at ``path`` (a file or folder).
 
@@ -61,8 +65,7 @@ def stream_dump(
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("latestFirst", "false")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(_as_stream_path(path))
 
 
@@ -83,7 +86,7 @@ def stream_kafka(
     bootstrap_servers: str,
     topic: str,
     starting_offsets: str = "earliest",
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int = OFFSETS_PER_TRIGGER,
     min_partitions: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
@@ -93,9 +96,8 @@ def stream_kafka(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     )
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
     for k, v in (options or {}).items():

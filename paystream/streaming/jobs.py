@@ -13,7 +13,6 @@ from paystream.functions.money import money_sum
 from paystream.operators import decode, enrich, metrics, patterns, quality
 from paystream.sinks.batches import append_absent, write_absent, write_batch
 from paystream.sources.ledger import LEDGER_COLUMNS, LedgerStore
-from paystream.sources.topic import spread_by_position
 from paystream.streaming import state
 from paystream.streaming.runner import start
 
@@ -24,14 +23,8 @@ EVENT_COLUMNS = [
 ]
 
 
-def decoded_stream(messages: DataFrame, contract: Contract, spread_partitions: int | None = None) -> DataFrame:
-    """Typed, timed transactions with their envelope position, decoded once.
-
-    ``spread_partitions`` spreads each micro-batch over that many tasks before
-    parsing, for sources with fewer partitions than cores.
-    """
-    if spread_partitions:
-        messages = spread_by_position(messages, spread_partitions)
+def decoded_stream(messages: DataFrame, contract: Contract) -> DataFrame:
+    """Typed, timed transactions with their envelope position, parsed where the source puts the rows."""
     return decode.with_event_time(decode.decode_transactions(messages, contract, keep=ENVELOPE_KEEP))
 
 

@@ -131,3 +131,20 @@ def test_delivery_audit(spark, contract):
     assert (got["a"].attempts, got["a"].acked, got["a"].copies, got["a"].delivered) == (2, True, 1, True)
     assert (got["b"].acked, got["b"].copies, got["b"].delivered) == (False, 1, True)
     assert (got["c"].acked, got["c"].copies, got["c"].delivered) == (True, 0, False)
+
+
+def test_ledger_load_reads_each_message_once(spark, contract, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    payloads = [txn(transactionId="a", amount=1.0), txn(transactionId="a", amount=1.0), txn(transactionId="b" * 37), "not json"]
+    messages = envelopes(spark, payloads)
+    store = LedgerStore(increments=str(tmp_path / "inc"))
+    loaded = ledger_sink.load_batch(messages.mapInArrow(counted, messages.schema), contract, store, str(tmp_path / "q"), str(tmp_path / "s"))
+    assert [r.transactionId for r in loaded.collect()] == ["a"]
+    assert spark.read.parquet(str(tmp_path / "q")).count() == 2
+    assert read.value == len(payloads)

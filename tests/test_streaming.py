@@ -155,3 +155,10 @@ def test_topic_scan_and_changelog_over_odd_table(spark, data_root):
     batch = {r.merchantId: (r.totalAmount, r.transactionCount) for r in reports.merchant_totals(spark, d).collect()}
     assert latest.keys() == batch.keys()
     assert all(latest[k][1] == batch[k][1] and latest[k][0] == pytest.approx(batch[k][0]) for k in batch if batch[k][0] is not None)
+
+
+def test_messages_are_parsed_where_they_are_read(spark, contract, tmp_path):
+    land(str(tmp_path / "in"), SEQUENCE)
+    decoded = jobs.decoded_stream(topic.read_dump(spark, str(tmp_path / "in")), contract)
+    assert decoded.count() == 6
+    assert "Exchange" not in decoded._jdf.queryExecution().executedPlan().toString()
