@@ -31,13 +31,14 @@ CHUNK_IDS = 65_536
 END_ID = 2
 # Texts encoded at a time, in characters, and pieces kept with their ids.
 BATCH_CHARS = 1_000_000
-CACHED_PIECES = 300_000
+CACHED_PIECES = 1_000_000
 LONGEST_CACHED = 64
 
 CHUNK_SCHEMA = ("shard int, chunk int, first long, n_ids int, planes array<binary>, "
                 "documents array<struct<ordinal: long, doc_id: long, at: int, n: int, whole: boolean>>")
-# A byte-level vocabulary never merges across the start of a run " word" or of a white-space run.
-PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+# A byte-level vocabulary never merges across the start of a run " word" or of a white-space run,
+# nor from a letter or digit to the ASCII punctuation after it.
+PIECES = re.compile(r" ?[^\W_]++(?=[!-/:-@\[-`{-~])| ?\S+|\s+(?!\S)|\s+")
 # White space on which regular-expression dialects differ; texts with it are encoded whole.
 RARE_SPACES = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
 
