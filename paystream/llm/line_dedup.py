@@ -1,18 +1,17 @@
-"""Line deduplication by aligning overlapping documents.
+"""Line deduplication by aligning every document with all earlier ones.
 
-Documents overlap where they share a line that is long enough to be rare. Each such line
-links a document to the first one that holds it, so a line that very many documents share
-gives one link each and not one for every two. Linked documents are aligned by patience
-diff: lines that occur once in both, in the longest common order, anchor blocks of equal
-lines around them. Blocks of enough words go from the later document.
+Documents are aligned on runs of consecutive lines that are just long enough to count as a
+repeat. A block of lines that two documents share, however long, is covered by such runs, so
+looking up each run's first holder finds every shared block: in any order, as often as it
+occurs, and without comparing documents two by two. A run that very many documents share
+takes one row of each. The runs that an earlier document has go from the later one.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -20,117 +19,80 @@ from pyspark.sql import functions as F
 
 from paystream.llm.common import fingerprint, stored
 
-# Words of a line that shows an overlap, and of a block that is removed.
-LINE_WORDS = 6
+# Words of a block that is removed.
 BLOCK_WORDS = 6
 
 
-def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line that has words: its place, a hash, which occurrence in the text it is, and its number of words."""
-    for batch in batches:
-        rows, owner = {"place": [], "line": [], "nth": [], "words": []}, []
-        for k, text in enumerate(batch.column("text")):
-            seen: Counter = Counter()
-            for place, line in enumerate((text.as_py() or "").split("\n")):
-                if words := line.split():
-                    line = xxhash.xxh3_64_intdigest(" ".join(words)) - 2**63
-                    owner.append(k)
-                    for name, value in zip(rows, (place, line, seen[line], len(words))):
-                        rows[name].append(value)
-                    seen[line] += 1
-        at = pa.array(owner, pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column("id").take(at), batch.column("spread").take(at), *[pa.array(v, pa.int64()) for v in rows.values()]],
-                                         names=["id", "spread", *rows])
-
-
-def common_blocks(matches: list[tuple[int, int, int, int]]) -> list[list[tuple[int, int]]]:
-    """Blocks of lines that two documents share, by patience diff.
-
-    ``matches`` has (place in the later document, place in the earlier one, line, words) of
-    equal lines, the n-th occurrence matched with the n-th. Returns (place in the later
-    document, words) of the lines of each block.
+def line_runs(text: str | None, block_words: int = BLOCK_WORDS) -> Iterator[tuple[int, list[int]]]:
+    """A hash of each shortest run of lines with enough words, and the places of its lines.
+
+    Runs are the shortest from their first line on, or the shortest up to their last one: together
+    these cover each line of any longer block. Lines without words are passed over.
     """
-    matches = sorted(set(matches))
-    times = Counter(m[2] for m in matches)
-    anchors = [m for m in matches if times[m[2]] == 1] or matches
-    # The longest run of anchors in the same order in both: piles of patience sorting.
-    tops, last, before = [], [], {}
-    for k, (_, other, _, _) in enumerate(anchors):
-        pile = bisect_left(tops, other)
-        before[k] = last[pile - 1] if pile else None
-        tops[pile:pile + 1], last[pile:pile + 1] = [other], [k]
-    chain, k = [], last[-1] if last else None
-    while k is not None:
-        chain.append(anchors[k])
-        k = before[k]
-    later, earlier = {m[0]: (m[2], m[3]) for m in matches}, {m[1]: m[2] for m in matches}
-    blocks, done = [], -1
-    for place, other, _, words in reversed(chain):
-        if place <= done:
+    places, hashes, sizes = [], [], []
+    start = total = 0
+    for place, line in enumerate((text or "").split("\n")):
+        if not (words := line.split()):
             continue
-        start, end = place, place
-        while start - 1 > done and start - 1 in later and later[start - 1][0] == earlier.get(other - (place - start) - 1):
-            start -= 1
-        while end + 1 in later and later[end + 1][0] == earlier.get(other + (end - place) + 1):
-            end += 1
-        blocks.append([(p, later[p][1]) for p in range(start, end + 1)])
-        done = end
-    return blocks
-
-
-def _aligned(block_words: int):
-    def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places.append(place)
+        hashes.append(xxhash.xxh3_64_intdigest(" ".join(words)))
+        sizes.append(len(words))
+        total += sizes[-1]
+        first = start
+        while total >= block_words:
+            total -= sizes[start]
+            start += 1
+        for k in range(first, start) if start > first else range(max(start - 1, 0), start):
+            run = hashes[k:]
+            yield (run[0] if len(run) == 1 else xxhash.xxh3_64_intdigest(np.array(run, np.uint64).tobytes())) - 2**63, places[k:]
+
+
+def _runs(block_words: int):
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner, runs = [], []
+            for k, text in enumerate(batch.column("text")):
+                found = {run for run, _ in line_runs(text.as_py(), block_words)}
+                owner += [k] * len(found)
+                runs += found
+            at = pa.array(owner, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(at), batch.column("spread").take(at), pa.array(runs, pa.int64())], names=["id", "spread", "run"])
+    return find
+
+
+def _without(block_words: int):
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, places = [], []
-            for k, matches in enumerate(batch.column("matches").to_pylist()):
-                for block in common_blocks([(m["place"], m["other"], m["line"], m["words"]) for m in matches]):
-                    if sum(words for _, words in block) >= block_words:
-                        at += [k] * len(block)
-                        places += [p for p, _ in block]
-            rows = pa.array(at, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), batch.column("spread").take(rows), pa.array(places, pa.int64())],
-                                             names=["id", "spread", "place"])
-    return align
-
-
-def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, counts = [], []
-        for text, cut in zip(batch.column("text").to_pylist(), batch.column("cut").to_pylist()):
-            if cut:
-                gone = set(cut)
-                text = "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone)
-            texts.append(text)
-            counts.append(len(cut or ()))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string()), pa.array(counts, pa.int64())], names=["id", "text", "removed"])
-
-
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", line_words: int = LINE_WORDS,
-                          block_words: int = BLOCK_WORDS) -> DataFrame:
+            texts, counts = [], []
+            for text, runs in zip(batch.column("text"), batch.column("runs")):
+                text, runs, gone = text.as_py(), set(runs.as_py() or ()), set()
+                if runs:
+                    gone.update(place for run, places in line_runs(text, block_words) if run in runs for place in places)
+                    text = "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone)
+                texts.append(text)
+                counts.append(len(gone))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string()), pa.array(counts, pa.int64())], names=["id", "text", "removed"])
+    return cut
+
+
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_words: int = BLOCK_WORDS) -> DataFrame:
     """Every text without the blocks of lines that an earlier document has: the id, the text and ``removed_lines``.
 
-    A document is earlier if its id is smaller; null ids come first. Lines are equal if they
-    have the same words. Repeats inside one document stay, and of each repeated line the first
-    document keeps it. Null texts stay null, and a text may become empty. Rows that repeat an id
-    and its text are one document and all get the same result. Other columns are ignored.
+    A block is one or more lines that follow each other in both documents, lines without words
+    aside, and have ``block_words`` words or more together. A document is earlier if its id is
+    smaller; null ids come first. Lines are equal if they have the same words. Repeats inside one
+    document stay, and of each repeated block the first document keeps it. Null texts stay null,
+    and a text may become empty. Rows that repeat an id and its text are one document and all get
+    the same result. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), fingerprint(id_col, text_col).alias("spread"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    lines = stored(rows.mapInArrow(_lines, f"id {id_type}, spread long, place long, line long, nth long, words long"), "lines")
-    holders = lines.groupBy("line").agg(F.min(F.struct("id", "spread")).alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
-    # Most lines occur once and can match nothing, so only the others are joined with the pairs.
-    shared = stored(lines.join(holders.select("line", F.col("first.spread").alias("first")), "line"), "shared-lines")
-    pairs = stored(
-        shared.where((F.col("words") >= line_words) & (F.col("spread") != F.col("first"))).select("spread", "first").distinct(), "line-pairs")
-    shared = shared.drop("first")
-    # Lines of the later document that the earlier one has too.
-    other = shared.select(F.col("spread").alias("first"), F.col("place").alias("other"), "line", "nth")
-    matches = (
-        shared.join(pairs, "spread").join(other, ["first", "line", "nth"])
-        .groupBy("id", "spread", "first").agg(F.collect_set(F.struct("place", "other", "line", "words")).alias("matches"))
-    )
-    cuts = matches.select("id", "spread", "matches").mapInArrow(_aligned(block_words), f"id {id_type}, spread long, place long")
-    cuts = stored(cuts.groupBy("spread").agg(F.collect_set("place").alias("cut")), "line-cuts")
-    return rows.join(cuts, "spread", "left").select("id", "text", "cut").mapInArrow(
-        _without, f"id {id_type}, text string, removed long").select(
+    runs = stored(rows.mapInArrow(_runs(block_words), f"id {id_type}, spread long, run long"), "line-runs")
+    # Most runs occur once. The others are stored, so that a join with a very common run can be split.
+    holders = stored(
+        runs.groupBy("run").agg(F.min(F.struct("id", "spread")).alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
+        .select("run", F.col("first.spread").alias("first")), "line-holders")
+    cuts = runs.join(holders, "run").where(F.col("spread") != F.col("first")).groupBy("spread").agg(F.collect_set("run").alias("runs"))
+    return rows.join(stored(cuts, "line-cuts"), "spread", "left").select("id", "text", "runs").mapInArrow(
+        _without(block_words), f"id {id_type}, text string, removed long").select(
         F.col("id").alias(id_col), F.col("text").alias(text_col), F.col("removed").alias("removed_lines"))
