@@ -3,16 +3,19 @@
 S(w | v) is count(v w) / count(v) if another document has the words v w, and else 0.4 times
 the share of w among all words. A document's score is the mean logarithm over its words.
 
-Word counts live in a table of fixed size, sent to every task. A pair of words is one 64-bit
-key that holds both words' places in that table, so the pairs of all documents are shuffled
-once, as narrow rows partitioned by key, and meet their counts there. Pairs that make up a
-fixed share of all pairs are few, however large the corpus; they are counted beforehand and
-scored where they occur, so no key gathers more than a small share of the rows in one task.
+Words are counted by their 64-bit hashes in a partitioned table. Those that make up a fixed
+share of all words are few, however large the corpus, and sent to every task. A pair of such
+words is one 64-bit key that holds both words' places among them, so most pairs of all documents
+are shuffled once, as narrow rows partitioned by key, and meet their counts there. Other words,
+and pairs that hold one, carry hashes and are joined with the table of counts. Pairs that make up
+a fixed share of all pairs are few too; they are counted beforehand and scored where they occur,
+so no key gathers more than a small share of the rows in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,36 +26,44 @@ from paystream.llm.common import fingerprint, stored
 from paystream.llm.shingles import mixed, text_slices, word_hashes
 
 BACKOFF = 0.4
-# Bits of a word's place in the table of counts.
-WORD_BITS = 21
+# A word is common if it is more than one in so many words, so there are fewer common ones than this.
+COMMON_ONE_IN = 2**21
 # A pair is frequent if it is more than one in so many pairs, so there are fewer frequent ones than this.
 FREQUENT_ONE_IN = 2**17
 
 
-def _pairs(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text and place in the table of each word; text and key of each pair."""
-    text, words = word_hashes(texts)
-    place = words >> np.uint64(64 - WORD_BITS)
-    inside = text[1:] == text[:-1]
-    rest = mixed(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(2 * WORD_BITS)
-    key = (place[:-1] << np.uint64(64 - WORD_BITS)) | (place[1:] << np.uint64(64 - 2 * WORD_BITS)) | rest
-    return text, place, text[1:][inside], key[inside]
+@dataclass(frozen=True)
+class Counts:
+    """What every task knows: the number of all words, and common words and frequent pairs (sorted) with their counts."""
+
+    total: int
+    words: np.ndarray
+    word_counts: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray
 
+    @property
+    def log_unit(self) -> float:
+        """The backoff score of a word that occurs once."""
+        return float(np.log(BACKOFF / max(self.total, 1)))
 
-def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    mask = np.uint64(2**WORD_BITS - 1)
-    return keys >> np.uint64(64 - WORD_BITS), (keys >> np.uint64(64 - 2 * WORD_BITS)) & mask
+
+def _pairs(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text and hash of each word; for each pair, where its first word is among them, and a hash."""
+    text, words = word_hashes(texts)
+    first = np.flatnonzero(text[1:] == text[:-1])
+    return text, words, first, mixed(words[first] * np.uint64(3) + words[first + 1])
 
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words by place, and of those pairs that are frequent among the ones counted together."""
+    """Counts of words, and of those pairs that are frequent among the ones counted together."""
     for batch in batches:
         for _, part in text_slices(batch.column("text"), 4_000_000):
-            _, place, _, key = _pairs(part)
+            _, words, _, key = _pairs(part)
             values, n = np.unique(key, return_counts=True)
             often = n > max(1, len(key) / FREQUENT_ONE_IN)
-            places, times = np.unique(place, return_counts=True)
-            for keys, counts, pair in ((places, times, False), (values[often], n[often], True)):
+            words, times = np.unique(words, return_counts=True)
+            for keys, counts, pair in ((words, times, False), (values[often], n[often], True)):
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), pair)), pa.array(counts)], names=["key", "pair", "n"])
 
 
@@ -76,68 +87,117 @@ def _frequent_counts(shared):
     return count
 
 
-def _gain(keys: np.ndarray, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """How much a pair's score exceeds the backoff to its second word, for its count in other documents."""
-    first, second = _places(keys)
-    return np.log(pairs / words[first]) - np.log(BACKOFF * words[second] / words.sum())
-
-
-def _per_document(part: list, key: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (text, key) and how often each occurs."""
+def _per_document(text: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct (text, key) occurs first, and how often it occurs."""
     order = np.lexsort((key, text))
     text, key = text[order], key[order]
     first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])])[:len(key)])
-    return text[first], key[first], np.diff(first, append=len(key))
+    return order[first], np.diff(first, append=len(key))
 
 
 def _base(shared):
-    """Each text's words and its score so far: all words by backoff, and frequent pairs."""
+    """Each text's words and its score so far: common words by backoff, and frequent pairs."""
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, keys, counts = shared.value
-        log_share = np.log(BACKOFF * np.maximum(words, 1) / max(words.sum(), 1))
+        known = shared.value
         for batch in batches:
             for start, part in text_slices(batch.column("text")):
-                text, place, owner, key = _pairs(part)
-                owner, key, n = _per_document(part, key, owner)
-                at, there = _find(keys, key)
-                others = np.where(there, counts[at] if len(keys) else 0, 0) - n
-                good = there & (others > 0)
-                total = np.bincount(text, log_share[place], len(part)) + np.bincount(owner[good], n[good] * _gain(key[good], others[good], words), len(part))
+                text, words, first, key = _pairs(part)
+                at, common = _find(known.words, words)
+                log_count = np.zeros(len(words))
+                log_count[common] = np.log(known.word_counts[at[common]])
+                total = np.bincount(text, known.log_unit + log_count, len(part))
+                # Both words of a frequent pair are common.
+                at, there = _find(known.pairs, key)
+                at, first = at[there], first[there]
+                once, n = _per_document(text[first], at)
+                others = known.pair_counts[at[once]] - n
+                first, n, others = first[once][others > 0], n[others > 0], others[others > 0]
+                total += np.bincount(text[first], n * (np.log(others) - log_count[first] - log_count[first + 1] - known.log_unit), len(part))
                 rows = batch.slice(start, len(part))
                 yield pa.RecordBatch.from_arrays([rows.column("id"), rows.column("spread"), pa.array(np.bincount(text, minlength=len(part)), pa.int64()), pa.array(total)],
                                                  names=["id", "spread", "n_words", "total"])
     return score
 
 
-def _rare_pairs(shared):
+def _common_pairs(shared):
+    """Pairs of common words that are not frequent; the key holds the places of both words."""
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, keys, _ = shared.value
+        known = shared.value
         for batch in batches:
             spread = batch.column("spread").to_numpy()
             for start, part in text_slices(batch.column("text")):
-                _, _, owner, key = _pairs(part)
-                owner, key, n = _per_document(part, key, owner)
-                rare = ~_find(keys, key)[1]
-                yield pa.RecordBatch.from_arrays([pa.array(key[rare].view(np.int64)), pa.array(spread[start + owner[rare]]), pa.array(n[rare].astype(np.int32))],
+                text, words, first, key = _pairs(part)
+                at, common = _find(known.words, words)
+                first = first[common[first] & common[first + 1] & ~_find(known.pairs, key)[1]]
+                key = (at[first] << 32) | at[first + 1]
+                once, n = _per_document(text[first], key)
+                yield pa.RecordBatch.from_arrays([pa.array(key[once]), pa.array(spread[start + text[first[once]]]), pa.array(n.astype(np.int32))],
                                                  names=["key", "spread", "n"])
     return explode
 
 
-def _rare_gains(shared):
+def _common_gains(shared):
+    """How much pairs of common words exceed the backoff to their second word."""
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value[0]
+        known = shared.value
+        log_counts = np.log(known.word_counts)
         for batch in batches:
-            keys, n, others = batch.column("key").to_numpy().view(np.uint64), batch.column("n").to_numpy(), batch.column("others").to_numpy()
-            yield pa.RecordBatch.from_arrays([batch.column("spread"), pa.array(n * _gain(keys, others, words))], names=["spread", "gain"])
+            key, n, others = (batch.column(c).to_numpy() for c in ("key", "n", "others"))
+            gain = np.log(others) - log_counts[key >> 32] - log_counts[key & (2**32 - 1)] - known.log_unit
+            yield pa.RecordBatch.from_arrays([batch.column("spread"), pa.array(n * gain)], names=["spread", "gain"])
     return score
 
 
-def fluency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _with_rare_words(shared):
+    """Words that are not common, with themselves as the key and no second word, and the pairs that hold one."""
+    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            spread = batch.column("spread").to_numpy()
+            for start, part in text_slices(batch.column("text")):
+                text, words, first, key = _pairs(part)
+                rare = ~_find(known.words, words)[1]
+                chosen = rare[first] | rare[first + 1]
+                for at, keys, pair in ((np.flatnonzero(rare), words[rare], False), (first[chosen], key[chosen], True)):
+                    once, n = _per_document(text[at], keys)
+                    at, keys = at[once], keys[once]
+                    second = pa.array(words[at + 1].view(np.int64)) if pair else pa.nulls(len(at), pa.int64())
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(words[at].view(np.int64)), second, pa.array(spread[start + text[at]]), pa.array(n.astype(np.int32))],
+                                                     names=["key", "first", "second", "spread", "n"])
+    return explode
+
+
+def _rare_terms(shared):
+    """Scores in which counts of rare words are still open: ``gain``, and ``n`` times the logarithm of the word's count."""
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            pair = batch.column("second").is_valid().to_numpy(zero_copy_only=False)
+            first, second = batch.column("first").to_numpy().view(np.uint64), batch.column("second").fill_null(0).to_numpy().view(np.uint64)
+            spread, n, others = (batch.column(c).to_numpy() for c in ("spread", "n", "others"))
+            gain = np.where(pair, n * (np.log(np.maximum(others, 1)) - known.log_unit), 0.0)
+            rare = []
+            for words in (first, second):
+                at, common = _find(known.words, words)
+                common &= pair
+                gain[common] -= n[common] * np.log(known.word_counts[at[common]])
+                rare.append(~common)
+            # The first rare word of a row carries its gain.
+            also = pair & rare[0] & rare[1]
+            word = np.concatenate([np.where(rare[0], first, second), second[also]])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(word.view(np.int64)), pa.array(np.concatenate([spread, spread[also]])),
+                 pa.array(np.concatenate([np.where(pair, -n, n), -n[also]]).astype(np.int32)), pa.array(np.concatenate([gain, np.zeros(also.sum())]))],
+                names=["word", "spread", "n", "gain"])
+    return score
+
+
+def fluency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", common_one_in: int = COMMON_ONE_IN) -> DataFrame:
     """How likely each text is under the rest of the corpus: the id, ``n_words`` and ``score``.
 
     ``score`` is the mean natural logarithm of S over the words; the first word of a text backs
     off. Counts of pairs leave out the document itself, so it cannot vouch for its own text.
-    Words that share a place in the table of 2^21 counts are counted together.
+    ``common_one_in`` bounds the words whose counts every task holds; scores do not depend on it.
 
     Null and empty texts have no words and a null score. Rows that repeat an id and its text count
     as documents of their own, and get equal scores. Other columns are ignored.
@@ -146,20 +206,29 @@ def fluency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), fingerprint(id_col, text_col).alias("spread"))
     texts = rows.select("text")
     counted = stored(texts.mapInArrow(_counted, "key long, pair boolean, n long").groupBy("key", "pair").agg(F.sum("n").alias("n")), "word-counts")
-    places = counted.where(~F.col("pair")).toArrow()
-    words = np.zeros(2**WORD_BITS, np.int64)
-    words[places.column("key").to_numpy()] = places.column("n").to_numpy()
-    often = counted.where(F.col("pair") & (F.col("n") > F.lit(float(words.sum() / FREQUENT_ONE_IN)))).select("key").toArrow()
+    words = counted.where(~F.col("pair"))
+    total = words.agg(F.sum("n")).first()[0] or 0
+    is_common = F.col("n") > F.lit(total / common_one_in)
+    common = words.where(is_common).select("key", "n").toArrow()
+    hashes = common.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    # A frequent pair occurs often enough for both its words to be common.
+    often = counted.where(F.col("pair") & (F.col("n") > F.lit(total / min(FREQUENT_ONE_IN, common_one_in)))).select("key").toArrow()
     frequent = np.sort(often.column("key").to_numpy().view(np.uint64))
-    # Both tables have fixed bounds: 2^21 words, and FREQUENT_ONE_IN pairs.
     totals = texts.mapInArrow(_frequent_counts(spark.sparkContext.broadcast(frequent)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(frequent), np.int64)
     counts[np.searchsorted(frequent, totals.column("key").to_numpy().view(np.uint64))] = totals.column("n").to_numpy()
-    shared = spark.sparkContext.broadcast((words, frequent, counts))
-
-    found = rows.select("text", "spread").mapInArrow(_rare_pairs(shared), "key long, spread long, n int")
-    others = found.withColumn("others", F.sum("n").over(Window.partitionBy("key")) - F.col("n")).where(F.col("others") > 0)
-    gains = others.mapInArrow(_rare_gains(shared), "spread long, gain double").groupBy("spread").agg(F.sum("gain").alias("gain"))
+    # Everything here has fixed bounds: common_one_in words, and FREQUENT_ONE_IN pairs.
+    shared = spark.sparkContext.broadcast(Counts(total, hashes[order], common.column("n").to_numpy()[order], frequent, counts))
+
+    others = (F.sum("n").over(Window.partitionBy("key")) - F.col("n")).alias("others")
+    keyed = rows.select("text", "spread")
+    pairs = keyed.mapInArrow(_common_pairs(shared), "key long, spread long, n int").select("*", others).where(F.col("others") > 0)
+    rare = keyed.mapInArrow(_with_rare_words(shared), "key long, first long, second long, spread long, n int").select("*", others)
+    rare = rare.where((F.col("others") > 0) | F.col("second").isNull()).mapInArrow(_rare_terms(shared), "word long, spread long, n int, gain double")
+    rare = rare.join(words.where(~is_common).select(F.col("key").alias("word"), F.col("n").alias("count")), "word").select(
+        "spread", (F.col("gain") + F.col("n") * F.log("count")).alias("gain"))
+    gains = pairs.mapInArrow(_common_gains(shared), "spread long, gain double").unionByName(rare).groupBy("spread").agg(F.sum("gain").alias("gain"))
     base = rows.mapInArrow(_base(shared), f"id {docs.schema[id_col].dataType.simpleString()}, spread long, n_words long, total double")
     base = base.withColumn("copies", F.count("*").over(Window.partitionBy("spread")))
     return base.join(gains, "spread", "left").select(
