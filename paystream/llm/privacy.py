@@ -87,9 +87,12 @@ def _surrogate(secret: str) -> Column:
     syllables = F.when(script == "cyrillic", choices(FAMILY["cyrillic"])).otherwise(choices(FAMILY["latin"]))
     family = F.initcap(F.concat(*[_pick(digest, k, syllables) for k in range(1, 6)]))
     phone = F.concat(F.substring(entity, 1, 1), F.substr(like(entity), F.lit(2)))
+    # Short local parts and network addresses are few, so later attempts draw from more domains and networks.
+    label = F.when(F.col("attempt") > 0, F.concat(F.substr(long_digest, F.lit(65), 2 * F.col("attempt")), F.lit("."))).otherwise("")
+    network = F.when(F.col("attempt") > 0, (F.conv(F.substring(digest, 1, 1), 16, 10).cast("int") + 240).cast("string")).otherwise("10")
     return (
-        F.when(kind == "email", F.concat(like(F.substring_index(entity, "@", 1)), F.lit("@"), _pick(digest, 9, choices(("example.com", "example.net", "example.org")))))
-        .when(kind == "address", F.concat_ws(".", F.lit("10"), octet(1), octet(2), octet(3)))
+        F.when(kind == "email", F.concat(like(F.substring_index(entity, "@", 1)), F.lit("@"), label, _pick(digest, 9, choices(("example.com", "example.net", "example.org")))))
+        .when(kind == "address", F.concat_ws(".", network, octet(1), octet(2), octet(3)))
         .when(kind == "secret", F.substr(F.repeat(long_digest, (F.length(entity) / 256 + 1).cast("int")), F.lit(1), F.length(entity)))
         .when(kind == "card", like(entity)).when(kind == "phone", phone)
         .otherwise(F.when(entity.contains(" "), F.concat_ws(" ", given, family)).otherwise(family))
