@@ -124,7 +124,8 @@ def search(index: ItemIndex, written: list[str], threshold: float = THRESHOLD) -
     may_hold = bounds[:n] + bounds[1:] + index.rest >= threshold - 1e-9
     for k in np.flatnonzero(may_hold.any(1)).tolist():
         found = np.unique(known[k * half:k * half + index.passage])
-        lists = [index.postings[t] for t in found if t >= 0]
+        if not (lists := [index.postings[t] for t in found if t >= 0]):
+            continue
         items, weights = np.concatenate([p[0] for p in lists]), np.concatenate([p[1] for p in lists])
         inside = may_hold[k][items // BLOCK_ITEMS]
         scores = np.bincount(items[inside], weights[inside])
