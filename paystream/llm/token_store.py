@@ -51,7 +51,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # These are found before a text is divided, so texts that hold one are encoded whole.
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         kind = str(self.tokenizer.pre_tokenizer)
         self.by_piece = (self.tokenizer.normalizer is None and kind.startswith("ByteLevel")
                          and "use_regex=True" in kind and "add_prefix_space=False" in kind)
@@ -66,7 +67,7 @@ class Encoder:
             return self._encode(texts)
         if len(self.ids) > CACHED_PIECES:
             self.ids.clear()
-        pieces = [[t] if RARE_SPACES.search(t) else PIECES.findall(t) for t in texts]
+        pieces = [[t] if RARE_SPACES.search(t) or any(a in t for a in self.added) else PIECES.findall(t) for t in texts]
         new = list(set(chain.from_iterable(pieces)).difference(self.ids))
         self.ids.update(zip(new, self._encode(new)))
         out = [b"".join(map(self.ids.__getitem__, p)) for p in pieces]
