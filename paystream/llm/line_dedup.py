@@ -9,6 +9,7 @@ takes one row of each. The runs that an earlier document has go from the later o
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,6 +22,14 @@ from paystream.llm.common import fingerprint, stored
 
 # Words of a block that is removed.
 BLOCK_WORDS = 6
+# Characters of scripts without spaces between words (Thai, Lao, Tibetan, Burmese, Khmer, Chinese, Japanese); two count as a word.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\u312f\u31a0-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]")
+
+
+def half_words(line: str) -> int:
+    """The length of a line in half words."""
+    spaced, characters = UNSPACED.subn(" ", line)
+    return 2 * len(spaced.split()) + characters
 
 
 def line_runs(text: str | None, block_words: int = BLOCK_WORDS) -> Iterator[tuple[int, list[int]]]:
@@ -30,16 +39,17 @@ def line_runs(text: str | None, block_words: int = BLOCK_WORDS) -> Iterator[tupl
     these cover each line of any longer block. Lines without words are passed over.
     """
     places, hashes, sizes = [], [], []
+    unspaced = UNSPACED.search(text or "")
     start = total = 0
     for place, line in enumerate((text or "").split("\n")):
         if not (words := line.split()):
             continue
         places.append(place)
         hashes.append(xxhash.xxh3_64_intdigest(" ".join(words)))
-        sizes.append(len(words))
+        sizes.append(half_words(line) if unspaced else 2 * len(words))
         total += sizes[-1]
         first = start
-        while total >= block_words:
+        while total >= 2 * block_words:
             total -= sizes[start]
             start += 1
         for k in range(first, start) if start > first else range(max(start - 1, 0), start):
@@ -79,7 +89,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Every text without the blocks of lines that an earlier document has: the id, the text and ``removed_lines``.
 
     A block is one or more lines that follow each other in both documents, lines without words
-    aside, and have ``block_words`` words or more together. A document is earlier if its id is
+    aside, and have ``block_words`` words or more together; where a script has no spaces, two
+    characters count as a word. A document is earlier if its id is
     smaller; null ids come first. Lines are equal if they have the same words. Repeats inside one
     document stay, and of each repeated block the first document keeps it. Null texts stay null,
     and a text may become empty. Rows that repeat an id and its text are one document and all get
