@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paystream.llm import exact_dedup, fluency, language, leaks, line_dedup, mixing, near_dedup, privacy, quality, token_store
+from paystream.llm import exact_dedup, fluency, language, leaks, line_dedup, mixing, near_dedup, passages, privacy, quality, token_store
 from paystream.llm.common import table
 
 # Weights that the sources get in turn.
@@ -88,3 +88,9 @@ def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the smallest one that a chain of near copies leads to."""
     return near_dedup.near_duplicates(table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def text_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words, and a digest of those in no passage of 13 words that an earlier one has."""
+    kept = passages.remove_repeated_passages(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
