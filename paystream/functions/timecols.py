@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Exactly yyyy-MM-dd HH:mm:ss, year 0001 or later.
 FORMATTED_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Exactly yyyy-MM-ddTHH:mm:ssZ, year 0001 or later.
+ISO_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 DIGITS = r"^[0-9]+\z"
 # 9999-12-31 23:59:59.999 UTC in epoch milliseconds.
 MAX_EPOCH_MILLIS = 253402300799999
@@ -37,6 +39,12 @@ def event_timestamp(text: Column | str) -> Column:
     return F.coalesce(formatted, from_millis)
 
 
+def iso_timestamp(text: Column | str) -> Column:
+    """Parse ``yyyy-MM-ddTHH:mm:ssZ`` naming a real calendar time to a TIMESTAMP; anything else gives null."""
+    t = _col(text)
+    return F.when(t.rlike(ISO_TIME), F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+
+
 def epoch_millis(ts: Column | str) -> Column:
     return F.unix_millis(_col(ts))
 

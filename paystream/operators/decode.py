@@ -31,6 +31,11 @@ def one_object(text: Column) -> Column:
         inner.startswith("{") & inner.endswith("}") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1), F.lit(False))
 
 
+def object_keys(text: Column) -> Column:
+    """The keys of a payload that is exactly one JSON object, in double quotes; null for any other text."""
+    return F.when(one_object(text), F.map_keys(F.from_json(text, "map<string,string>", PARSE_OPTIONS)))
+
+
 def _infinite(value: Column) -> Column:
     return F.coalesce(F.abs(value) == F.lit(float("inf")), F.lit(False))
 
@@ -40,6 +45,14 @@ def _usable(field: T.StructField, value: Column) -> Column:
     return F.when(~_infinite(value), value) if isinstance(field.dataType, T.DoubleType) else value
 
 
+def decode_records(messages: DataFrame, contract: Contract) -> DataFrame:
+    """Each payload typed by the contract as one struct, ``record``, with the values that ``decode_transactions`` gives."""
+    schema = contract.schema()
+    record = F.from_json(_text(), schema, PARSE_OPTIONS)
+    fields = [_usable(f, F.col(f"{RECORD}.{f.name}")).alias(f.name) for f in schema.fields]
+    return messages.select(record.alias(RECORD)).select(F.when(F.col(RECORD).isNotNull(), F.struct(*fields)).alias("record"))
+
+
 def decode_transactions(
     messages: DataFrame,
     contract: Contract,
@@ -114,7 +127,7 @@ def validate_records(
 
 def payload_version(text: Column, marker_field: str = "channel") -> Column:
     """2 when the payload object has ``marker_field``, 1 for other objects, else null."""
-    keys = F.when(one_object(text), F.json_object_keys(text))
+    keys = object_keys(text)
     return F.when(keys.isNull(), F.lit(None).cast("int")).when(
         F.array_contains(keys, marker_field), F.lit(2)
     ).otherwise(F.lit(1))
@@ -136,7 +149,7 @@ def decode_versions(
     staged = messages.select(
         *keep,
         F.from_json(text, schema, PARSE_OPTIONS).alias(RECORD),
-        F.when(one_object(text), F.json_object_keys(text)).alias("_keys"),
+        object_keys(text).alias("_keys"),
     )
     cols = []
     for f in schema.fields:

@@ -63,6 +63,11 @@ class Inputs:
     def new_ledger_rows(self) -> DataFrame:
         return quality.ledger_new_rows(self.event_rows(), self.ledger().select("transactionId"))
 
+    def rebuilt_ledger(self) -> DataFrame:
+        """What the ledger would hold from the messages alone: accepted rows, one per id."""
+        accepted = quality.with_constraint_reasons(self.event_rows()).filter("accepted").drop("accepted", "reasons")
+        return quality.as_ledger_rows(quality.dedupe_transactions(accepted))
+
     def loaded_ledger(self) -> DataFrame:
         """The ledger after a batch load of all messages: stored rows plus new ones."""
         return self.ledger().unionByName(self.new_ledger_rows())

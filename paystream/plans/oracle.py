@@ -451,7 +451,83 @@ DECODE_VERSIONS = (
     "ELSE 1 END AS INT) AS version FROM decoded"
 )
 
+_IS_FRAUD = "transactionId IN (SELECT transactionId FROM disputes WHERE is_fraud)"
+
+COMPROMISE_POINTS = (
+    f"WITH {LOADED_CTE}, r AS (SELECT *, {_IS_FRAUD} AS fraud FROM loaded "
+    "WHERE userId IS NOT NULL AND merchantId IS NOT NULL AND transactionTime IS NOT NULL), "
+    "victims AS (SELECT userId, min(transactionTime) AS firstFraud FROM r WHERE fraud GROUP BY userId), "
+    "m AS (SELECT merchantId, count(DISTINCT r.userId) AS users, "
+    "count(DISTINCT CASE WHEN transactionTime < firstFraud THEN r.userId END) AS exposedVictims "
+    "FROM r LEFT JOIN victims v ON v.userId = r.userId GROUP BY merchantId) "
+    "SELECT merchantId, users, exposedVictims, exposedVictims / users AS exposedShare, "
+    "(exposedVictims / users) / nullif((SELECT count(*) FROM victims) / (SELECT count(DISTINCT userId) FROM r), 0) AS lift FROM m"
+)
+
+ALERT_RULE_QUALITY = (
+    f"WITH {DEDUPED_CTE}, alerts AS (SELECT 'amount_anomaly' AS rule, transactionId FROM ({AMOUNT_ANOMALIES}) "
+    f"UNION SELECT 'velocity_burst', transactionId FROM ({VELOCITY_BURSTS}) "
+    f"UNION SELECT 'quick_refund', refundId FROM ({QUICK_REFUNDS})), "
+    "flags AS (SELECT * FROM alerts UNION SELECT 'any', transactionId FROM alerts), "
+    f"total AS (SELECT count(*) AS frauds FROM deduped WHERE {_IS_FRAUD}), "
+    f"counted AS (SELECT rule, count(*) AS flagged, count(*) FILTER (WHERE {_IS_FRAUD}) AS hits FROM flags GROUP BY rule) "
+    "SELECT rule, coalesce(flagged, 0) AS flagged, coalesce(hits, 0) AS hits, frauds, hits / nullif(flagged, 0) AS precision, "
+    "coalesce(hits, 0) / nullif(frauds, 0) AS recall "
+    "FROM (VALUES ('amount_anomaly'), ('velocity_burst'), ('quick_refund'), ('any')) rules(rule) LEFT JOIN counted USING (rule), total"
+)
+
+PAYLOAD_FIELD_DRIFT = (
+    "WITH raw AS (SELECT \"timestamp\", CASE WHEN value IS NOT NULL THEN decode(value) END AS txt FROM txn_messages), "
+    "obj AS (SELECT \"timestamp\", CAST(txt AS JSON) AS j FROM raw WHERE json_valid(txt) AND json_type(txt) = 'OBJECT'), "
+    "found AS (SELECT \"timestamp\", e.key AS field, CASE WHEN e.type IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL') THEN lower(e.type) "
+    "WHEN e.type = 'VARCHAR' THEN 'string' ELSE 'number' END AS valueType FROM obj, json_each(obj.j) e), "
+    "latest AS (SELECT schema_text FROM schema_versions WHERE subject = 'card_txn_raw-value' ORDER BY version DESC LIMIT 1) "
+    "SELECT field, valueType, count(*) AS messages, min(\"timestamp\") AS firstSeen, max(\"timestamp\") AS lastSeen, "
+    "field IN (SELECT unnest(CAST(json_extract_string(schema_text, '$.fields[*].name') AS VARCHAR[])) FROM latest) AS declared "
+    "FROM found GROUP BY ALL"
+)
+
+_FILLABLE = _LEDGER_TEXT.split(", ")[1:]
+
+LEDGER_REPAIR = (
+    f"WITH topic AS (SELECT * REPLACE (CASE WHEN NOT isnan(amount) THEN amount END AS amount) FROM ({LEDGER_REBUILD})) "
+    "SELECT l.transactionId, " + ", ".join(f"coalesce(l.{c}, t.{c}) AS {c}" for c in _FILLABLE) + ", list_filter(["
+    + ", ".join(f"CASE WHEN l.{c} IS NULL AND t.{c} IS NOT NULL THEN '{c}' END" for c in _FILLABLE)
+    + "], lambda x: x IS NOT NULL) AS filledColumns FROM txn_ledger l LEFT JOIN topic t ON t.transactionId = l.transactionId"
+)
+
+QUARANTINE_RELOAD = (
+    f"WITH {DECODED_CTE}, {LOADED_CTE}, late AS (SELECT *, CAST(try_strptime(transactionTime, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMP) AS ts "
+    "FROM decoded WHERE transactionId IS NOT NULL "
+    + "".join(f"AND coalesce(length({c}), 0) <= {w} " for c, w in _WIDTHS)
+    + "AND regexp_full_match(transactionTime, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')), "
+    f"ranked AS (SELECT *, row_number() OVER (PARTITION BY transactionId ORDER BY ts, {_ORDER_REST}) AS rn FROM late WHERE ts IS NOT NULL) "
+    "SELECT transactionId, userId, merchantId, amount, epoch_ms(ts) AS transactionTime, transactionType, location, paymentMethod, "
+    "isInternational, currency FROM ranked WHERE rn = 1 AND transactionId NOT IN (SELECT transactionId FROM loaded)"
+)
+
+REPORTING_REFRESH = (
+    f"WITH {LOADED_CTE} SELECT 'ledger' AS table_name, count(*) AS rows, count(*) AS transactionCount FROM loaded "
+    "UNION ALL SELECT 'aggregates', (SELECT count(*) FROM (SELECT DISTINCT merchantId FROM loaded)), count(*) FROM loaded "
+    "UNION ALL SELECT 'time_series', (SELECT count(*) FROM (SELECT DISTINCT merchantId, CAST(ts AS DATE) FROM lt WHERE ts IS NOT NULL)), "
+    "count(*) FILTER (WHERE ts IS NOT NULL) FROM lt "
+    "UNION ALL SELECT 'kpis', (SELECT count(*) FROM (SELECT DISTINCT merchantId, currency FROM loaded)), count(*) FROM loaded"
+)
+
+# After an undisturbed run, what is saved and what is published are the totals of all messages.
+CHECKPOINT_AUDIT = (
+    "SELECT merchantId, totalAmount AS stateAmount, transactionCount AS stateCount, totalAmount AS publishedAmount, "
+    f"transactionCount AS publishedCount, true AS agrees FROM ({MERCHANT_TOTALS})"
+)
+
 ORACLES = {
+    "checkpoint_audit": CHECKPOINT_AUDIT,
+    "compromise_points": COMPROMISE_POINTS,
+    "alert_rule_quality": ALERT_RULE_QUALITY,
+    "payload_field_drift": PAYLOAD_FIELD_DRIFT,
+    "ledger_repair": LEDGER_REPAIR,
+    "quarantine_reload": QUARANTINE_RELOAD,
+    "reporting_refresh": REPORTING_REFRESH,
     "decode_versions": DECODE_VERSIONS,
     "ledger_batch_load": LOADED_LEDGER,
     "ledger_ingest_stream": LEDGER_INGEST_STREAM,

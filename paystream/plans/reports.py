@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.functions import contract as contracts
-from paystream.operators import approx, decode, encode, enrich, metrics, models, patterns, quality, sampling
+from paystream.operators import approx, decode, drift, encode, enrich, exposure, metrics, models, patterns, quality, sampling
 from paystream.plans.inputs import ENVELOPE_KEEP, Inputs
 from paystream.sinks import ledger as ledger_sink
+from paystream.sinks import upkeep
 from paystream.sinks.topic import publish_to_folder
 from paystream.sources import ledger as ledger_source
 from paystream.sources.ledger import LedgerStore
@@ -33,8 +34,7 @@ def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload parsed by the contract into one struct column, before flattening."""
     src = Inputs(spark, data_dir)
-    text = F.col("value").cast("string")
-    return src.messages().select(F.from_json(text, src.contract.schema(), {"mode": "PERMISSIVE"}).alias("record"))
+    return decode.decode_records(src.messages(), src.contract)
 
 
 def encode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,12 @@ def schema_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.schema_fields(Inputs(spark, data_dir).table("schema_versions"))
 
 
+def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field found in payloads with its value types, to spot what the contract doesn't expect."""
+    src = Inputs(spark, data_dir)
+    return drift.payload_field_drift(src.messages(), src.contract)
+
+
 # --- merchant totals ---------------------------------------------------------
 
 def merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,6 +349,19 @@ def risk_tier_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.risk_tier_alert_rates(rows, src.merchants(), _alerts(src, rows))
 
 
+def alert_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the alert rules, judged by fraud disputes."""
+    src = Inputs(spark, data_dir)
+    rows = src.deduped(materialize=True)
+    return exposure.alert_rule_quality(rows, _alerts(src, rows), src.table("disputes"))
+
+
+def compromise_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants whose users became victims of fraud more often than others."""
+    src = Inputs(spark, data_dir)
+    return exposure.compromise_points(src.loaded_ledger(), src.table("disputes"))
+
+
 # --- models ----------------------------------------------------------------------
 
 # Transactions before this moment (UTC) train the fraud model; later ones are scored out of sample.
@@ -399,10 +418,36 @@ def ledger_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the ledger with a typed table rebuilt from the messages alone."""
     src = Inputs(spark, data_dir)
-    accepted = quality.with_constraint_reasons(src.event_rows()).filter("accepted").drop("accepted", "reasons")
-    rows = quality.as_ledger_rows(quality.dedupe_transactions(accepted))
     run = new_run_dir(spark, "ledger_rebuild")
-    return ledger_sink.rebuild_ledger(spark, rows, "rebuilt_ledger", f"{run}/ledger")
+    return ledger_sink.rebuild_ledger(spark, src.rebuilt_ledger(), "rebuilt_ledger", f"{run}/ledger")
+
+
+def ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ledger with missing values filled from the messages, written as a table of its own."""
+    src = Inputs(spark, data_dir)
+    path = f"{new_run_dir(spark, 'ledger_repair')}/ledger"
+    rows = upkeep.repaired_ledger(src.ledger(), src.rebuilt_ledger())
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def quarantine_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all messages, then recover quarantined rows with a readable time: the rows that this adds to the ledger."""
+    src = Inputs(spark, data_dir)
+    run = new_run_dir(spark, "quarantine_reload")
+    store = LedgerStore(increments=f"{run}/ledger", snapshot=src.path("txn_ledger"))
+    ledger_sink.load_batch(src.messages(), src.contract, store, f"{run}/quarantine", f"{run}/_staging")
+    refused = spark.read.parquet(f"{run}/quarantine").drop("load")
+    return upkeep.reload_quarantined(refused, store, f"{run}/quarantine_left", f"{run}/_staging_reload")
+
+
+def reporting_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all messages into the ledger and rewrite the reporting tables from that state; how many rows and transactions each has."""
+    run = new_run_dir(spark, "reporting_refresh")
+    src = Inputs(spark, data_dir)
+    store = LedgerStore(increments=f"{run}/ledger", snapshot=src.path("txn_ledger"))
+    loaded = ledger_sink.load_batch(src.messages(), src.contract, store, f"{run}/quarantine", f"{run}/_staging")
+    return upkeep.refresh_reporting_tables(loaded, run)
 
 
 def daily_kpis_store(spark: SparkSession, data_dir: str) -> DataFrame:

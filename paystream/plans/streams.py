@@ -7,6 +7,8 @@ session's checkpoint root, and returns the written result read back.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from paystream.operators import patterns
 from paystream.plans.inputs import Inputs
 from paystream.sources import topic
 from paystream.sources.ledger import LEDGER_COLUMNS, LedgerStore
-from paystream.streaming import jobs, state
+from paystream.streaming import audit, jobs, state
 from paystream.streaming.runner import await_all, drain, new_run_dir, start
 
 
@@ -205,16 +207,31 @@ def totals_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/totals").select("batch_id", "key", "value")
 
 
-def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fan-out stopped after half of the messages and resumed from its checkpoints: the totals it then holds."""
-    src = Inputs(spark, data_dir)
-    run = new_run_dir(spark, "stream_restart")
-    landing = f"{run}/landing"
+def _landed_in_portions(src: Inputs, landing: str) -> Iterator[DataFrame]:
+    """The messages' first half, in file order, as a stream; then the same stream after the rest has arrived too."""
     rows = src.messages(spread=False).withColumn("_pos", F.monotonically_increasing_id())
     cut = rows.agg(F.percentile_approx("_pos", 0.5)).first()[0]
-    ledger = _ledger_for(src, run)
     halves = [rows.filter(F.col("_pos") <= cut), rows.filter(F.col("_pos") > cut)] if cut is not None else [rows]
     for k, half in enumerate(halves):
         half.drop("_pos").write.parquet(f"{landing}/part-{k}")
-        run_fan_out(spark, topic.stream_dump(spark, landing, max_files_per_trigger=1, recursive=True), src.contract, ledger, run)
+        yield topic.stream_dump(src.spark, landing, max_files_per_trigger=1, recursive=True)
+
+
+def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fan-out stopped after half of the messages and resumed from its checkpoints: the totals it then holds."""
+    src = Inputs(spark, data_dir)
+    run = new_run_dir(spark, "stream_restart")
+    ledger = _ledger_for(src, run)
+    for messages in _landed_in_portions(src, f"{run}/landing"):
+        run_fan_out(spark, messages, src.contract, ledger, run)
     return jobs.latest_totals(spark.read.parquet(f"{run}/totals"))
+
+
+def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the running totals half-way, resume them, and compare what their checkpoint holds with what they published."""
+    src = Inputs(spark, data_dir)
+    run = new_run_dir(spark, "checkpoint_audit")
+    for messages in _landed_in_portions(src, f"{run}/landing"):
+        drain(jobs.start_totals_publish(jobs.decoded_stream(messages, src.contract), f"{run}/totals", f"{run}/_chk"))
+    published = jobs.latest_totals(spark.read.parquet(f"{run}/totals"))
+    return audit.audit_totals(audit.saved_totals(spark, f"{run}/_chk"), published)

@@ -8,7 +8,7 @@ import pytest
 
 from paystream.plans import oracle, reports, streams
 
-TABLES = ["txn_messages", "txn_ledger", "merchants", "accounts", "events", "customer", "nation", "region", "send_log"]
+TABLES = ["txn_messages", "txn_ledger", "merchants", "accounts", "events", "customer", "nation", "region", "send_log", "disputes", "schema_versions"]
 
 
 def _norm(v):
