@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from paystream.operators import patterns
 from paystream.plans.inputs import Inputs
+from paystream.sinks.totals import TotalsStore
 from paystream.sources import topic
 from paystream.sources.ledger import LEDGER_COLUMNS, LedgerStore
-from paystream.streaming import audit, jobs, state
+from paystream.streaming import audit, jobs
+from paystream.streaming.bursts import latest_bursts
 from paystream.streaming.runner import await_all, drain, new_run_dir, start
 
 
@@ -38,8 +40,9 @@ def merchant_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def totals_store(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Inputs(spark, data_dir)
     run = new_run_dir(spark, "totals_store")
-    drain(jobs.start_totals_store(_decoded(src), f"{run}/store", f"{run}/_chk"))
-    return jobs.read_totals_store(spark, f"{run}/store")
+    store = TotalsStore(f"{run}/store")
+    drain(jobs.start_totals_store(_decoded(src), store, f"{run}/_chk"))
+    return store.read(spark)
 
 
 def run_fan_out(spark: SparkSession, messages: DataFrame, contract, ledger: LedgerStore, run: str,
@@ -140,8 +143,8 @@ def streaming_velocity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Inputs(spark, data_dir)
     run = new_run_dir(spark, "streaming_velocity_bursts")
     rows = _deduped_stream(src, _deduped_table(src, run))
-    drain(jobs.start_velocity(rows, f"{run}/bursts", f"{run}/_chk"))
-    return jobs.latest_bursts(spark.read.parquet(f"{run}/bursts"))
+    drain(jobs.start_velocity(rows, f"{run}/rows", f"{run}/bursts", f"{run}/_chk"))
+    return latest_bursts(spark.read.parquet(f"{run}/bursts"))
 
 
 def streaming_quick_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,10 +165,6 @@ def streaming_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(patterns.RULE_ANOMALY).alias("rule"), "transactionId", "userId",
         F.col("transactionTimestamp").alias("eventTime"),
     )
-    bursts = state.velocity_stream(_deduped_stream(src, path)).select(
-        F.lit(patterns.RULE_BURST).alias("rule"), "transactionId", "userId",
-        F.col("transactionTimestamp").alias("eventTime"),
-    )
     pairs = jobs.quick_refund_stream(_deduped_stream(src, path), _deduped_stream(src, path)).select(
         F.lit(patterns.RULE_QUICK_REFUND).alias("rule"), F.col("refundId").alias("transactionId"), "userId",
         F.col("refundTime").alias("eventTime"),
@@ -174,8 +173,10 @@ def streaming_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     # One folder per rule: each query commits its own files.
     queries = [
         jobs.start_alerts(df, f"{alerts_dir}/{name}", f"{run}/_staging_{name}", f"{run}/_chk_{name}", f"alerts_{name}")
-        for name, df in (("anomaly", anomalies), ("burst", bursts), ("quick_refund", pairs))
+        for name, df in (("anomaly", anomalies), ("quick_refund", pairs))
     ]
+    queries.append(jobs.start_burst_alerts(
+        _deduped_stream(src, path), f"{run}/rows", f"{alerts_dir}/burst", f"{run}/_staging_burst", f"{run}/_chk_burst", "alerts_burst"))
     await_all(queries)
     return spark.read.parquet(f"{alerts_dir}/*")
 

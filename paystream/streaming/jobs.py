@@ -12,8 +12,9 @@ from paystream.functions.contract import Contract
 from paystream.functions.money import money_sum
 from paystream.operators import decode, enrich, metrics, patterns, quality
 from paystream.sinks.batches import append_absent, write_absent, write_batch
+from paystream.sinks.totals import TotalsStore
 from paystream.sources.ledger import LEDGER_COLUMNS, LedgerStore
-from paystream.streaming import state
+from paystream.streaming.bursts import burst_counter
 from paystream.streaming.runner import start
 
 ENVELOPE_KEEP = ("partition", "offset", "timestamp")
@@ -47,49 +48,10 @@ def latest_totals(published: DataFrame) -> DataFrame:
     return metrics.decode_totals(latest)
 
 
-def upsert_totals(store_dir: str):
-    """A foreachBatch function keeping the latest totals row per merchant.
-
-    Version N of the table is written from version < N plus batch N, so a
-    retried batch rewrites the same version and changes nothing.
-    """
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = metrics.decode_totals(batch) if "value" in batch.columns else batch.select(*metrics.TOTALS_COLUMNS)
-        rows = rows.persist()
-        try:
-            _write_version(spark, rows, batch_id)
-        finally:
-            rows.unpersist()
-
-    def _write_version(spark, rows: DataFrame, batch_id: int) -> None:
-        try:
-            versions = spark.read.parquet(store_dir).filter(F.col("version") < batch_id)
-            last = versions.agg(F.max("version")).first()[0]
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            last = None
-        merged = rows
-        if last is not None:
-            current = spark.read.parquet(f"{store_dir}/version={last}")
-            kept = current.join(rows.select("merchantId"), current["merchantId"].eqNullSafe(rows["merchantId"]), "left_anti")
-            merged = kept.unionByName(rows)
-        merged.write.mode("overwrite").parquet(f"{store_dir}/version={batch_id}")
-
-    return upsert
-
-
-def read_totals_store(spark, store_dir: str) -> DataFrame:
-    versions = spark.read.parquet(store_dir)
-    last = versions.agg(F.max("version")).first()[0]
-    return versions.filter(F.col("version") == last).select(*metrics.TOTALS_COLUMNS)
-
-
-def start_totals_store(decoded: DataFrame, store_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_totals_store(decoded: DataFrame, store: TotalsStore, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the latest totals per merchant in a table."""
     totals = metrics.merchant_totals(decoded)
-    return start(totals.writeStream.outputMode("update").foreachBatch(upsert_totals(store_dir)), checkpoint, trigger, "totals_store")
+    return start(totals.writeStream.outputMode("update").foreachBatch(store.apply), checkpoint, trigger, "totals_store")
 
 
 # --- ledger ingest -------------------------------------------------------------
@@ -215,18 +177,13 @@ def start_anomalies(rows: DataFrame, stats: DataFrame, out_dir: str, checkpoint:
     return start(out.writeStream.format("parquet").option("path", out_dir), checkpoint, trigger)
 
 
-def start_velocity(rows: DataFrame, out_dir: str, checkpoint: str, n: int = 3, span_seconds: int = 3600,
-                   lateness: str = "3 days", trigger: dict | None = None) -> StreamingQuery:
-    out = state.velocity_stream(rows, n, span_seconds, lateness)
-    return start(out.writeStream.format("parquet").option("path", out_dir), checkpoint, trigger)
+def start_velocity(rows: DataFrame, store_dir: str, out_dir: str, checkpoint: str, n: int = 3, span_seconds: int = 3600,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Publish velocity bursts as they form and grow; ``store_dir`` keeps the rows that later ones are counted with."""
+    def publish(flags: DataFrame, batch_id: int) -> None:
+        write_batch(flags, out_dir, batch_id)
 
-
-def latest_bursts(flags: DataFrame) -> DataFrame:
-    """Final flags: the highest count published for each id."""
-    return flags.groupBy("transactionId").agg(
-        F.first("userId").alias("userId"), F.first("transactionTimestamp").alias("transactionTimestamp"),
-        F.max("windowCount").alias("windowCount"),
-    )
+    return start(rows.writeStream.foreachBatch(burst_counter(store_dir, publish, n, span_seconds)), checkpoint, trigger, "velocity")
 
 
 def quick_refund_stream(rows_a: DataFrame, rows_b: DataFrame, span_seconds: int = 3600,
@@ -280,3 +237,14 @@ def publish_alerts_once(alerts_dir: str, staging_dir: str):
 def start_alerts(alerts: DataFrame, alerts_dir: str, staging_dir: str, checkpoint: str, name: str,
                  trigger: dict | None = None) -> StreamingQuery:
     return start(alerts.writeStream.foreachBatch(publish_alerts_once(alerts_dir, staging_dir)), checkpoint, trigger, name)
+
+
+def start_burst_alerts(rows: DataFrame, store_dir: str, alerts_dir: str, staging_dir: str, checkpoint: str, name: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Alert once for each row that becomes part of a velocity burst."""
+    once = publish_alerts_once(alerts_dir, staging_dir)
+
+    def publish(flags: DataFrame, batch_id: int) -> None:
+        once(flags.select(F.lit(patterns.RULE_BURST).alias("rule"), "transactionId", "userId", F.col("transactionTimestamp").alias("eventTime")), batch_id)
+
+    return start(rows.writeStream.foreachBatch(burst_counter(store_dir, publish)), checkpoint, trigger, name)

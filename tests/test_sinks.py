@@ -1,27 +1,29 @@
+import os
+
 import pytest
 
 from paystream.operators import metrics
 from paystream.sinks import ledger as ledger_sink
 from paystream.sinks.batches import append_absent
+from paystream.sinks.totals import TotalsStore
 from paystream.sources.ledger import LEDGER_SCHEMA
-from paystream.streaming import jobs
 
 TOTALS = "merchantId string, totalAmount double, transactionCount bigint"
 
 
-def test_totals_store_upsert_and_retry(spark, tmp_path):
-    store = str(tmp_path / "store")
-    upsert = jobs.upsert_totals(store)
-    upsert(spark.createDataFrame([("m1", 1.0, 1), ("m2", 2.0, 1)], TOTALS), 0)
-    upsert(spark.createDataFrame([("m1", 3.0, 2), (None, None, 1)], TOTALS), 1)
-    first = sorted(jobs.read_totals_store(spark, store).collect(), key=lambda r: str(r.merchantId))
-    upsert(spark.createDataFrame([("m1", 3.0, 2), (None, None, 1)], TOTALS), 1)
-    again = sorted(jobs.read_totals_store(spark, store).collect(), key=lambda r: str(r.merchantId))
-    assert first == again
-    assert {tuple(r) for r in first} == {("m1", 3.0, 2), ("m2", 2.0, 1), (None, None, 1)}
-    upsert(spark.createDataFrame([(None, 5.0, 2)], TOTALS), 2)
-    latest = {r.merchantId: r.transactionCount for r in jobs.read_totals_store(spark, store).collect()}
-    assert latest == {"m1": 2, "m2": 1, None: 2}
+@pytest.mark.parametrize("renew_after", [1, 2, 20])
+def test_totals_store_keeps_the_latest_of_each_merchant(spark, tmp_path, renew_after):
+    store = TotalsStore(str(tmp_path / "store"), renew_after)
+    assert store.read(spark).count() == 0
+    latest = {}
+    batches = [[("m1", 1.0, 1), ("m2", 2.0, 1)], [("m1", 3.0, 2), (None, None, 1)], [(None, 5.0, 2)], [], [("m2", 0.5, 2), ("m3", 1.0, 1)]]
+    for k, rows in enumerate(batches):
+        for _ in range(2):  # the second is a retry
+            store.apply(spark.createDataFrame(rows, TOTALS), k)
+            latest |= {r[0]: r for r in rows}
+            assert {tuple(r) for r in store.read(spark).collect()} == set(latest.values())
+    # Only the first batch of a generation copies the table.
+    assert len(os.listdir(tmp_path / "store/base")) == -(-len(batches) // renew_after)
 
 
 def test_daily_store_rerun_replaces_days(spark, tmp_path):

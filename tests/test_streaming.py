@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from paystream.operators import decode, patterns
 from paystream.sources import topic
 from paystream.sources.ledger import LEDGER_SCHEMA, LedgerStore
-from paystream.streaming import jobs, state
+from paystream.streaming import jobs
+from paystream.streaming.bursts import burst_counter, latest_bursts
 from paystream.streaming.runner import await_all, drain
 from tests.conftest import ts, txn
 
@@ -124,12 +125,17 @@ def test_velocity_stream_matches_batch_on_out_of_order_input(spark, contract, tm
         batches[i % 3].append(txn(transactionId=f"x{i}", userId="u" if i % 4 else "v", transactionTime=f"2024-01-01 {t}"))
     land(str(tmp_path / "in"), batches)
     stream = jobs.decoded_stream(topic.stream_dump(spark, str(tmp_path / "in"), max_files_per_trigger=1), contract)
-    drain(jobs.start_velocity(stream, str(tmp_path / "out"), str(tmp_path / "chk")))
-    got = {r.transactionId: r.windowCount for r in jobs.latest_bursts(spark.read.parquet(str(tmp_path / "out"))).collect()}
+    drain(jobs.start_velocity(stream, str(tmp_path / "rows"), str(tmp_path / "out"), str(tmp_path / "chk")))
+    published = spark.read.parquet(str(tmp_path / "out"))
+    got = {r.transactionId: r.windowCount for r in latest_bursts(published).collect()}
     rows = decode.with_event_time(decode.decode_transactions(topic.read_dump(spark, str(tmp_path / "in")), contract))
     want = {r.transactionId: r.windowCount for r in patterns.velocity_bursts(rows).collect()}
     assert got == want and len(want) > 3
-    assert state.BURST_OUTPUT.names == ["transactionId", "userId", "transactionTimestamp", "windowCount"]
+    # A batch that is repeated after a failure counts its rows once and publishes the same.
+    last = decode.with_event_time(decode.decode_transactions(topic.read_dump(spark, str(tmp_path / "in/batch-002.parquet")), contract))
+    again = []
+    burst_counter(str(tmp_path / "rows"), lambda flags, batch_id: again.extend(flags.collect()))(last, 2)
+    assert {tuple(r) for r in again} == {tuple(r)[:4] for r in published.filter("batch_id = 2").collect()} != set()
 
 
 def test_stream_dedupe_keeps_first_arrival(spark, contract, tmp_path):
