@@ -11,9 +11,12 @@ def publish_to_folder(envelopes: DataFrame, path: str, compression: str = "gzip"
 
 
 def publish_to_kafka(envelopes: DataFrame, bootstrap_servers: str, topic: str, options: dict[str, str] | None = None) -> None:
-    """Write envelopes to a Kafka topic, gzip-compressed (needs the spark-sql-kafka package)."""
+    """Write envelopes to a Kafka topic, gzip-compressed (needs the spark-sql-kafka package).
+
+    Without a column ``partition``, the topic deals the keys to its partitions.
+    """
     w = (
-        envelopes.select("key", "value", "partition").write.format("kafka")
+        envelopes.select(*[c for c in ("key", "value", "partition") if c in envelopes.columns]).write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)
         .option("kafka.compression.type", "gzip")

@@ -84,6 +84,26 @@ class LedgerStore:
         rows.select(*LEDGER_COLUMNS).write.mode("append").parquet(self.increments)
 
 
+@dataclass(frozen=True)
+class JdbcLedger:
+    """A relational ledger table that batches and streams can be loaded into like a ``LedgerStore``."""
+
+    url: str
+    table: str
+    properties: dict[str, str]
+    batch_size: int = 10_000
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.jdbc(self.url, self.table, properties=self.properties).select(*LEDGER_COLUMNS)
+
+    def ids(self, spark: SparkSession) -> DataFrame:
+        """All stored ids; the database sends no other column."""
+        return self.read(spark).select("transactionId")
+
+    def append(self, rows: DataFrame) -> None:
+        rows.select(*LEDGER_COLUMNS).write.option("batchsize", str(self.batch_size)).jdbc(self.url, self.table, "append", self.properties)
+
+
 def ledger_scan(ledger: DataFrame) -> DataFrame:
     """Every stored row, as stored."""
     return ledger.select(*LEDGER_COLUMNS)

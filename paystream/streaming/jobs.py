@@ -3,6 +3,8 @@ output/checkpoint folders, and returns the started query."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from paystream.functions.money import money_sum
 from paystream.operators import decode, enrich, metrics, patterns, quality
 from paystream.sinks.batches import append_absent, write_absent, write_batch
 from paystream.sinks.totals import TotalsStore
-from paystream.sources.ledger import LEDGER_COLUMNS, LedgerStore
+from paystream.sources.ledger import LEDGER_COLUMNS, JdbcLedger, LedgerStore
 from paystream.streaming.bursts import burst_counter
 from paystream.streaming.runner import start
 
@@ -31,13 +33,21 @@ def decoded_stream(messages: DataFrame, contract: Contract) -> DataFrame:
 
 # --- running totals ------------------------------------------------------------
 
-def start_totals_publish(decoded: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_totals_publish(decoded: DataFrame, out: str | Callable[[DataFrame], None], checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """All-time totals per merchant; each micro-batch publishes the cumulative
-    row of every merchant it touched as a keyed JSON message (update mode)."""
+    row of every merchant it touched as a keyed JSON message (update mode).
+
+    ``out`` is a folder, or a function that sends a batch of messages to a topic. After a failure
+    it may send a batch twice, which leaves each key's last message as it is.
+    """
     totals = metrics.merchant_totals(decoded)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(metrics.encode_totals(batch), out_dir, batch_id)
+        messages = metrics.encode_totals(batch)
+        if callable(out):
+            out(messages)
+        else:
+            write_batch(messages, out, batch_id)
 
     return start(totals.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger, "totals_publish")
 
@@ -56,7 +66,7 @@ def start_totals_store(decoded: DataFrame, store: TotalsStore, checkpoint: str,
 
 # --- ledger ingest -------------------------------------------------------------
 
-def ingest_batch(ledger: LedgerStore, quarantine_dir: str, staging_dir: str):
+def ingest_batch(ledger: LedgerStore | JdbcLedger, quarantine_dir: str, staging_dir: str):
     """A foreachBatch function loading one micro-batch into the ledger.
 
     Refused rows go to the quarantine with their reasons; accepted rows keep
@@ -80,7 +90,7 @@ def ingest_batch(ledger: LedgerStore, quarantine_dir: str, staging_dir: str):
 
 
 def start_ledger_ingest(
-    decoded: DataFrame, ledger: LedgerStore, quarantine_dir: str, staging_dir: str, checkpoint: str,
+    decoded: DataFrame, ledger: LedgerStore | JdbcLedger, quarantine_dir: str, staging_dir: str, checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     writer = decoded.writeStream.foreachBatch(ingest_batch(ledger, quarantine_dir, staging_dir))

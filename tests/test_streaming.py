@@ -65,6 +65,14 @@ def test_running_totals_changelog(spark, contract, tmp_path):
     assert latest == {"m1": (25.5, 3), "m2": (20.0, 2), None: (None, 1)}
 
 
+def test_totals_go_to_any_writer(spark, contract, tmp_path):
+    land(str(tmp_path / "in"), SEQUENCE)
+    stream = topic.stream_dump(spark, str(tmp_path / "in"), max_files_per_trigger=1)
+    sent = []
+    drain(jobs.start_totals_publish(jobs.decoded_stream(stream, contract), lambda messages: sent.append({r.key for r in messages.collect()}), str(tmp_path / "chk")))
+    assert sent == [{"m1", "m2"}, {"m1"}, {"m2", None}, {"m1"}]
+
+
 def test_windowed_totals_drop_late_rows(spark, contract, tmp_path):
     land(str(tmp_path / "in"), SEQUENCE)
     stream = topic.stream_dump(spark, str(tmp_path / "in"), max_files_per_trigger=1)
