@@ -12,9 +12,8 @@ signatures over the whole domain too, and meet there. Parts that are empty in bo
 without telling anything, so there are spare parts, and sets with more empty ones than that
 are cut anew by another hash. No similar pair is lost either way.
 
-In each signature the smallest document is compared with the others first: it settles most
-groups of copies. Documents that share a signature and are still in different components
-follow, until none is left.
+Candidates are not paired one by one. Texts that share signatures are gathered in cells, and a
+cell's texts are compared all at once, by multiplying the matrix of their shingles.
 """
 
 from __future__ import annotations
@@ -29,19 +28,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystream.llm.common import stored
+from paystream.llm.common import WORD, stored
 from paystream.llm.components import connected_components
 from paystream.llm.shingles import mixed, shingle_sets, text_slices
 
-# A shingle is frequent if more than one in so many documents of some batch hold it.
+# A shingle is frequent if more than one in so many texts hold it.
 FREQUENT_ONE_IN = 1500
 # Times that the whole domain is cut anew for sets that leave too many of its parts empty.
 CUTS = 4
-# Pairs left to compare that are compared at once, as a multiple of the rows they come from.
-PAIRS_AT_ONCE = 5
-# Rounds in which cells of about so many documents are compared with one of them.
-ROUNDS = 1
-CELL = 8
+# Texts that are compared with each other at once, and shingles that are counted at a time.
+CELL = 400
+SHINGLES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -140,94 +137,144 @@ def signatures(text: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, percen
     return owner[order], found[order]
 
 
-def frequent_shingles(rows: DataFrame, width: int, one_in: int = FREQUENT_ONE_IN) -> np.ndarray:
-    """Shingles that more than one in ``one_in`` documents hold, and perhaps some more.
+def frequent_shingles(texts: DataFrame, width: int, one_in: int = FREQUENT_ONE_IN) -> np.ndarray:
+    """Shingles that more than one in ``one_in`` texts hold: at most ``one_in`` times as many as a text has shingles.
 
-    What is frequent overall is frequent in at least one slice of the documents, so each slice
-    reports its own: at most ``one_in`` times as many as a document has shingles.
+    What is frequent overall is frequent in some slice of the texts, so slices report only what is
+    frequent in them, and Spark adds that up. A shingle near the limit may be missed; that is
+    harmless, since any choice of frequent shingles gives the same links.
     """
     def frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.concatenate([np.zeros(0, np.uint64), *(shingle_sets(part, width)[1] for _, part in text_slices(batch.column("text")))])
-            values.sort()
-            # In order, a value that occurs more than so many times equals the one so many places on.
-            most = max(3, batch.num_rows // one_in)
-            values = np.unique(values[most:][values[most:] == values[:-most]])
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64))], names=["shingle"])
+            values, counts = np.unique(values, return_counts=True)
+            often = counts > max(1, batch.num_rows // one_in)
+            yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
 
-    found = rows.select("text").mapInArrow(frequent, "shingle long").distinct().toArrow().column("shingle")
+    reported = texts.select("text").mapInArrow(frequent, "shingle long, n long")
+    least = F.greatest(F.lit(3), F.lit(texts.count()) / one_in)
+    found = reported.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > least).select("shingle").toArrow().column("shingle")
     return np.sort(found.to_numpy().view(np.uint64))
 
 
 def _signed(width: int, percent: int, frequent: np.ndarray):
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id")
+            nodes = batch.column("node")
             for start, part in text_slices(batch.column("text")):
                 text, shingles = shingle_sets(part, width)
                 owner, found = signatures(text, shingles, np.bincount(text, minlength=len(part)), percent, frequent)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(part)))]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(found.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([ids.slice(start, len(part)), lists], names=["id", "signatures"])
+                yield pa.RecordBatch.from_arrays([nodes.slice(start, len(part)), lists], names=["node", "signatures"])
     return sign
 
 
-def _similar(width: int, percent: int):
+def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each of some sets of distinct shingles, the first one that a chain of similar sets leads to.
+
+    Counts all common shingles at once, as a product of the matrix of sets and shingles with itself.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    owner, values = owner[order], values[order]
+    new = np.concatenate([[True], values[1:] != values[:-1]])
+    column = np.cumsum(new) - 1
+    held = np.bincount(column)[column] > 1
+    owner, column = owner[held], (np.cumsum(new[held]) - 1)
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, SHINGLES_AT_ONCE):
+        part = slice(*np.searchsorted(column, [first, first + SHINGLES_AT_ONCE]))
+        matrix = np.zeros((len(sets), SHINGLES_AT_ONCE), np.float32)
+        matrix[owner[part], column[part] - first] = 1
+        common += matrix @ matrix.T
+    similar = (100 * common >= percent * (sizes[:, None] + sizes - common)) & (common > 0)
+    np.fill_diagonal(similar, True)
+    group = np.arange(len(sets))
+    while True:
+        lower = np.where(similar, group, len(sets)).min(axis=1)
+        lower = lower[lower]
+        if (lower == group).all():
+            return group
+        group = lower
+
+
+def _compare_cells(width: int, percent: int):
+    """Compares the texts of each cell with each other. Rows come in order of ``centre`` and ``cell``."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, nodes, sets = None, [], []
+        links: list[tuple[int, int]] = []
+
+        def finish() -> None:
+            if len(nodes) > 1:
+                group = similar_groups(sets, percent)
+                links.extend((nodes[k], nodes[g]) for k, g in enumerate(group.tolist()) if k != g)
+
         for batch in batches:
-            for start, part in text_slices(batch.column("text_a")):
-                a, b = shingle_sets(part, width), shingle_sets(batch.column("text_b").slice(start, len(part)).to_pylist(), width)
-                pair, value = np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]])
-                order = np.lexsort((value, pair))
-                pair, value = pair[order], value[order]
-                twice = pair[1:][(value[1:] == value[:-1]) & (pair[1:] == pair[:-1])]
-                common = np.bincount(twice, minlength=len(part))
-                similar = 100 * common >= percent * (np.bincount(pair, minlength=len(part)) - common)
-                rows = batch.slice(start, len(part)).select(["a", "b"])
-                yield rows.filter(pa.array(similar & (common > 0)))
+            keys = list(zip(batch.column("centre").to_pylist(), batch.column("cell").to_pylist(), batch.column("node").to_pylist()))
+            for start, part in text_slices(batch.column("text")):
+                text, shingles = shingle_sets(part, width)
+                found = np.split(shingles, np.cumsum(np.bincount(text, minlength=len(part)))[:-1])
+                for (centre, cell, node), values in zip(keys[start:start + len(part)], found):
+                    if (centre, cell) != current:
+                        finish()
+                        current, nodes, sets = (centre, cell), [], []
+                    nodes.append(node)
+                    sets.append(values)
+            yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links], _LINKS)
+            links.clear()
+        finish()
+        yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links], _LINKS)
     return compare
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose texts are similar enough."""
-    second = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    both = second.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(width, percent), "a long, b long"), "near-links")
+_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
 
+def _links_in_cells(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between similar texts of one cell. ``members`` has ``centre``, ``cell`` and ``node``."""
+    placed = members.join(texts, "node").select("centre", "cell", "node", "text")
+    ordered = placed.repartition("centre", "cell").sortWithinPartitions("centre", "cell")
+    return stored(ordered.mapInArrow(_compare_cells(width, percent), "a long, b long"), "near-links")
 
-def _remaining_links(buckets: DataFrame, links: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Adds links until documents that share a signature are in one component, or compared.
 
-    ``buckets`` has the signatures' documents. Large groups of copies that are just about similar
-    enough need more than one centre: each signature's documents are dealt at random into
-    small cells, and one of each cell is compared with the others. A document has many
-    signatures, and so meets many others in a round. What is still in different components
-    after ``ROUNDS`` rounds, or is little enough before, is compared pair by pair.
+def similar_texts(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join all similar texts, directly or in steps. ``texts`` has a ``node`` for each ``text``.
+
+    Texts that share a signature belong to the group of the smallest node that has it. Groups are
+    dealt at random into cells of about ``CELL`` texts, and all texts of a cell are compared at
+    once. That joins most of what is similar. Only where signatures still connect texts that are
+    not joined, the cells of a large group are compared with each other.
     """
-    for turn in range(ROUNDS + 1):
-        groups = connected_components(links)
-        placed = buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        held = placed.groupBy("signature", "component").agg(F.count("*").alias("n"))
-        unsettled = stored(
-            held.groupBy("signature").agg(F.sum("n").alias("rows"), F.sum(F.col("n") * F.col("n")).alias("inside"))
-            .where(F.col("rows") * F.col("rows") > F.col("inside")), "near-unsettled")
-        rows, pairs = unsettled.agg(F.sum("rows"), F.sum((F.col("rows") * F.col("rows") - F.col("inside")) / 2)).first()
-        if not rows:
-            return links
-        buckets = stored(placed.join(unsettled.select("signature", "rows"), "signature"), "near-buckets")
-        cells = F.when(F.lit(pairs > PAIRS_AT_ONCE * rows and turn < ROUNDS), F.ceil(F.col("rows") / CELL)).otherwise(1)
-        left = buckets.withColumn("cell", F.pmod(F.xxhash64("id", "signature", F.lit(turn)), cells))
-        buckets = buckets.select("signature", "id")
-        if pairs <= PAIRS_AT_ONCE * rows or turn == ROUNDS:
-            others = left.select("signature", "cell", F.col("id").alias("a"), F.col("component").alias("of_a"))
-        else:
-            others = left.groupBy("signature", "cell").agg(F.min(F.struct("id", "component")).alias("m")).select(
-                "signature", "cell", F.col("m.id").alias("a"), F.col("m.component").alias("of_a"))
-        chosen = left.join(others, ["signature", "cell"]).where((F.col("a") < F.col("id")) & (F.col("of_a") != F.col("component")))
-        links = links.unionByName(_compare(chosen.select("a", F.col("id").alias("b")).distinct(), texts, width, percent))
-        if pairs <= PAIRS_AT_ONCE * rows:
-            break
-    return links
+    frequent = frequent_shingles(texts, width)
+    occurrences = (
+        texts.mapInArrow(_signed(width, percent, frequent), "node long, signatures array<long>")
+        .select("node", F.explode("signatures").alias("signature"))
+    )
+    shared = occurrences.groupBy("signature").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
+    buckets = stored(occurrences.join(shared.select("signature", "centre"), "signature"), "near-buckets")
+    members = buckets.select("centre", "node").distinct()
+    sizes = members.groupBy("centre").agg(F.ceil(F.count("*") / CELL).alias("cells"))
+    members = stored(members.join(sizes, "centre").withColumn("cell", F.pmod(F.xxhash64("node", "centre"), "cells")), "near-members")
+    compared = stored(texts.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "near-texts")
+    links = _links_in_cells(members, compared, width, percent)
+
+    large = members.where("cells > 1")
+    if large.isEmpty():
+        return links
+    groups = connected_components(links)
+    open_buckets = (
+        buckets.join(large.select("centre", "node", "cells", "cell"), ["centre", "node"])
+        .join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    )
+    unsettled = open_buckets.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    left = stored(open_buckets.join(unsettled.select("signature"), "signature", "left_semi").select("centre", "node", "cells", "cell").distinct(), "near-open")
+    # Each pair of cells is one new cell.
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)).alias("other")
+    pairs = left.select("centre", "node", "cells", "cell", other).where("cell != other").select(
+        "centre", "node", (F.least("cell", "other") * F.col("cells") + F.greatest("cell", "other")).alias("cell"))
+    return links.unionByName(_links_in_cells(pairs, compared, width, percent))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -241,22 +288,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and get a null component. Ids are whole numbers; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    known = rows.where(F.col("id").isNotNull())
-    frequent = frequent_shingles(known, width)
-    occurrences = (
-        known.mapInArrow(_signed(width, percent, frequent), "id long, signatures array<long>")
-        .select("id", F.explode("signatures").alias("signature"))
-    )
-    shared = occurrences.groupBy("signature").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where(F.col("n") > 1)
-    buckets = stored(occurrences.join(shared.select("signature", "centre"), "signature"), "near-buckets")
-    texts = stored(known.join(buckets.select("id").distinct(), "id", "left_semi").distinct(), "near-texts")
-
-    others = buckets.where(F.col("id") != F.col("centre"))
-    links = _compare(others.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), texts, width, percent)
-    links = _remaining_links(buckets.select("signature", "id"), links, texts, width, percent)
-    groups = connected_components(links)
-    return _sized(rows, width).join(groups, "id", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    # Equal texts are one node, so copies are never compared.
+    nodes = rows.where(F.col("id").isNotNull() & F.col("text").rlike(WORD)).withColumn("node", F.xxhash64("text"))
+    links = similar_texts(nodes.select("node", "text"), width, percent)
+    owned = stored(nodes.select("id", "node").distinct(), "near-nodes")
+    repeated = owned.groupBy("id").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last").join(owned, "id").select(F.col("node").alias("a"), "b")
+    groups = connected_components(links.unionByName(repeated)).withColumnRenamed("id", "node")
+    grouped = owned.join(groups, "node", "left").select("id", F.coalesce("component", "node").alias("component"))
+    first = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
+    found = grouped.join(first, "component").select("id", "component_id").distinct()
+    return _sized(rows, width).join(found, "id", "left").select(
+        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
 def _sized(rows: DataFrame, width: int) -> DataFrame:
