@@ -234,7 +234,7 @@ _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 def _links_in_cells(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between similar texts of one cell. ``members`` has ``centre``, ``cell`` and ``node``."""
-    placed = members.join(texts, "node").select("centre", "cell", "node", "text")
+    placed = members.join(texts.hint("merge"), "node").select("centre", "cell", "node", "text")
     ordered = placed.repartition("centre", "cell").sortWithinPartitions("centre", "cell")
     return stored(ordered.mapInArrow(_compare_cells(width, percent), "a long, b long"), "near-links")
 
@@ -253,11 +253,12 @@ def similar_texts(texts: DataFrame, width: int, percent: int) -> DataFrame:
         .select("node", F.explode("signatures").alias("signature"))
     )
     shared = occurrences.groupBy("signature").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
-    buckets = stored(occurrences.join(shared.select("signature", "centre"), "signature"), "near-buckets")
+    # Shared signatures and their texts grow with the corpus, so they are never broadcast, however few they look.
+    buckets = stored(occurrences.join(shared.select("signature", "centre").hint("merge"), "signature"), "near-buckets")
     members = buckets.select("centre", "node").distinct()
     sizes = members.groupBy("centre").agg(F.ceil(F.count("*") / CELL).alias("cells"))
     members = stored(members.join(sizes, "centre").withColumn("cell", F.pmod(F.xxhash64("node", "centre"), "cells")), "near-members")
-    compared = stored(texts.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "near-texts")
+    compared = stored(texts.join(members.select("node").distinct().hint("merge"), "node", "left_semi").dropDuplicates(["node"]), "near-texts")
     links = _links_in_cells(members, compared, width, percent)
 
     large = members.where("cells > 1")
