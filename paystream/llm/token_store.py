@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -109,25 +110,30 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_CHARS) ->
         yield ids, texts
 
 
+# What a chunk knows of each document in it: its number in the shard, where its part starts and how long it is.
+DOCUMENT = [pa.field("ordinal", pa.int64()), pa.field("doc_id", pa.int64()), pa.field("at", pa.int32()), pa.field("n", pa.int32()), pa.field("whole", pa.bool_())]
+
+
 def _chunks(tokenizer: str, end_id: int, chunk_ids: int):
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([
-            ("shard", pa.int32()), ("chunk", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int32()), ("planes", pa.list_(pa.binary())),
-            ("documents", pa.list_(pa.struct([("ordinal", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()), ("n", pa.int32()), ("whole", pa.bool_())])))])
+        schema = pa.schema([("shard", pa.int32()), ("chunk", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int32()),
+                            ("planes", pa.list_(pa.binary())), ("documents", pa.list_(pa.struct(DOCUMENT)))])
         shard, end = TaskContext.get().partitionId(), np.asarray([end_id], "<u4").tobytes()
         held, documents, room, chunk, ordinal = [], [], chunk_ids * 4, 0, 0
 
         def row() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(held), "<u4")
-            return pa.RecordBatch.from_pylist([{"shard": shard, "chunk": chunk, "first": chunk * chunk_ids, "n_ids": len(ids),
-                                                "planes": to_planes(ids), "documents": documents}], schema)
+            inside = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*documents), DOCUMENT)], fields=DOCUMENT)
+            values = [[shard], [chunk], [chunk * chunk_ids], [len(ids)], [to_planes(ids)]]
+            columns = [pa.array(v, f.type) for v, f in zip(values, schema)]
+            return pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), inside)], schema=schema)
 
         for ids, texts in text_batches(batches):
             for doc_id, data in zip(ids, encoder(tokenizer).encode(texts)):
                 data, at = data + end, 0
                 while at < len(data):
                     part = data[at:at + room]
-                    documents.append({"ordinal": ordinal, "doc_id": doc_id, "at": chunk_ids - room // 4, "n": len(part) // 4, "whole": len(part) == len(data)})
+                    documents.append((ordinal, doc_id, chunk_ids - room // 4, len(part) // 4, len(part) == len(data)))
                     held.append(part)
                     at, room = at + len(part), room - len(part)
                     if not room:
@@ -158,13 +164,14 @@ def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("shard", pa.int32()), ("ordinal", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int64()), ("n", pa.int64()),
                         ("crc", pa.int64()), ("part", pa.binary())])
     for batch in batches:
-        for row in batch.to_pylist():
-            ids, out = from_planes(row["planes"]), []
-            for d in row["documents"]:
-                data = ids[d["at"]:d["at"] + d["n"]].tobytes()
-                out.append({"shard": row["shard"], "ordinal": d["ordinal"], "doc_id": d["doc_id"], "at": row["first"] + d["at"], "n": d["n"],
-                            "crc": zlib.crc32(data) if d["whole"] else None, "part": None if d["whole"] else data})
-            yield pa.RecordBatch.from_pylist(out, schema)
+        for k in range(batch.num_rows):
+            ids = from_planes(batch.column("planes")[k].as_py())
+            ordinal, doc_id, at, n, whole = batch.column("documents")[k].values.flatten()
+            parts = [(ids[a:a + m], w) for a, m, w in zip(at.to_pylist(), n.to_pylist(), whole.to_pylist())]
+            yield pa.RecordBatch.from_arrays([
+                pa.repeat(batch.column("shard")[k], len(parts)), ordinal, doc_id, pc.add(at.cast(pa.int64()), batch.column("first")[k]), n.cast(pa.int64()),
+                pa.array([zlib.crc32(p) if w else None for p, w in parts], pa.int64()),
+                pa.array([None if w else p.tobytes() for p, w in parts], pa.binary())], schema=schema)
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
