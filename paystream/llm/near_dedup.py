@@ -147,9 +147,12 @@ def frequent_shingles(texts: DataFrame, width: int, one_in: int = FREQUENT_ONE_I
     def frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.concatenate([np.zeros(0, np.uint64), *(shingle_sets(part, width)[1] for _, part in text_slices(batch.column("text")))])
-            values, counts = np.unique(values, return_counts=True)
-            often = counts > max(1, batch.num_rows // one_in)
-            yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
+            values.sort()
+            # In order, a value that occurs more than so many times equals the one so many places on.
+            most = max(1, batch.num_rows // one_in)
+            often = np.unique(values[most:][values[most:] == values[:-most]])
+            counts = np.searchsorted(values, often, side="right") - np.searchsorted(values, often)
+            yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(counts)], names=["shingle", "n"])
 
     reported = texts.select("text").mapInArrow(frequent, "shingle long, n long")
     least = F.greatest(F.lit(3), F.lit(texts.count()) / one_in)
@@ -239,27 +242,43 @@ def _links_in_cells(members: DataFrame, texts: DataFrame, width: int, percent: i
     return stored(ordered.mapInArrow(_compare_cells(width, percent), "a long, b long"), "near-links")
 
 
+def equal_texts(texts: DataFrame) -> DataFrame:
+    """For each ``node`` whose text a smaller one has too, the smallest such (``first``). Nodes with several texts are left out."""
+    hashed = texts.select("node", F.xxhash64("text").alias("same"))
+    single = hashed.groupBy("node").agg(F.min("same").alias("same"), F.max("same").alias("last")).where("same = last")
+    first = hashed.groupBy("same").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    return stored(single.select("node", "same").join(first, "same").where("node != first").select("node", "first"), "equal-texts")
+
+
 def similar_texts(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that join all similar texts, directly or in steps. ``texts`` has a ``node`` for each ``text``.
 
-    Texts that share a signature belong to the group of the smallest node that has it. Groups are
-    dealt at random into cells of about ``CELL`` texts, and all texts of a cell are compared at
-    once. That joins most of what is similar. Only where signatures still connect texts that are
-    not joined, the cells of a large group are compared with each other.
+    Of equal texts only one is compared. Texts that share a signature belong to the group of the
+    smallest node that has it. Groups are dealt at random into cells of about ``CELL`` texts, each
+    with that smallest node, and all texts of a cell are compared at once. That joins most of what
+    is similar. Only where signatures still connect texts that are not joined, the cells of a
+    large group are compared with each other.
     """
+    equal = equal_texts(texts)
     frequent = frequent_shingles(texts, width)
     occurrences = (
         texts.mapInArrow(_signed(width, percent, frequent), "node long, signatures array<long>")
         .select("node", F.explode("signatures").alias("signature"))
     )
-    shared = occurrences.groupBy("signature").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
+    shared = occurrences.groupBy("signature").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1")
     # Shared signatures and their texts grow with the corpus, so they are never broadcast, however few they look.
-    buckets = stored(occurrences.join(shared.select("signature", "centre").hint("merge"), "signature"), "near-buckets")
+    joined = occurrences.join(shared.select("signature", "centre").hint("merge"), "signature")
+    # The smallest node of a signature is also the first of those with its text.
+    buckets = stored(joined.join(equal, "node", "left").select("signature", "centre", F.coalesce("first", "node").alias("node")), "near-buckets")
     members = buckets.select("centre", "node").distinct()
-    sizes = members.groupBy("centre").agg(F.ceil(F.count("*") / CELL).alias("cells"))
-    members = stored(members.join(sizes, "centre").withColumn("cell", F.pmod(F.xxhash64("node", "centre"), "cells")), "near-members")
-    compared = stored(texts.join(members.select("node").distinct().hint("merge"), "node", "left_semi").dropDuplicates(["node"]), "near-texts")
-    links = _links_in_cells(members, compared, width, percent)
+    sizes = members.groupBy("centre").agg(F.count("*").alias("n")).select("centre", F.ceil(F.col("n") / CELL).alias("cells"), (F.col("n") > 1).alias("several"))
+    members = stored(members.join(sizes, "centre").where("several").drop("several")
+                     .withColumn("cell", F.pmod(F.xxhash64("node", "centre"), "cells")), "near-members")
+    distinct_texts = texts.join(members.select("node").distinct().hint("merge"), "node", "left_semi").withColumn("same", F.xxhash64("text"))
+    compared = stored(distinct_texts.dropDuplicates(["node", "same"]).drop("same"), "near-texts")
+    every = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)).otherwise(F.array("cell"))
+    links = _links_in_cells(members.select("centre", "node", F.explode(every).alias("cell")), compared, width, percent)
+    links = links.unionByName(equal.select(F.col("node").alias("a"), F.col("first").alias("b")))
 
     large = members.where("cells > 1")
     if large.isEmpty():
@@ -289,17 +308,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and get a null component. Ids are whole numbers; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    # Equal texts are one node, so copies are never compared.
-    nodes = rows.where(F.col("id").isNotNull() & F.col("text").rlike(WORD)).withColumn("node", F.xxhash64("text"))
-    links = similar_texts(nodes.select("node", "text"), width, percent)
-    owned = stored(nodes.select("id", "node").distinct(), "near-nodes")
-    repeated = owned.groupBy("id").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last").join(owned, "id").select(F.col("node").alias("a"), "b")
-    groups = connected_components(links.unionByName(repeated)).withColumnRenamed("id", "node")
-    grouped = owned.join(groups, "node", "left").select("id", F.coalesce("component", "node").alias("component"))
-    first = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
-    found = grouped.join(first, "component").select("id", "component_id").distinct()
-    return _sized(rows, width).join(found, "id", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    texts = rows.where(F.col("id").isNotNull() & F.col("text").rlike(WORD)).withColumnRenamed("id", "node")
+    groups = connected_components(similar_texts(texts, width, percent))
+    return _sized(rows, width).join(groups, "id", "left").select(
+        F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
 def _sized(rows: DataFrame, width: int) -> DataFrame:
