@@ -6,8 +6,9 @@ the share of w among all words. A document's score is the mean logarithm over it
 Words are counted by their 64-bit hashes in a partitioned table. Those that make up a fixed
 share of all words are few, however large the corpus, and sent to every task. A pair of such
 words is one 64-bit key that holds both words' places among them, so most pairs of all documents
-are shuffled once, as narrow rows partitioned by key, and meet their counts there. Other words,
-and pairs that hold one, carry hashes and are joined with the table of counts. Pairs that make up
+are shuffled once, as narrow rows partitioned by key, and meet their counts there. Each other
+word is shuffled once too, alone and with its neighbours, and meets its own count and those of its
+pairs in one task: it is rare, so these are few rows. Pairs that make up
 a fixed share of all pairs are few too; they are counted beforehand and scored where they occur,
 so no key gathers more than a small share of the rows in one task.
 """
@@ -30,6 +31,8 @@ BACKOFF = 0.4
 COMMON_ONE_IN = 2**21
 # A pair is frequent if it is more than one in so many pairs, so there are fewer frequent ones than this.
 FREQUENT_ONE_IN = 2**17
+# What a rare word stands next to. RARE is added if its neighbour is rare too.
+ALONE, BEFORE_COMMON, AFTER_COMMON, RARE = 0, 1, 2, 2
 
 
 @dataclass(frozen=True)
@@ -87,12 +90,14 @@ def _frequent_counts(shared):
     return count
 
 
-def _per_document(text: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct (text, key) occurs first, and how often it occurs."""
-    order = np.lexsort((key, text))
-    text, key = text[order], key[order]
-    first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])])[:len(key)])
-    return order[first], np.diff(first, append=len(key))
+def _per_document(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct row of the columns (the text, then keys) occurs first, in their order, and how often."""
+    order = np.lexsort(columns[::-1])
+    changes = np.ones(len(order), bool)
+    if len(order):
+        changes[1:] = np.any([c[order[1:]] != c[order[:-1]] for c in columns], axis=0)
+    first = np.flatnonzero(changes)
+    return order[first], np.diff(first, append=len(order))
 
 
 def _base(shared):
@@ -129,7 +134,7 @@ def _common_pairs(shared):
                 text, words, first, key = _pairs(part)
                 at, common = _find(known.words, words)
                 first = first[common[first] & common[first + 1] & ~_find(known.pairs, key)[1]]
-                key = (at[first] << 32) | at[first + 1]
+                key = at[first] * len(known.words) + at[first + 1]
                 once, n = _per_document(text[first], key)
                 yield pa.RecordBatch.from_arrays([pa.array(key[once]), pa.array(spread[start + text[first[once]]]), pa.array(n.astype(np.int32))],
                                                  names=["key", "spread", "n"])
@@ -143,52 +148,57 @@ def _common_gains(shared):
         log_counts = np.log(known.word_counts)
         for batch in batches:
             key, n, others = (batch.column(c).to_numpy() for c in ("key", "n", "others"))
-            gain = np.log(others) - log_counts[key >> 32] - log_counts[key & (2**32 - 1)] - known.log_unit
+            first, second = np.divmod(key, max(len(log_counts), 1))
+            gain = np.log(others) - log_counts[first] - log_counts[second] - known.log_unit
             yield pa.RecordBatch.from_arrays([batch.column("spread"), pa.array(n * gain)], names=["spread", "gain"])
     return score
 
 
-def _with_rare_words(shared):
-    """Words that are not common, with themselves as the key and no second word, and the pairs that hold one."""
+def _rare_words(shared):
+    """Words that are not common, alone and with each neighbour.
+
+    ``role`` says what ``other`` is: a common neighbour's place, or another rare one's hash.
+    """
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
             spread = batch.column("spread").to_numpy()
             for start, part in text_slices(batch.column("text")):
                 text, words, first, key = _pairs(part)
-                rare = ~_find(known.words, words)[1]
-                chosen = rare[first] | rare[first + 1]
-                for at, keys, pair in ((np.flatnonzero(rare), words[rare], False), (first[chosen], key[chosen], True)):
-                    once, n = _per_document(text[at], keys)
-                    at, keys = at[once], keys[once]
-                    second = pa.array(words[at + 1].view(np.int64)) if pair else pa.nulls(len(at), pa.int64())
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(words[at].view(np.int64)), second, pa.array(spread[start + text[at]]), pa.array(n.astype(np.int32))],
-                                                     names=["key", "first", "second", "spread", "n"])
+                at, common = _find(known.words, words)
+                rare, hashes = ~common, words.view(np.int64)
+                before, after = first[rare[first]], first[rare[first + 1]] + 1
+                alone = np.flatnonzero(rare)
+                word = np.concatenate([alone, before, after])
+                other = np.concatenate([alone, before + 1, after - 1])
+                role = np.repeat([ALONE, BEFORE_COMMON, AFTER_COMMON], [len(alone), len(before), len(after)])
+                role[len(alone):] += RARE * rare[other[len(alone):]]
+                value = np.where(role == ALONE, 0, np.where(common[other], at[other], hashes[other]))
+                once, n = _per_document(text[word], hashes[word], role, value)
+                word = word[once]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[word]), pa.array(role[once].astype(np.int8)), pa.array(value[once]), pa.array(spread[start + text[word]]), pa.array(n.astype(np.int32))],
+                    names=["word", "role", "other", "spread", "n"])
     return explode
 
 
-def _rare_terms(shared):
-    """Scores in which counts of rare words are still open: ``gain``, and ``n`` times the logarithm of the word's count."""
+def _rare_gains(shared):
+    """Backoff scores of rare words, and how much pairs that hold one exceed the backoff to their second word.
+
+    A pair of two rare words comes twice, once with each word's count.
+    """
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
+        log_counts = np.log(known.word_counts)
         for batch in batches:
-            pair = batch.column("second").is_valid().to_numpy(zero_copy_only=False)
-            first, second = batch.column("first").to_numpy().view(np.uint64), batch.column("second").fill_null(0).to_numpy().view(np.uint64)
-            spread, n, others = (batch.column(c).to_numpy() for c in ("spread", "n", "others"))
-            gain = np.where(pair, n * (np.log(np.maximum(others, 1)) - known.log_unit), 0.0)
-            rare = []
-            for words in (first, second):
-                at, common = _find(known.words, words)
-                common &= pair
-                gain[common] -= n[common] * np.log(known.word_counts[at[common]])
-                rare.append(~common)
-            # The first rare word of a row carries its gain.
-            also = pair & rare[0] & rare[1]
-            word = np.concatenate([np.where(rare[0], first, second), second[also]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(word.view(np.int64)), pa.array(np.concatenate([spread, spread[also]])),
-                 pa.array(np.concatenate([np.where(pair, -n, n), -n[also]]).astype(np.int32)), pa.array(np.concatenate([gain, np.zeros(also.sum())]))],
-                names=["word", "spread", "n", "gain"])
+            role, other, n, count, others = (batch.column(c).to_numpy() for c in ("role", "other", "n", "count", "others"))
+            log_count = np.log(count)
+            gain = np.where(role == ALONE, log_count, -log_count)
+            pair = (role != ALONE) & (role != AFTER_COMMON + RARE)
+            gain[pair] += np.log(others[pair]) - known.log_unit
+            common = (role == BEFORE_COMMON) | (role == AFTER_COMMON)
+            gain[common] -= log_counts[other[common]]
+            yield pa.RecordBatch.from_arrays([batch.column("spread"), pa.array(n * gain)], names=["spread", "gain"])
     return score
 
 
@@ -224,10 +234,12 @@ def fluency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", com
     others = (F.sum("n").over(Window.partitionBy("key")) - F.col("n")).alias("others")
     keyed = rows.select("text", "spread")
     pairs = keyed.mapInArrow(_common_pairs(shared), "key long, spread long, n int").select("*", others).where(F.col("others") > 0)
-    rare = keyed.mapInArrow(_with_rare_words(shared), "key long, first long, second long, spread long, n int").select("*", others)
-    rare = rare.where((F.col("others") > 0) | F.col("second").isNull()).mapInArrow(_rare_terms(shared), "word long, spread long, n int, gain double")
-    rare = rare.join(words.where(~is_common).select(F.col("key").alias("word"), F.col("n").alias("count")), "word").select(
-        "spread", (F.col("gain") + F.col("n") * F.log("count")).alias("gain"))
+    # A rare word's rows meet in one task, which holds its own count (its rows alone come first) and those of its pairs.
+    neighbours = Window.partitionBy("word").orderBy("role", "other")
+    rare = keyed.mapInArrow(_rare_words(shared), "word long, role byte, other long, spread long, n int").select(
+        "*", F.sum(F.when(F.col("role") == ALONE, F.col("n"))).over(neighbours.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("count"),
+        (F.sum("n").over(neighbours.rangeBetween(Window.currentRow, Window.currentRow)) - F.col("n")).alias("others"))
+    rare = rare.where((F.col("role") == ALONE) | (F.col("others") > 0)).mapInArrow(_rare_gains(shared), "spread long, gain double")
     gains = pairs.mapInArrow(_common_gains(shared), "spread long, gain double").unionByName(rare).groupBy("spread").agg(F.sum("gain").alias("gain"))
     base = rows.mapInArrow(_base(shared), f"id {docs.schema[id_col].dataType.simpleString()}, spread long, n_words long, total double")
     base = base.withColumn("copies", F.count("*").over(Window.partitionBy("spread")))
