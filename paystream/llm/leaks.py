@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paystream.llm.common import stored
+
 K1, B = 1.2, 0.75
 # Share of an item's own score that a passage must reach.
 THRESHOLD = 0.6
@@ -32,6 +34,9 @@ ITEMS_AT_ONCE = 20_000
 # The shortest passage; passages are at least twice as long as the longest item, and overlap by half.
 PASSAGE_WORDS = 64
 
+# Passages of a text that are searched for at a time: the bounds of all blocks for them fit in memory.
+PASSAGES_AT_ONCE = 256
+
 # Different words of which a task remembers the term.
 REMEMBERED = 500_000
 
@@ -80,22 +85,31 @@ class ItemIndex:
     passage: int
 
 
-def build_index(items: list[tuple]) -> ItemIndex:
+@dataclass(frozen=True)
+class ItemStatistics:
+    """What BM25 weights need to know of all test items, also of those in other indexes."""
+
+    items: int
+    mean_words: float
+    most_words: int
+    holders: dict[str, int]  # for each term of the index: how many of all items hold it
+
+
+def build_index(items: list[tuple], known: ItemStatistics) -> ItemIndex:
     """An index of (id, question, answer); items without words are left out."""
     parts = [(i, words_of(q), words_of(a)) for i, q, a in items]
     parts = [p for p in parts if p[1] or p[2]]
     counts = [Counter(q + a) for _, q, a in parts]
-    lengths = np.array([sum(c.values()) for c in counts], float)
-    holders = Counter(t for c in counts for t in c)
+    holders = known.holders
     numbers = {t: k for k, t in enumerate(sorted(holders))}
     # Terms that many items hold say little: they enter the bounds as one sum for each block.
-    common = {t for t, n in holders.items() if n > max(1, len(parts) // 10)}
+    common = {t for t, n in holders.items() if n > max(1, known.items // 10)}
     lists: list[list] = [[] for _ in numbers]
     highest: list[dict] = [{} for _ in numbers]
     rest = np.zeros(-(-len(parts) // BLOCK_ITEMS))
     for item, c in enumerate(counts):
-        weights = {t: np.log(1 + (len(parts) - holders[t] + 0.5) / (holders[t] + 0.5)) * tf * (K1 + 1)
-                   / (tf + K1 * (1 - B + B * lengths[item] / lengths.mean())) for t, tf in c.items()}
+        weights = {t: np.log(1 + (known.items - holders[t] + 0.5) / (holders[t] + 0.5)) * tf * (K1 + 1)
+                   / (tf + K1 * (1 - B + B * c.total() / known.mean_words)) for t, tf in c.items()}
         own, block = sum(weights.values()), item // BLOCK_ITEMS
         for t, w in weights.items():
             lists[numbers[t]].append((item, w / own))
@@ -106,11 +120,21 @@ def build_index(items: list[tuple]) -> ItemIndex:
         [p[0] for p in parts], [(_sequences(q), _sequences(a)) for _, q, a in parts], Terms(numbers),
         [(np.array([i for i, _ in p]), np.array([w for _, w in p])) for p in lists],
         np.cumsum([0, *map(len, highest)]), np.array([b for h in highest for b in h], np.int64), np.array([w for h in highest for w in h.values()], float),
-        rest, max(PASSAGE_WORDS, 2 * int(lengths.max() if len(parts) else 0)))
+        rest, max(PASSAGE_WORDS, 2 * known.most_words))
 
 
 def search(index: ItemIndex, written: list[str], threshold: float = THRESHOLD) -> Iterator[tuple[int, int, float]]:
-    """(first word, item, score) for each passage of a text and each item that it scores ``threshold`` or more against."""
+    """(first word, item, score) for each passage of a text and each item that it scores ``threshold`` or more against.
+
+    Long texts are searched in slices, which share the half passage where they meet.
+    """
+    half = index.passage // 2
+    for first in range(0, max(1, len(written) - half), PASSAGES_AT_ONCE * half):
+        for at, item, score in _search_slice(index, written[first:first + (PASSAGES_AT_ONCE + 1) * half], threshold):
+            yield first + at, item, score
+
+
+def _search_slice(index: ItemIndex, written: list[str], threshold: float) -> Iterator[tuple[int, int, float]]:
     known = np.fromiter(map(index.terms.__getitem__, written), np.int64, len(written))
     place = np.flatnonzero(known >= 0)
     term, half, n_blocks = known[place], index.passage // 2, len(index.rest)
@@ -161,6 +185,19 @@ def question_and_answer(benchmark: DataFrame, id_col: str = "item_id", text_col:
         F.array_join(F.slice("words", half + 1, F.size("words")), " ").alias("answer"))
 
 
+def _item_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each term of each item once, and a row without a term that has the item's number of words."""
+    for batch in batches:
+        parts, terms, lengths = [], [], []
+        for part, question, answer in zip(*(batch.column(c).to_pylist() for c in ("part", "question", "answer"))):
+            if words := words_of(question) + words_of(answer):
+                held = [None, *set(words)]
+                parts += [part] * len(held)
+                terms += held
+                lengths += [len(words)] + [None] * (len(held) - 1)
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(terms, pa.string()), pa.array(lengths, pa.int64())], names=["part", "term", "words"])
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", at_once: int = ITEMS_AT_ONCE) -> DataFrame:
     """The test items that documents hold: one row per document and item.
 
@@ -168,17 +205,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     ``score`` (1: as the item itself), ``question_overlap`` and ``answer_overlap``.
 
     Items are indexed ``at_once`` at a time, so an index has a fixed bound however many there are,
-    and every document is searched for each index. Null and empty texts hold nothing, items
+    and every document is searched for each index. Weights and passages depend on all items, so
+    results are the same for any ``at_once``. Null and empty texts hold nothing, items
     without words are ignored, a missing question or answer needs no overlap, repeated rows give
     repeated results, and other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    items = items.select("item", "question", "answer").distinct()
     parts = max(1, -(-items.count() // at_once))
+    items = stored(items.withColumn("part", F.pmod(F.xxhash64("item", "question", "answer"), F.lit(parts)).cast("int")), "test-items")
+    terms = stored(items.mapInArrow(_item_terms, "part int, term string, words long"), "test-item-terms")
+    n_items, mean_words, most_words = terms.where(F.col("term").isNull()).agg(F.count("*"), F.avg("words"), F.max("words")).first()
+    holders = terms.where(F.col("term").isNotNull()).groupBy("term").agg(F.count("*").alias("n"))
     schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, item_id {items.schema['item'].dataType.simpleString()}, score double, question_overlap double, answer_overlap double"
     found = None
     for k in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item", "question", "answer"), F.lit(parts)) == k) if parts > 1 else items
-        index = build_index(sorted(map(tuple, chosen.select("item", "question", "answer").distinct().collect()), key=str))
+        held = holders.join(terms.where(F.col("part") == k).select("term"), "term", "left_semi").collect()
+        known = ItemStatistics(n_items, mean_words or 0.0, most_words or 0, dict(map(tuple, held)))
+        index = build_index(sorted(map(tuple, items.where(F.col("part") == k).drop("part").collect()), key=str), known)
         leaks = rows.mapInArrow(_searching(docs.sparkSession.sparkContext.broadcast(index), id_col), schema)
         found = leaks if found is None else found.unionByName(leaks)
     return found
