@@ -136,8 +136,8 @@ def _common_pairs(shared):
                 first = first[common[first] & common[first + 1] & ~_find(known.pairs, key)[1]]
                 key = at[first] * len(known.words) + at[first + 1]
                 once, n = _per_document(text[first], key)
-                yield pa.RecordBatch.from_arrays([pa.array(key[once]), pa.array(spread[start + text[first[once]]]), pa.array(n.astype(np.int32))],
-                                                 names=["key", "spread", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(spread[start + text[first[once]]]), pa.array(n.astype(np.int32)), pa.array(key[once])],
+                                                 names=["spread", "n", "key"])
     return explode
 
 
@@ -177,8 +177,8 @@ def _rare_words(shared):
                 once, n = _per_document(text[word], hashes[word], role, value)
                 word = word[once]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[word]), pa.array(role[once].astype(np.int8)), pa.array(value[once]), pa.array(spread[start + text[word]]), pa.array(n.astype(np.int32))],
-                    names=["word", "role", "other", "spread", "n"])
+                    [pa.array(spread[start + text[word]]), pa.array(n.astype(np.int32)), pa.array(hashes[word]), pa.array(role[once].astype(np.int8)), pa.array(value[once])],
+                    names=["spread", "n", "word", "role", "other"])
     return explode
 
 
@@ -233,10 +233,10 @@ def fluency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", com
 
     others = (F.sum("n").over(Window.partitionBy("key")) - F.col("n")).alias("others")
     keyed = rows.select("text", "spread")
-    pairs = keyed.mapInArrow(_common_pairs(shared), "key long, spread long, n int").select("*", others).where(F.col("others") > 0)
+    pairs = keyed.mapInArrow(_common_pairs(shared), "spread long, n int, key long").select("*", others).where(F.col("others") > 0)
     # A rare word's rows meet in one task, which holds its own count (its rows alone come first) and those of its pairs.
     neighbours = Window.partitionBy("word").orderBy("role", "other")
-    rare = keyed.mapInArrow(_rare_words(shared), "word long, role byte, other long, spread long, n int").select(
+    rare = keyed.mapInArrow(_rare_words(shared), "spread long, n int, word long, role byte, other long").select(
         "*", F.sum(F.when(F.col("role") == ALONE, F.col("n"))).over(neighbours.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("count"),
         (F.sum("n").over(neighbours.rangeBetween(Window.currentRow, Window.currentRow)) - F.col("n")).alias("others"))
     rare = rare.where((F.col("role") == ALONE) | (F.col("others") > 0)).mapInArrow(_rare_gains(shared), "spread long, gain double")
