@@ -9,7 +9,7 @@ as many independent tasks as it has buckets instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystream.functions.timecols import MICROS_PER_SECOND
@@ -36,3 +36,22 @@ def with_spill_buckets(df: DataFrame, ts_col: str, width_seconds: int) -> DataFr
 
 def bucket_of(ts: Column, width_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(width_seconds * MICROS_PER_SECOND))
+
+
+def with_trailing_sums(df: DataFrame, key: str, ts_col: str, span_seconds: int, values: dict[str, Column]) -> DataFrame:
+    """Add each of ``values`` summed over the key's rows in the trailing span, both ends included.
+
+    A sliding frame would add up the whole span again for every row. Here a home row joins a
+    running sum at its time, and a spill row, which is in the sum from the start, leaves it just after its
+    span. So each row is added and taken away once, however many the span holds. ``_micros`` stays in the result.
+    """
+    spread = with_spill_buckets(df.select("*", *[F.coalesce(v, F.lit(0)).alias(f"_v_{n}") for n, v in values.items()]), ts_col, span_seconds)
+    counts_from = F.when(F.col(HOME), F.col(MICROS)).otherwise(F.col(MICROS) + F.lit(span_seconds * MICROS_PER_SECOND + 1))
+    bucket = Window.partitionBy(key, BUCKET)
+    running = bucket.orderBy("_from").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = spread.withColumn("_from", counts_from).select(
+        "*", *[F.sum(F.when(F.col(HOME), F.col(f"_v_{n}")).otherwise(-F.col(f"_v_{n}"))).over(running).alias(f"_r_{n}") for n in values]
+    ).select("*", *[F.sum(F.when(~F.col(HOME), F.col(f"_v_{n}")).otherwise(F.lit(0))).over(bucket).alias(f"_s_{n}") for n in values])
+    return summed.filter(F.col(HOME)).select(
+        *df.columns, MICROS, BUCKET, *[(F.col(f"_r_{n}") + F.col(f"_s_{n}")).alias(n) for n in values]
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystream.functions.buckets import BUCKET, HOME, MICROS, bucket_of, with_spill_buckets
+from paystream.functions.buckets import BUCKET, HOME, MICROS, bucket_of, with_spill_buckets, with_trailing_sums
 from paystream.functions.money import cents, money_sum
 from paystream.functions.timecols import MICROS_PER_SECOND, from_epoch_millis, seconds_between, utc_date, utc_hour
 
@@ -51,9 +51,7 @@ def velocity_bursts(rows: DataFrame, n: int = 3, span_seconds: int = 3600) -> Da
     usable = rows.filter(F.col("userId").isNotNull() & F.col("transactionTimestamp").isNotNull()).select(
         "transactionId", "userId", "transactionTimestamp"
     )
-    spread = with_spill_buckets(usable, "transactionTimestamp", span_seconds)
-    w = Window.partitionBy("userId", BUCKET).orderBy(MICROS).rangeBetween(-span_seconds * MICROS_PER_SECOND, 0)
-    counted = spread.withColumn("windowCount", F.count(F.lit(1)).over(w)).filter(F.col(HOME))
+    counted = with_trailing_sums(usable, "userId", "transactionTimestamp", span_seconds, {"windowCount": F.lit(1)})
     return counted.filter(F.col("windowCount") >= n).select(
         "transactionId", "userId", "transactionTimestamp", "windowCount"
     )
@@ -302,15 +300,13 @@ def refund_ratio_alerts(rows: DataFrame, share: float = 0.5, min_refunds: int =
         "transactionId", "userId", "transactionType", "transactionTimestamp",
         F.coalesce(cents("amount"), F.lit(0).cast("decimal(18,2)")).alias("_cents"),
     )
-    spread = with_spill_buckets(usable, "transactionTimestamp", span_seconds)
-    w = Window.partitionBy("userId", BUCKET).orderBy(MICROS).rangeBetween(-span_seconds * MICROS_PER_SECOND, 0)
     is_refund = F.col("transactionType") == "refund"
-    summed = (
-        spread.withColumn("refunds7d", F.count(F.when(is_refund, 1)).over(w))
-        .withColumn("refundAmount7d", F.sum(F.when(is_refund, F.col("_cents")).otherwise(0)).over(w).cast("double"))
-        .withColumn("purchaseAmount7d", F.sum(F.when(~is_refund, F.col("_cents")).otherwise(0)).over(w).cast("double"))
-        .filter(F.col(HOME) & is_refund)
-    )
+    summed = with_trailing_sums(usable, "userId", "transactionTimestamp", span_seconds, {
+        "refunds7d": F.when(is_refund, 1),
+        "refundAmount7d": F.when(is_refund, F.col("_cents")),
+        "purchaseAmount7d": F.when(~is_refund, F.col("_cents")),
+    }).filter(is_refund)
+    summed = summed.withColumns({c: F.col(c).cast("double") for c in ("refundAmount7d", "purchaseAmount7d")})
     flagged = summed.filter(
         (F.col("refunds7d") >= min_refunds) & (F.col("refundAmount7d") > F.lit(share) * F.col("purchaseAmount7d"))
     )
