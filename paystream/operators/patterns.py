@@ -159,24 +159,17 @@ def user_rolling_features(rows: DataFrame, span_seconds: int = 86400) -> DataFra
     """Per row: the user's count and amount in the trailing span, and seconds since
     the latest other row at or before it.
 
-    Trailing sums run in (user, bucket) partitions. The latest earlier row in
+    Everything runs in (user, bucket) partitions. The latest earlier row in
     an older bucket comes from a per-(user, bucket) maximum, a short series
     per user.
     """
     usable = rows.filter(F.col("userId").isNotNull() & F.col("transactionTimestamp").isNotNull()).select(
         "transactionId", "userId", "transactionTimestamp", cents("amount").alias("_cents")
     )
-    spread = with_spill_buckets(usable, "transactionTimestamp", span_seconds)
-    part = Window.partitionBy("userId", BUCKET).orderBy(MICROS)
-    trailing = part.rangeBetween(-span_seconds * MICROS_PER_SECOND, 0)
-    same_instant = part.rangeBetween(0, 0)
-    earlier = part.rangeBetween(Window.unboundedPreceding, -1)
-    local = (
-        spread.withColumn("count24h", F.count(F.lit(1)).over(trailing))
-        .withColumn("_amount", F.sum("_cents").over(trailing))
-        .withColumn("_ties", F.count(F.lit(1)).over(same_instant))
-        .withColumn("_prev_local", F.max(MICROS).over(earlier))
-        .filter(F.col(HOME))
+    summed = with_trailing_sums(usable, "userId", "transactionTimestamp", span_seconds, {"count24h": F.lit(1), "_amount": F.col("_cents")})
+    in_bucket = Window.partitionBy("userId", BUCKET).orderBy(MICROS)
+    local = summed.withColumn("_ties", F.count(F.lit(1)).over(in_bucket.rangeBetween(0, 0))).withColumn(
+        "_prev_local", F.max(MICROS).over(in_bucket.rangeBetween(Window.unboundedPreceding, -1))
     )
     per_bucket = usable.groupBy("userId", bucket_of(F.col("transactionTimestamp"), span_seconds).alias(BUCKET)).agg(
         F.max(F.unix_micros("transactionTimestamp")).alias("_bmax")
@@ -191,7 +184,7 @@ def user_rolling_features(rows: DataFrame, span_seconds: int = 86400) -> DataFra
         "userId",
         "transactionTimestamp",
         "count24h",
-        F.coalesce(F.col("_amount"), F.lit(0).cast("decimal(18,2)")).cast("double").alias("amount24h"),
+        F.col("_amount").cast("double").alias("amount24h"),
         since.alias("secondsSincePrevious"),
     )
 

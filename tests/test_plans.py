@@ -45,7 +45,7 @@ def test_burst_windows_partition_by_time_bucket(spark, data_root):
 def test_trailing_rules_add_each_row_once(spark, data_root):
     """A frame that slides over the rows would add up a busy user's whole span for each of them."""
     rows = Inputs(spark, f"{data_root}/sf0.001").deduped()
-    for rule in (patterns.velocity_bursts, patterns.refund_ratio_alerts):
+    for rule in (patterns.velocity_bursts, patterns.user_rolling_features, patterns.refund_ratio_alerts):
         plan = _physical(rule(rows))
         assert "RangeFrame, unboundedpreceding$(), currentrow$()" in plan
         assert not re.search(r"RangeFrame, -\d+", plan)
