@@ -80,13 +80,14 @@ def labelled(features: DataFrame, disputes: DataFrame) -> DataFrame:
 
 
 def fraud_pipeline(seed: int = 11) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer for all columns counts their values in a single pass over the rows.
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(
         inputCols=[f"{c}_ix" for c in CATEGORICAL] + NUMERIC, outputCol="features", handleInvalid="keep"
     )
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, stepSize=0.1,
                         subsamplingRate=0.8, maxBins=64, seed=seed)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    return Pipeline(stages=[indexer, assembler, gbt])
 
 
 def train_fraud_model(training: DataFrame) -> PipelineModel:

@@ -49,3 +49,8 @@ def test_trailing_rules_add_each_row_once(spark, data_root):
         plan = _physical(rule(rows))
         assert "RangeFrame, unboundedpreceding$(), currentrow$()" in plan
         assert not re.search(r"RangeFrame, -\d+", plan)
+
+
+def test_fraud_features_are_computed_once(spark, data_root):
+    _, data, training = reports._fraud_inputs(Inputs(spark, f"{data_root}/sf0.001"))
+    assert "Window" not in _physical(training) and "Join" not in _physical(data)
