@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystream.operators import decode, patterns
+from paystream.plans.inputs import Inputs
+from paystream.plans.streams import _landed_in_portions
 from paystream.sources import topic
 from paystream.sources.ledger import LEDGER_SCHEMA, LedgerStore
 from paystream.streaming import jobs
@@ -176,3 +178,17 @@ def test_messages_are_parsed_where_they_are_read(spark, contract, tmp_path):
     decoded = jobs.decoded_stream(topic.read_dump(spark, str(tmp_path / "in")), contract)
     assert decoded.count() == 6
     assert "Exchange" not in decoded._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_portion_is_one_micro_batch_however_many_files(spark, tmp_path):
+    land(f"{tmp_path}/txn_messages.parquet", [*SEQUENCE, *SEQUENCE])
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(128 << 20))
+    sizes = []
+    try:
+        for messages in _landed_in_portions(Inputs(spark, str(tmp_path)), f"{tmp_path}/landing"):
+            drain(messages.writeStream.option("checkpointLocation", f"{tmp_path}/chk").foreachBatch(lambda b, _: sizes.append(b.count())).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+    assert len(os.listdir(f"{tmp_path}/landing/part-0")) > 4
+    assert len(sizes) == 2 and sum(sizes) == 2 * sum(map(len, SEQUENCE))
