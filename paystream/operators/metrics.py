@@ -208,40 +208,45 @@ def user_sessions(ledger: DataFrame, gap_seconds: int = 1800, bucket_seconds: in
     """Activity sessions per user: consecutive rows less than ``gap_seconds`` apart share one.
 
     Sessions are cut in two phases so that no task handles all of a user's rows:
-    first within (user, day) partitions, giving session fragments; then only each
-    day's first and last fragment are stitched in the user's time order (a list
-    whose length is bounded by the user's active days). A fragment starting less
+    first within (user, day) partitions, giving session fragments; then only fragments
+    that lie less than the gap from a day's start or end are stitched in the user's time
+    order, since no other can continue on another day. A fragment starting less
     than the gap after the previous one's last row continues its session.
     """
-    gap = gap_seconds * MICROS_PER_SECOND
+    gap, width = gap_seconds * MICROS_PER_SECOND, bucket_seconds * MICROS_PER_SECOND
     rows = with_ledger_time(ledger).filter(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select(
         "userId", F.unix_micros("ts").alias("_m"), cents("amount").alias("_c")
     )
-    rows = rows.withColumn("_b", F.floor(F.col("_m") / F.lit(bucket_seconds * MICROS_PER_SECOND)))
+    rows = rows.withColumn("_b", F.floor(F.col("_m") / F.lit(width)))
+    # Fragments are differences of running figures at their last rows, so one sort serves all and no table of groups is held.
     in_day = Window.partitionBy("userId", "_b").orderBy("_m")
-    prev = F.lag("_m").over(in_day)
-    starts = rows.withColumn("_new", (prev.isNull() | (F.col("_m") - prev >= gap)).cast("int"))
-    numbered = starts.withColumn("_f", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
-    fragments = numbered.groupBy("userId", "_b", "_f").agg(
-        F.min("_m").alias("_start"), F.max("_m").alias("_last"), F.count(F.lit(1)).alias("_n"), F.sum("_c").alias("_amt")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = rows.select(
+        "userId", "_b", "_m", F.lead("_m").over(in_day).alias("_next"), F.min("_m").over(so_far).alias("_first"),
+        F.count(F.lit(1)).over(so_far).alias("_rows"), F.count("_c").over(so_far).alias("_usable"), F.sum("_c").over(so_far).alias("_sum"),
     )
-    fragments = fragments.withColumn("_fmax", F.max("_f").over(Window.partitionBy("userId", "_b")))
-    edge = (F.col("_f") == 1) | (F.col("_f") == F.col("_fmax"))
+    ends = running.filter(F.col("_next").isNull() | (F.col("_next") - F.col("_m") >= gap))
+
+    def since_last_end(name: str) -> Column:
+        return F.col(name) - F.coalesce(F.lag(name).over(in_day), F.lit(0))
+
+    fragments = ends.select(
+        "userId", "_b", F.coalesce(F.lag("_next").over(in_day), "_first").alias("_start"), F.col("_m").alias("_last"),
+        since_last_end("_rows").alias("_n"), since_last_end("_usable").alias("_known"), since_last_end("_sum").alias("_sum"),
+    ).withColumn("_amt", F.when(F.col("_known") > 0, F.col("_sum")))
+    edge = (F.col("_start") - F.col("_b") * width < gap) | ((F.col("_b") + 1) * width - F.col("_last") < gap)
     by_time = Window.partitionBy("userId").orderBy("_start")
     prev_last = F.lag("_last").over(by_time)
     head = F.when(prev_last.isNull() | (F.col("_start") - prev_last >= gap), F.col("_start"))
-    stitched = fragments.filter(edge).withColumn(
-        "_head", F.last(head, ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    inner = fragments.filter(~edge).withColumn("_head", F.col("_start"))
-    sessions = stitched.unionByName(inner).groupBy("userId", "_head").agg(
-        F.sum("_n").alias("transactionCount"), F.sum("_amt").alias("_amt"), F.max("_last").alias("_last")
-    )
-    return sessions.select(
+    stitched = fragments.filter(edge).withColumn("_head", head).withColumn(
+        "_head", F.last("_head", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, 0))
+    ).groupBy("userId", "_head").agg(F.sum("_n").alias("_n"), F.sum("_amt").alias("_amt"), F.max("_last").alias("_last"))
+    inner = fragments.filter(~F.coalesce(edge, F.lit(False))).select("userId", F.col("_start").alias("_head"), "_n", "_amt", "_last")
+    return stitched.unionByName(inner).select(
         "userId",
         F.timestamp_micros("_head").alias("session_start"),
         F.timestamp_micros(F.col("_last") + F.lit(gap)).alias("session_end"),
-        F.col("transactionCount").cast("bigint"),
+        F.col("_n").cast("bigint").alias("transactionCount"),
         F.col("_amt").cast("double").alias("totalAmount"),
     )
 

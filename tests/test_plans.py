@@ -51,6 +51,12 @@ def test_trailing_rules_add_each_row_once(spark, data_root):
         assert not re.search(r"RangeFrame, -\d+", plan)
 
 
+def test_sessions_hold_no_table_of_fragments(spark, data_root):
+    plan = _physical(reports.user_sessions(spark, f"{data_root}/sf0.001"))
+    grouped = re.findall(r"HashAggregate\(keys=\[(userId.*?)\]", plan)
+    assert grouped and all("_head" in keys and "_b#" not in keys for keys in grouped)
+
+
 def test_fraud_features_are_computed_once(spark, data_root):
     _, data, training = reports._fraud_inputs(Inputs(spark, f"{data_root}/sf0.001"))
     assert "Window" not in _physical(training) and "Join" not in _physical(data)
