@@ -192,3 +192,23 @@ def test_each_portion_is_one_micro_batch_however_many_files(spark, tmp_path):
         spark.conf.set("spark.sql.files.openCostInBytes", before)
     assert len(os.listdir(f"{tmp_path}/landing/part-0")) > 4
     assert len(sizes) == 2 and sum(sizes) == 2 * sum(map(len, SEQUENCE))
+
+
+def test_validated_stream_caches_no_messages(spark, contract, tmp_path):
+    land(f"{tmp_path}/in", [[*SEQUENCE[0], "no json"]])
+    levels = []
+
+    def watched(batches):
+        levels.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+        return batches
+
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    rows = topic.stream_dump(spark, f"{tmp_path}/in")
+    original = jobs.write_batch
+    jobs.write_batch = lambda df, root, batch_id: original(watched(df), root, batch_id)
+    try:
+        drain(jobs.start_validated(rows, contract, f"{tmp_path}/valid", f"{tmp_path}/refused", f"{tmp_path}/chk"))
+    finally:
+        jobs.write_batch = original
+    assert spark.read.parquet(f"{tmp_path}/valid").count() == 2 and spark.read.parquet(f"{tmp_path}/refused").count() == 1
+    assert levels == [before, before]
