@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystream.functions.buckets import BUCKET, HOME, MICROS, bucket_of, with_spill_buckets
-from paystream.functions.timecols import MICROS_PER_SECOND, utc_date
+from paystream.functions.buckets import bucket_of, with_trailing_sums
+from paystream.functions.timecols import utc_date
 
 BURST_COLUMNS = ["transactionId", "userId", "transactionTimestamp", "windowCount"]
 _STORED = "transactionId string, userId string, transactionTimestamp timestamp, day date, batch long"
@@ -38,13 +38,9 @@ def burst_counter(store_dir: str, publish: Callable[[DataFrame, int], None], n:
         hour = bucket_of(F.col("transactionTimestamp"), span_seconds)
         near = new.select("userId", F.explode(F.sequence(hour - 1, hour + 1)).alias("hour")).distinct()
         around = stored.filter(F.col("day").isin(days) & (F.col("batch") <= batch_id)).withColumn("hour", hour).join(near, ["userId", "hour"], "left_semi")
-        trailing = Window.partitionBy("userId", BUCKET).orderBy(MICROS).rangeBetween(-span_seconds * MICROS_PER_SECOND, 0)
-        counted = (
-            with_spill_buckets(around, "transactionTimestamp", span_seconds)
-            .withColumn("windowCount", F.count(F.lit(1)).over(trailing))
-            .withColumn("_before", F.count_if(F.col("batch") < batch_id).over(trailing))
-            .filter(F.col(HOME))
-        )
+        counted = with_trailing_sums(around, "userId", "transactionTimestamp", span_seconds, {
+            "windowCount": F.lit(1), "_before": (F.col("batch") < batch_id).cast("int"),
+        })
         grown = (F.col("batch") == batch_id) | (F.col("windowCount") > F.col("_before"))
         publish(counted.filter((F.col("windowCount") >= n) & grown).select(*BURST_COLUMNS), batch_id)
 
