@@ -47,8 +47,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The quality ranking learned from the labelled documents outside the held-out quarter."""
-    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
-    labels = labels.where(fold("doc_id", 4) != 2).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    docs, labels = (table(spark, data_dir, name).where(fold("doc_id", 4) != 2) for name in ("documents", "labels"))
+    labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     return quality.fit_quality_model(docs, labels)
 
 

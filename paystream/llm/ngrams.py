@@ -83,11 +83,17 @@ def minimise(features: np.ndarray, slope: Callable[[np.ndarray], np.ndarray], ou
 
     ``slope`` gives the loss's derivative for the scores. Accelerated gradient descent.
     """
-    w = np.zeros((features.shape[1], outputs), np.float32)
+    def gradient(w: np.ndarray) -> np.ndarray:
+        return features.T @ slope(features @ w).astype(np.float32) + decay * w
+
+    return descend(gradient, np.zeros((features.shape[1], outputs), np.float32), steps, rate)
+
+
+def descend(gradient: Callable[[np.ndarray], np.ndarray], w: np.ndarray, steps: int = 300, rate: float = 0.5) -> np.ndarray:
+    """Accelerated gradient descent from ``w``."""
     ahead, before = w, w
     for k in range(steps):
-        step = features.T @ slope(features @ ahead).astype(np.float32) + decay * ahead
-        w = ahead - rate * step
+        w = ahead - rate * gradient(ahead)
         ahead, before = w + k / (k + 3) * (w - before), w
     return w
 

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,6 +160,29 @@ def test_quality_on_held_out_texts(spark):
     assert again.cut == model.cut and (again.weights == model.weights).all()
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    # Invented texts, most of them good; marks are a matter of degree, so scores of both labels overlap.
+    rng = random.Random(8)
+    rows = [(k, " ".join(rng.choices(["fine", "words", "spam$"], [4, 4, 1 + k % 7], k=12)), None, None) for k in range(3000)]
+    docs = table(spark, rows)
+    labels = docs.select("doc_id", (F.col("doc_id") % 7 < 5).cast("int").alias("quality"))
+    model = quality.fit_quality_model(docs, labels)
+    scored = quality.score_quality(docs, model).join(labels, "doc_id")
+    raw = sorted(quality._raw_scores(pa.array([t for _, t, *_ in rows]), model))
+    n_bad = labels.where("quality = 0").count()
+    assert model.cut == pytest.approx((raw[n_bad - 1] + raw[n_bad]) / 2, abs=1e-12)
+    means = {r.quality: r.score for r in scored.groupBy("quality").agg(F.avg("score").alias("score")).collect()}
+    assert means[1] > means[0] + 0.1
+
+
+def test_quality_with_few_bad_texts_ranks_them_in_several_groups(spark):
+    rows = [(k, " ".join(w + "$$$" * (k % 100 == 7) for w in words(20, k)), None, None) for k in range(400)]
+    docs = table(spark, rows)
+    labels = docs.select("doc_id", (F.col("doc_id") % 100 != 7).cast("int").alias("quality"))
+    model = quality.fit_quality_model(docs, labels, group_size=40)
+    assert {r.doc_id for r in quality.score_quality(docs, model).where("not accepted").collect()} == {7, 107, 207, 307}
+
+
 def test_leaks(spark):
     items = [(k, " ".join(words(30, 1000 + k))) for k in range(40)] + [(98, None), (99, "")]
     split = leaks.question_and_answer(spark.createDataFrame(items, "item_id long, text string"))
