@@ -173,6 +173,38 @@ def _signed(width: int, percent: int, frequent: np.ndarray):
     return sign
 
 
+def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come in order of ``signature`` and ``node``, so the first node of each signature is its smallest."""
+    # Of the last row so far: its signature, the first node that has it, and whether no other row had it before.
+    last, centre, alone = None, 0, False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        signature, node = batch.column("signature").to_numpy(), batch.column("node").to_numpy()
+        new = np.append(last is None or signature[0] != last, signature[1:] != signature[:-1])
+        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
+        centres = np.where(first < 0, centre, node[first])
+        # The first node of a signature follows once there is a second.
+        second = ~new & np.append(alone, new[:-1])
+        last, centre, alone = signature[-1], centres[-1], new[-1]
+        columns = [(signature, signature), (centres, centres), (node, centres)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([a[~new], b[second]])) for a, b in columns], names=["signature", "centre", "node"])
+
+
+def shared_signatures(texts: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """Each ``signature`` that several texts have, with each ``node`` that has it and the smallest of them (``centre``).
+
+    Most signatures belong to one text, so counting them before they meet would only fill memory.
+    They are made once, moved once and read in order, which takes little memory for any number of texts.
+    """
+    occurrences = (
+        texts.mapInArrow(_signed(width, percent, frequent), "node long, signatures array<long>")
+        .select(F.explode("signatures").alias("signature"), "node")
+    )
+    ordered = occurrences.repartition("signature").sortWithinPartitions("signature", "node")
+    return ordered.mapInArrow(_shared, "signature long, centre long, node long")
+
+
 def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each of some sets of distinct shingles, the first one that a chain of similar sets leads to.
 
@@ -261,13 +293,7 @@ def similar_texts(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """
     equal = equal_texts(texts)
     frequent = frequent_shingles(texts, width)
-    occurrences = (
-        texts.mapInArrow(_signed(width, percent, frequent), "node long, signatures array<long>")
-        .select("node", F.explode("signatures").alias("signature"))
-    )
-    shared = occurrences.groupBy("signature").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    # Shared signatures and their texts grow with the corpus, so they are never broadcast, however few they look.
-    joined = occurrences.join(shared.select("signature", "centre").hint("merge"), "signature")
+    joined = shared_signatures(texts, width, percent, frequent)
     # The smallest node of a signature is also the first of those with its text.
     buckets = stored(joined.join(equal, "node", "left").select("signature", "centre", F.coalesce("first", "node").alias("node")), "near-buckets")
     members = buckets.select("centre", "node").distinct()

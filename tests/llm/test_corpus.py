@@ -87,6 +87,31 @@ def test_near_duplicates_of_nothing(odd):
     assert {r.component_id for r in near_dedup.near_duplicates(odd[1].where("doc_id is null")).collect()} == {None}
 
 
+def test_shared_signatures_are_made_and_moved_once(spark, capsys):
+    rows = [(k, " ".join(words(30, k % 40) + words(1, k))) for k in range(100)]
+    texts = spark.createDataFrame(rows, "node long, text string")
+    none = np.zeros(0, np.uint64)
+    shared = near_dedup.shared_signatures(texts, 4, 80, none)
+    shared.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan and "Join" not in plan
+    holders = {}
+    for batch in near_dedup._signed(4, 80, none)([pa.RecordBatch.from_pydict({"node": [k for k, _ in rows], "text": [t for _, t in rows]})]):
+        for node, found in zip(batch.column("node").to_pylist(), batch.column("signatures").to_pylist()):
+            for signature in found:
+                holders.setdefault(signature, []).append(node)
+    expected = [(s, min(nodes), node) for s, nodes in holders.items() if len(nodes) > 1 for node in nodes]
+    assert expected and sorted(map(tuple, shared.collect())) == sorted(expected)
+
+
+def test_signatures_shared_across_batches():
+    rows = [(1, 4), (2, 3), (2, 5), (2, 8), (3, 1), (4, 2), (4, 2), (5, 9)]
+    for size in range(1, 9):
+        batches = [pa.RecordBatch.from_pylist([{"signature": s, "node": n} for s, n in rows[k:k + size]]) for k in range(0, len(rows), size)]
+        got = [tuple(r.values()) for b in near_dedup._shared(batches) for r in b.to_pylist()]
+        assert sorted(got) == [(2, 3, 3), (2, 3, 5), (2, 3, 8), (4, 2, 2), (4, 2, 2)]
+
+
 def test_mixture(spark, odd):
     rows, docs = odd
     weights = spark.createDataFrame([("a", 1), ("b", 3), (None, 2), ("c", 5)], "source string, weight int")
