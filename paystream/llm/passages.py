@@ -2,10 +2,11 @@
 
 Of every window of as many words as a passage needs, the short run of words with the smallest
 hash is its anchor. Neighbouring windows mostly share their anchor, so a text has few, and
-equal passages always have equal ones. Joining documents on anchors finds the seeds: anchors
-of more than one document. Each seed is then extended to both sides, to every window that it
-anchors, and the first document that has the window is looked up. Windows that overlap join
-into maximal repeats.
+equal passages always have equal ones. The windows around an anchor make a stretch. Grouping
+stretches by anchor finds the seeds: anchors of more than one document. Inside a shared
+passage the stretches are equal too, and the first document that has a stretch settles all
+its windows at once. Only around anchors whose stretches differ, as at the ends of a passage,
+each window is looked up by itself. Windows that overlap join into maximal repeats.
 
 A passage that very many documents share costs each of them the same few rows; documents are
 never paired with each other.
@@ -13,15 +14,16 @@ never paired with each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystream.llm.common import SPACES, stored
-from paystream.llm.shingles import mixed
+from paystream.llm.shingles import mixed, text_slices, word_hashes
 
 BLANKS = " \t\n\x0b\f\r"
 # Words of an anchor.
@@ -68,15 +70,44 @@ def _lists(owner: np.ndarray, n: int, *values: np.ndarray) -> list[pa.ListArray]
     return [pa.ListArray.from_arrays(ends, pa.array(v)) for v in values]
 
 
+def _hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with ``words``, a list of word hashes, in place of ``text``."""
+    for batch in batches:
+        rest = batch.drop_columns("text")
+        for first, texts in text_slices(batch.column("text")):
+            text, words = word_hashes(texts, any_case=False)
+            yield rest.slice(first, len(texts)).append_column("words", _lists(text, len(texts), words.view(np.int64))[0])
+
+
+def _flat(find: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``find`` over texts, with a row for each element of the lists that follow ``id`` and ``row``."""
+    def flat(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in find(_hashed(batches)):
+            text = pc.list_parent_indices(batch.column(2))
+            columns = [*(c.take(text) for c in batch.columns[:2]), *(c.flatten() for c in batch.columns[2:])]
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+    return flat
+
+
 def _anchors(width: int):
+    """The stretches of each text: anchor, a hash of the windows, the first window's place and the number of windows."""
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, _, _, anchor in _windows(batch.column("words"), width):
+            before = np.cumsum(batch.column("words").value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)
+            before = np.concatenate([[0], before])
+            offset = 0
+            for text, start, part, anchor in _windows(batch.column("words"), width):
                 new = np.ones(len(text), bool)
                 new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
+                at = np.flatnonzero(new)
+                window = _runs(part, width)[start - offset]
+                offset += WINDOWS_AT_ONCE
+                # A sum will do: equal stretches are to have the same windows, in whatever order.
+                stretch = np.add.reduceat(window, at) if len(at) else window
+                values = anchor[at].view(np.int64), stretch.view(np.int64), start[at] - before[text[at]], np.diff(at, append=len(text))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), batch.column("row"), *_lists(text[new], batch.num_rows, anchor[new].view(np.int64))],
-                    names=["id", "row", "anchors"])
+                    [batch.column("id"), batch.column("row"), *_lists(text[at], batch.num_rows, *values)],
+                    names=["id", "row", "anchors", "stretches", "starts", "sizes"])
     return find
 
 
@@ -103,17 +134,26 @@ def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
 
     ``texts`` has an ``id``, a ``row`` that tells different texts of one id apart, and ``text``. A
     word is in a span if it is in a window of ``width`` words that a text of a smaller id has too.
+    Texts without an id are left out.
     """
-    hashed = texts.select("id", "row", F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
-    anchors = hashed.mapInArrow(_anchors(width), "id long, row long, anchors array<long>").select("id", "row", F.explode("anchors").alias("anchor"))
-    seeds = stored(anchors.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("anchor"), "passage-seeds")
-    seeded = anchors.join(seeds, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("seeds"))
-    windows = stored(
-        hashed.join(seeded, "row").mapInArrow(_extensions(width), "id long, row long, windows array<long>, starts array<long>"), "passage-windows",
-    ).select("id", "row", F.explode(F.arrays_zip("windows", "starts")).alias("w")).select("id", "row", F.col("w.windows").alias("window"), F.col("w.starts").alias("start"))
-    holders = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("window", "first")
-    repeats = windows.join(holders, "window").where(F.col("id") > F.col("first"))
-    starts = repeats.groupBy("row").agg(F.array_sort(F.collect_set("start")).alias("at"))
+    stretches = texts.where(F.col("id").isNotNull()).mapInArrow(
+        _flat(_anchors(width)), "id long, row long, anchor long, stretch long, start long, size long")
+    alike, around = Window.partitionBy("anchor", "stretch"), Window.partitionBy("anchor")
+    # Both windows and the grouping by anchor share one shuffle.
+    seeds = (
+        stretches.repartition("anchor").withColumn("known", F.min("id").over(alike) < F.col("id"))
+        .withColumn("differ", (F.min("stretch").over(around) < F.max("stretch").over(around)) & (F.min("id").over(around) < F.max("id").over(around)))
+        .where(F.col("known") | F.col("differ")).select("row", "anchor", "known", "start", "size")
+    )
+    seeds = stored(seeds, "passage-seeds")
+    # The first documents with a stretch have all windows that any document has.
+    open_seeds = seeds.where(~F.col("known")).groupBy("row").agg(F.collect_set("anchor").alias("seeds"))
+    windows = texts.join(open_seeds, "row").select("id", "row", "text", "seeds").mapInArrow(
+        _flat(_extensions(width)), "id long, row long, window long, start long")
+    repeats = windows.withColumn("first", F.min("id").over(Window.partitionBy("window"))).where(F.col("first") < F.col("id"))
+    found = seeds.where("known").select("row", "start", "size").unionByName(repeats.select("row", "start", F.lit(1).cast("long").alias("size")))
+    places = F.transform(F.collect_set(F.struct("start", "size")), lambda s: F.sequence(s["start"], s["start"] + s["size"] - 1))
+    starts = found.groupBy("row").agg(F.array_sort(F.array_distinct(F.flatten(places))).alias("at"))
     at = F.col("at")
     opens = F.filter(at, lambda x, k: (k == 0) | (x > F.get(at, k - 1) + width))
     closes = F.filter(at, lambda x, k: (k == F.size(at) - 1) | (F.get(at, k + 1) > x + width))
@@ -139,7 +179,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     and take nothing. Ids are whole numbers; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn("row", F.xxhash64("id", "text"))
-    spans = stored(repeated_spans(rows.where(F.col("id").isNotNull()), width), "passage-spans")
+    spans = repeated_spans(rows, width)
     none = F.array().cast("array<long>")
     # A one-element array binds the words to a name, so that they are split once.
     with_words = rows.join(spans, "row", "left").select("id", F.array(F.struct(

@@ -46,13 +46,15 @@ def text_slices(texts: pa.Array, limit: int = 1_000_000) -> Iterator[tuple[int,
         start = end
 
 
-def word_hashes(texts: list) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list, any_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """For each word of all texts, in order: the place of its text, and a hash of the word.
 
-    Words are divided by ASCII white space, and A-Z count as a-z. A word's hash is a polynomial
+    Words are divided by ASCII white space; with ``any_case``, A-Z count as a-z. A word's hash is a polynomial
     in its bytes, taken from running sums over all the texts.
     """
-    parts = [(t or "").encode("utf-8", "replace").lower() for t in texts]
+    parts = [(t or "").encode("utf-8", "replace") for t in texts]
+    if any_case:
+        parts = [p.lower() for p in parts]
     data = np.frombuffer(b" ".join(parts) + b" ", np.uint8)
     edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True))
     first, after = edges[0::2], edges[1::2]

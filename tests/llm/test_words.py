@@ -73,6 +73,18 @@ def test_long_texts_are_hashed_in_parts(monkeypatch):
     assert found[0] == found[1] and 0 < len(found[0][1]) < 288 + 1 + 28
 
 
+def test_shared_passages_have_equal_stretches():
+    """Only at its ends does a passage need its windows looked up one by one."""
+    rng = random.Random(6)
+    shared = [rng.randrange(2**60) for _ in range(400)]
+    texts = [[rng.randrange(2**60) for _ in range(n)] + shared + [rng.randrange(2**60) for _ in range(30)] for n in (20, 57)]
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2])] * 2 + [pa.array(texts, pa.list_(pa.int64()))], names=["id", "row", "words"])
+    first, second = (set(zip(r["anchors"], r["stretches"])) for b in passages._anchors(13)([batch]) for r in b.to_pylist())
+    anchors = {a for a, _ in first} & {a for a, _ in second}
+    # An anchor of 5 words can be in a window across an end at 8 places of each end.
+    assert len(anchors) > 50 and len(first & second) >= len(anchors) - 16
+
+
 def test_repeated_passages(spark):
     rng = random.Random(8)
     shared = [[rng.choice("abcdefgh") + str(rng.randrange(9)) for _ in range(n)] for n in (12, 13, 14, 40, 13, 25)]
