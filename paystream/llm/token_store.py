@@ -30,10 +30,12 @@ from paystream.streaming.runner import new_run_dir
 
 CHUNK_IDS = 65_536
 END_ID = 2
-# Texts encoded at a time, in characters, and pieces kept with their ids.
-BATCH_CHARS = 1_000_000
+# Texts encoded at a time, in characters, pieces kept with their ids, and new pieces encoded in one call.
+BATCH_CHARS = 4_000_000
 CACHED_PIECES = 1_000_000
 LONGEST_CACHED = 64
+PIECES_AT_ONCE = 10_000
+SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 CHUNK_SCHEMA = ("shard int, chunk int, first long, n_ids int, planes array<binary>, "
                 "documents array<struct<ordinal: long, doc_id: long, at: int, n: int, whole: boolean>>")
@@ -52,6 +54,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         # These are found before a text is divided, so texts that hold one are encoded whole.
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         kind = str(self.tokenizer.pre_tokenizer)
@@ -62,20 +66,59 @@ class Encoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.asarray(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """As ``_encode``, but a call gives the ids of many pieces, and which piece each id is of."""
+        out = []
+        for k in range(0, len(pieces), PIECES_AT_ONCE):
+            some = pieces[k:k + PIECES_AT_ONCE]
+            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            data = np.asarray(found.ids, "<u4").tobytes()
+            ends = (4 * np.cumsum(np.bincount(np.asarray(found.word_ids, np.int64), minlength=len(some)))).tolist()
+            out += [data[a:b] for a, b in zip([0, *ends], ends)]
+        return out
+
+    def _look_up(self, words: list[str], whole: set[str]) -> list[bytes]:
+        """The ids of distinct words; those not met before are divided into pieces, unless they are in ``whole``."""
+        found = list(map(self.ids.get, words))
+        if len(self.ids) > CACHED_PIECES:
+            self.ids = {w: ids for w, ids in zip(words, found) if ids is not None}
+        new = [k for k, ids in enumerate(found) if ids is None]
+        pieces = [[words[k]] if words[k] in whole else PIECES.findall(words[k]) for k in new]
+        unknown = list(set(chain.from_iterable(pieces)).difference(self.ids))
+        self.ids.update(zip(unknown, self._encode_pieces(unknown)))
+        for k, p in zip(new, pieces):
+            found[k] = b"".join(map(self.ids.__getitem__, p))
+        for piece in unknown:
+            if len(piece) > LONGEST_CACHED:
+                del self.ids[piece]
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if not self.by_piece:
             return self._encode(texts)
-        if len(self.ids) > CACHED_PIECES:
-            self.ids.clear()
-        pieces = [[t] if RARE_SPACES.search(t) or any(a in t for a in self.added) else PIECES.findall(t) for t in texts]
-        new = list(set(chain.from_iterable(pieces)).difference(self.ids))
-        self.ids.update(zip(new, self._encode(new)))
-        out = [b"".join(map(self.ids.__getitem__, p)) for p in pieces]
-        for piece in new:
-            if len(piece) > LONGEST_CACHED:
-                del self.ids[piece]
-        return out
+        parts = [t.encode() for t in texts]
+        data = np.frombuffer(b"".join(parts), np.uint8)
+        if not len(data):
+            return parts
+        ends = np.cumsum([len(p) for p in parts], dtype=np.int64)
+        starts = np.concatenate([[0], ends[:-1]])
+        # A word starts at the space before it, if there is one. Other white space stays with the word before.
+        first = np.zeros(len(data) + 1, bool)
+        first[:-2] = (data[:-1] == 32) & ~SPACE[data[1:]]
+        first[ends - 1] = False  # the next byte is another text's; for an empty text this is set again below
+        whole = [k for k, t in enumerate(texts) if RARE_SPACES.search(t) or any(a in t for a in self.added)]
+        for k in whole:
+            first[starts[k]:ends[k]] = False
+        first[starts] = first[-1] = True
+        bounds = np.flatnonzero(first)
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
+        known = self._look_up(words.dictionary.to_pylist(), {texts[k] for k in whole})
+        ids = pa.array(known, pa.large_binary()).take(words.indices)
+        _, places, joined = ids.buffers()
+        at = np.frombuffer(places, np.int64)[np.searchsorted(bounds, ends)].tolist()
+        joined = memoryview(joined)
+        return [bytes(joined[a:b]) for a, b in zip([0, *at], at)]
 
 
 @lru_cache(maxsize=2)

@@ -157,6 +157,36 @@ def test_tokens_round_trip(spark, odd, tmp_path):
     assert index.agg(F.sum("n_ids")).first()[0] == start and "planes" not in index.columns
 
 
+def test_encoder_gives_the_ids_of_whole_texts():
+    """Texts are made up, of parts on whose borders words and white space meet in every way."""
+    encoder = token_store.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(3)
+    parts = ["a", "be", " ", " ", "  ", "\n", "\t", "é", "'s", ",", "_", "7", "\x1c", "\u3000", "<|endoftext|>", " word", "\r\n", "日本", "x" * 70]
+    for _ in range(60):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(20)]
+        assert encoder.encode(texts) == [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode(["", ""]) == [b"", b""] and encoder.encode([]) == []
+
+
+def test_new_words_are_encoded_together():
+    encoder = token_store.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer, made = encoder.tokenizer, []
+
+    class Counted:
+        def encode(self, *args, **options):
+            made.append(1)
+            return tokenizer.encode(*args, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            made.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    text = " ".join(f"w{k}x" for k in range(5000))
+    assert encoder.encode([text]) == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+    assert len(made) < 10
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(4)
     kinds = {"aa": "the of and with into from", "bb": "der die und nicht für über", "cc": "les des une être où ça"}
